@@ -1,0 +1,33 @@
+"""A log of the rows that a keyed streaming aggregate has emitted.
+
+In update mode Spark emits only the keys that a batch changed, and only their new values. The log
+supplies the older ones. Keys are grouped into cohorts by the batch that first saw them. A batch
+reads only the cohorts that it touches, so settled history costs nothing.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillroll.sources.warehouse import Warehouse
+
+COHORT = "cohort"
+
+
+def with_batch_time(rows: DataFrame) -> DataFrame:
+    """Add the time of each row's batch, which a replay repeats, for ``first_batch`` to aggregate."""
+    return rows.withColumn("batch_time", F.unix_millis(F.current_timestamp()))
+
+
+def first_batch() -> Column:
+    """The aggregate that gives a key's ``cohort``."""
+    return F.first("batch_time").alias(COHORT)
+
+
+def log_changes(target: Warehouse, name: str, changed: DataFrame, batch_id: int) -> DataFrame:
+    """Log a batch, and return all logged rows of the cohorts in it, each with its ``batch_id``."""
+    logged = target.put_batch(name, batch_id, changed.sortWithinPartitions(COHORT))
+    # There is at most one cohort for each batch so far.
+    cohorts = [cohort for (cohort,) in logged.select(COHORT).distinct().collect()]
+    schema = StructType(list(changed.schema)).add("batch_id", "long")
+    return target.read(name, schema).where(F.col(COHORT).isin(cohorts))
