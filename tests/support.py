@@ -6,10 +6,12 @@ import json
 import os
 import tarfile
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -20,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 import tillroll
 from tillroll.model import DAY, DECLARED_SCHEMAS, MOMENT, MONEY
 from tillroll.session import build_session
+from tillroll.sources.filesystem import FileSystem
 from tillroll.statements import statement
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -37,7 +40,7 @@ def local_session() -> SparkSession:
         "tillroll tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "2g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that any dependence on the session's zone shows.
@@ -153,5 +156,19 @@ def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> Non
     assert_rows(result, expected.fetchall())
 
 
+@contextmanager
+def stopping_at(target_part: str) -> Iterator[None]:
+    """Stop a job at its worst moment: just before new content is renamed into a table's place."""
+    move = FileSystem.move
+
+    def move_or_stop(files: FileSystem, source: str, target: str) -> None:
+        if f"/{target_part}" in target:
+            raise OSError("stopped")
+        move(files, source, target)
+
+    with mock.patch.object(FileSystem, "move", move_or_stop):
+        yield
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

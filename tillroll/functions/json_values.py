@@ -26,9 +26,9 @@ def text_at(document: str, path: str) -> str:
     return f"try_variant_get({document}, '$.{path}', 'string')"
 
 
-def elements_at(document: str, path: str) -> str:
+def elements_at(document: str, path: str, element_type: str = "variant") -> str:
     """SQL for the array at a dotted path; null if anything else, or nothing, is there."""
-    return f"try_variant_get({document}, '$.{path}', 'array<variant>')"
+    return f"try_variant_get({document}, '$.{path}', 'array<{element_type}>')"
 
 
 def convert(text: str, data_type: DataType, money_scale: int = MONEY.scale) -> str:

@@ -3,13 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space that is not already one plain space. Most texts have none and are left untouched.
-IRREGULAR_SPACE = r"\s{2,}|[\t-\r]"
+ASCII_SPACE = " \t\n\v\f\r"
+
+# White space that is not already one plain space.
+IRREGULAR_SPACES = ("  ", *ASCII_SPACE[1:])
 
 
 def has_text(column: str) -> Column:
     """Whether a value holds more than ASCII white space, so that it cleans to non-null text."""
-    return F.col(column).rlike(r"\S")
+    return F.btrim(column, F.lit(ASCII_SPACE)) != ""
 
 
 def cleaned(column: str) -> Column:
@@ -17,7 +19,10 @@ def cleaned(column: str) -> Column:
 
     Blank text gives null. Accents and punctuation stay.
     """
-    return F.when(has_text(column), F.trim(F.regexp_replace(F.lower(column), IRREGULAR_SPACE, " ")))
+    # Most texts are regular, and looking for a few bytes costs a fraction of the replacement.
+    is_irregular = F.expr(" OR ".join(f"contains(`{column}`, '{s}')" for s in IRREGULAR_SPACES))
+    regular = F.when(is_irregular, F.regexp_replace(column, r"\s+", " ")).otherwise(F.col(column))
+    return F.when(has_text(column), F.lower(F.trim(regular)))
 
 
 def words(column: str) -> Column:

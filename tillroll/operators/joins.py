@@ -1,16 +1,16 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sizing import fits_broadcast, shuffle_partitions
+from tillroll.sizing import MIB, estimated_bytes, fits_broadcast, shuffle_partitions
 
 SLOTS_PER_TASK = 16
 MAX_SLOTS = 65_536
+MIN_PROBED_SHARE = 0.01
 JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 REPEAT_BLOCK = 1024
@@ -40,6 +40,8 @@ def balanced_join(
     if fits_broadcast(keys) or fits_broadcast(lookup):
         return rows.join(lookup, key, how)
 
+    # The sample only finds the hot keys. It decides where rows go, never which rows are joined.
+    keys = keys.sample(min(1.0, max(MIN_PROBED_SHARE, MIB / (estimated_bytes(keys) + 1))), seed=0)
     has_key = F.col(key).isNotNull()
     lookup = lookup.where(has_key)
     if how in ("inner", "left_semi"):
@@ -54,7 +56,10 @@ def balanced_join(
     slices_by_slot = F.create_map(*map(F.lit, chain.from_iterable(hot_slots.items())))
     n_slices = F.coalesce(F.try_element_at(slices_by_slot, slot), F.lit(1))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_slices - 1)))
-    return _with_salt(rows, n_slices).join(copied, [key, "_salt"], how).drop("_salt")
+    # Unlike a random salt, this one sends a row to the same place when its task is retried. The
+    # partition number is what splits exact copies of one row.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_slices).cast("int")
+    return rows.withColumn("_salt", salt).join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def _slices_of_hot_slots(keys: DataFrame, slot: Column, n_tasks: int) -> dict[int, int]:
@@ -67,17 +72,6 @@ def _slices_of_hot_slots(keys: DataFrame, slot: Column, n_tasks: int) -> dict[in
     return {s: math.ceil(8 * n / fair_share) for s, n in counts.items() if n > fair_share / 2}
 
 
-def _with_salt(rows: DataFrame, n_slices: Column) -> DataFrame:
-    """Salt by position, which also splits exact copies of one row.
-
-    Sorting first makes positions repeatable, so a retried task sends each row to the same place.
-    """
-    salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_slices).cast("int")
-    return rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns).withColumn(
-        "_salt", salt
-    )
-
-
 def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
     """The distinct non-null values of a column: a lookup that can't multiply rows."""
     return rows.select(key).where(F.col(key).isNotNull()).distinct()

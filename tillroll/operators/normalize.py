@@ -1,6 +1,6 @@
 """From JSON documents to typed rows, by the field lists of the model. Nothing here shuffles."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,44 +14,59 @@ from tillroll.model import (
     MONEY_TOTAL,
     RECEIPT_ITEMS,
     TEXT,
+    Export,
     Field,
     Table,
 )
 
 
-def typed_rows(
-    documents: DataFrame,
-    fields: Sequence[Field],
-    keep: Sequence[str] = (),
-    *,
-    source: str = "document",
-    money_scale: int = MONEY.scale,
+def document_texts(
+    documents: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per document: the ``keep`` columns, then the fields of the variant ``source``."""
-    typed = (f"{convert(f.name, f.type, money_scale)} AS {f.name}" for f in fields)
-    return _texts(documents, fields, keep, source).selectExpr(*keep, *typed)
+    """One row per document: the ``keep`` columns, then each field as the text it was written as."""
+    texts = (f"{text_at('document', field.path)} AS {field.name}" for field in fields)
+    return documents.selectExpr(*keep, *texts)
+
 
+def item_texts(documents: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
+    """Like ``flatten_items``, with the fields of each item as text in place of ``item``."""
+    # One conversion of the whole list is twice as fast as reading each field of each item.
+    items = flatten_items(documents, keep, _text_struct(fields))
+    texts = (f"item.{field.path} AS {field.name}" for field in fields)
+    return items.selectExpr(*keep, "receipt_id", "item_no", *texts)
 
-def flatten_items(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+
+def flatten_items(
+    documents: DataFrame, keep: Sequence[str] = (), item_type: str = "variant"
+) -> DataFrame:
     """One row per element of a receipt's item list. No array, no rows.
 
-    The columns are ``keep``, ``receipt_id``, ``position`` from 0 and the variant ``item``.
+    The columns are ``keep``, ``receipt_id``, ``item_no`` from 1 and the element as ``item``.
     """
     receipts = documents.withColumn("receipt_id", F.expr(text_at("document", ID_PATH)))
-    elements = f"posexplode({elements_at('document', ITEM_LIST_PATH)}) AS (position, item)"
-    return receipts.selectExpr(*keep, "receipt_id", elements)
+    elements = elements_at("document", ITEM_LIST_PATH, item_type)
+    items = receipts.selectExpr(*keep, "receipt_id", f"posexplode({elements}) AS (position, item)")
+    return items.selectExpr(*keep, "receipt_id", "position + 1 AS item_no", "item")
+
+
+def typed_rows(
+    documents: DataFrame,
+    fields: Sequence[Field],
+    keep: Sequence[str] = (),
+    money_scale: int = MONEY.scale,
+) -> DataFrame:
+    """One row per document: the ``keep`` columns, then the typed fields."""
+    return _typed(document_texts(documents, fields, keep), fields, keep, money_scale)
 
 
 def typed_items(
     documents: DataFrame,
     fields: Sequence[Field] = ITEM_FIELDS,
     keep: Sequence[str] = (),
-    *,
     money_scale: int = MONEY.scale,
 ) -> DataFrame:
     """One typed row per line item. An element that is no object has only its ``receipt_id``."""
-    items = flatten_items(documents, keep)
-    return typed_rows(items, fields, [*keep, "receipt_id"], source="item", money_scale=money_scale)
+    return _typed(item_texts(documents, fields, keep), fields, [*keep, "receipt_id"], money_scale)
 
 
 def table_rows(documents: DataFrame, table: Table, money_scale: int = MONEY.scale) -> DataFrame:
@@ -63,28 +78,53 @@ def table_rows(documents: DataFrame, table: Table, money_scale: int = MONEY.scal
 
 def item_total(field: Field) -> Column:
     """The sum of a money field over a document's own items; null if none of them has a value."""
-    texts = f"transform({elements_at('document', ITEM_LIST_PATH)}, i -> {text_at('i', field.path)})"
-    values = f"transform({texts}, text -> {convert('text', field.type)})"
+    items = elements_at("document", ITEM_LIST_PATH, _text_struct([field]))
+    values = f"transform({items}, item -> {convert(f'item.{field.path}', field.type)})"
     total_type = MONEY_TOTAL.simpleString()
     add = f"(total, value) -> cast(coalesce(total + value, total, value) AS {total_type})"
     return F.expr(f"aggregate({values}, cast(NULL AS {total_type}), {add})")
 
 
-def unconvertible_values(
-    documents: DataFrame, fields: Sequence[Field], keep: Sequence[str], *, source: str = "document"
-) -> DataFrame:
-    """One row per value that is present but would load as null: ``keep`` and ``column_name``."""
-    checked = [field for field in fields if field.type != TEXT]
-    names = ", ".join(
-        f"if({f.name} IS NOT NULL AND {convert(f.name, f.type)} IS NULL, '{f.name}', NULL)"
-        for f in checked
+def unconvertible_values(documents: DataFrame, export: Export, keep: Sequence[str]) -> DataFrame:
+    """One row per value that is present but would load as null, found in one pass.
+
+    The columns are ``table_name``, ``keep``, ``item_no`` (0 outside the item list) and
+    ``column_name``.
+    """
+    table = export.table
+    own = _failures(table.fields, lambda field: field.name)
+    places = f"array(named_struct('table_name', '{table.name}', 'failures', {own}))"
+    if RECEIPT_ITEMS in export.child_tables:
+        items = elements_at("document", ITEM_LIST_PATH, _text_struct(ITEM_FIELDS))
+        each = _failures(ITEM_FIELDS, lambda field: f"item.{field.path}")
+        place = f"named_struct('table_name', '{RECEIPT_ITEMS.name}', 'failures', {each})"
+        places = f"concat({places}, coalesce(transform({items}, item -> {place}), array()))"
+    return (
+        document_texts(documents, table.fields, [*keep, "document"])
+        .selectExpr(*keep, f"posexplode({places}) AS (item_no, place)")
+        .where("place.failures <> ''")
+        .selectExpr(
+            "place.table_name", *keep, "item_no", "explode(split(place.failures, ',')) AS column_name"
+        )
+    )
+
+
+def _failures(fields: Sequence[Field], text_of: Callable[[Field], str]) -> str:
+    """SQL for the comma-separated names of the fields that have a text but get no value."""
+    names = (
+        f"if({text_of(f)} IS NOT NULL AND {convert(text_of(f), f.type)} IS NULL, '{f.name}', NULL)"
+        for f in fields
+        if f.type != TEXT
     )
-    texts = _texts(documents, checked, keep, source)
-    failed = texts.selectExpr(*keep, f"explode(array({names})) AS column_name")
-    return failed.where(F.isnotnull("column_name"))
+    return f"concat_ws(',', {', '.join(names)})"
+
+
+def _text_struct(fields: Sequence[Field]) -> str:
+    return "struct<" + ", ".join(f"{field.path}: string" for field in fields) + ">"
 
 
-def _texts(
-    documents: DataFrame, fields: Sequence[Field], keep: Sequence[str], source: str
+def _typed(
+    texts: DataFrame, fields: Sequence[Field], keep: Sequence[str], money_scale: int
 ) -> DataFrame:
-    return documents.selectExpr(*keep, *(f"{text_at(source, f.path)} AS {f.name}" for f in fields))
+    values = (f"{convert(field.name, field.type, money_scale)} AS {field.name}" for field in fields)
+    return texts.selectExpr(*keep, *values)

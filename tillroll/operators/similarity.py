@@ -6,15 +6,14 @@ wrong, and no bucket or partner list is capped; a true pair is missed only by ch
 """
 
 import math
-from collections.abc import Iterable, Iterator
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import trigrams
 from tillroll.operators.joins import balanced_join
+from tillroll.operators.minhash import trigram_signatures
 from tillroll.sizing import shuffle_partitions
 from tillroll.sources.scratch import materialize
 
@@ -23,8 +22,6 @@ from tillroll.sources.scratch import materialize
 BAND_MATCH_RATE = 1 / 6
 MISS_RATE = 0.002
 
-CHARACTERS_PER_CHUNK = 1 << 16
-
 
 def near_copies(texts: DataFrame, threshold: float) -> DataFrame:
     """Pair each untagged text with every tagged one whose similarity reaches ``threshold``.
@@ -35,26 +32,26 @@ def near_copies(texts: DataFrame, threshold: float) -> DataFrame:
     """
     if not 0 < threshold < 1:
         raise ValueError(f"threshold must lie between 0 and 1, not {threshold}")
-    # Hashing and measuring cost far more than the rows' size suggests, so Spark is told to use
-    # all its tasks for them.
+    # Hashing and measuring cost far more than the rows' size suggests, so they get all tasks.
     n_tasks = shuffle_partitions(texts.sparkSession)
-    signatures = texts.repartition(n_tasks, "text").where(F.length("text") >= 3).withColumns(
-        {
-            "id": F.xxhash64("text"),
-            "size": F.size(trigrams("text")),
-            "buckets": _band_keys("text", *banding(threshold)),
-        }
+    signatures = (
+        texts.repartition(n_tasks, "text")
+        .withColumn("signature", _signature("text", *banding(threshold)))
+        .select("text", "tag", F.xxhash64("text").alias("id"), "signature.*")
     )
     signatures = materialize(signatures, "signatures")
-    untagged, tagged = signatures.where(F.isnull("tag")), signatures.where(F.isnotnull("tag"))
+    untagged = signatures.where(F.isnull("tag")).drop("tag")
+    tagged = signatures.where(F.isnotnull("tag")).withColumnsRenamed(
+        {name: f"tagged_{name}" for name in ("text", "id", "size", "parity")}
+    )
     candidates = materialize(_candidates(untagged, tagged, threshold), "candidates")
 
     # Should two texts share an id, both are measured, so the result stays exact.
-    pairs = candidates.repartition(n_tasks, "id", "tagged_id")
-    pairs = balanced_join(pairs, untagged.select("id", "text"), "id", keys_from=candidates)
-    partners = tagged.selectExpr("id AS tagged_id", "text AS tagged_text", "tag")
+    pairs = balanced_join(candidates, untagged.select("id", "text"), "id")
+    partners = tagged.select("tagged_id", "tagged_text", "tag")
     pairs = balanced_join(pairs, partners, "tagged_id", keys_from=candidates)
-    return _measure(pairs).where(F.col("similarity") >= threshold)
+    measured = _measure(pairs.repartition(n_tasks, "id", "tagged_id"))
+    return measured.where(F.col("similarity") >= threshold)
 
 
 def banding(threshold: float) -> tuple[int, int]:
@@ -64,11 +61,18 @@ def banding(threshold: float) -> tuple[int, int]:
 
 
 def _candidates(untagged: DataFrame, tagged: DataFrame, threshold: float) -> DataFrame:
-    """The ids of the pairs that share a bucket and are near enough in size to be similar."""
-    probes = untagged.selectExpr("id", "size", "explode(buckets) AS bucket")
-    index = tagged.selectExpr("id AS tagged_id", "size AS tagged_size", "explode(buckets) AS bucket")
-    size_ratio = F.least("size", "tagged_size") / F.greatest("size", "tagged_size")
-    sharing = balanced_join(probes, index, "bucket").where(size_ratio >= threshold)
+    """The ids of the pairs that share a bucket, less those that can't reach the threshold.
+
+    At least as many trigrams are in only one of the texts as their sizes differ by, and as their
+    parities have unequal bits. That bounds the similarity from above without reading either text.
+    """
+    bucket = F.explode("buckets").alias("bucket")
+    probes = untagged.select("id", "size", "parity", bucket)
+    index = tagged.select("tagged_id", "tagged_size", "tagged_parity", bucket)
+    n_unshared = F.expr("greatest(abs(size - tagged_size), bit_count(parity ^ tagged_parity))")
+    n_all = F.col("size") + F.col("tagged_size")
+    is_possible = (n_all - n_unshared) / (n_all + n_unshared) >= threshold
+    sharing = balanced_join(probes, index, "bucket").where(is_possible)
     return sharing.select("id", "tagged_id").distinct()
 
 
@@ -82,51 +86,9 @@ def _measure(pairs: DataFrame) -> DataFrame:
     return sets.select(*kept, similarity.alias("similarity"))
 
 
-def _band_keys(text: str, n_bands: int, band_size: int) -> Column:
-    multipliers = _mix(np.arange(1, n_bands * band_size + 1, dtype=np.uint64)).astype(np.uint32) | 1
-    multipliers = multipliers.reshape(n_bands, band_size)
-
-    @F.pandas_udf("array<bigint>")
-    def band_keys(texts: pd.Series) -> pd.Series:
-        keys = [row for chunk in _chunks(texts) for row in _minhash_bands(chunk, multipliers)]
-        return pd.Series(keys, dtype=object)
-
-    return band_keys(text)
-
-
-def _chunks(texts: Iterable[str]) -> Iterator[list[str]]:
-    """Runs of whole texts that are small enough to stay in the processor's cache."""
-    chunk, n_characters = [], 0
-    for text in texts:
-        chunk.append(text)
-        n_characters += len(text)
-        if n_characters >= CHARACTERS_PER_CHUNK:
-            yield chunk
-            chunk, n_characters = [], 0
-    if chunk:
-        yield chunk
-
-
-def _minhash_bands(texts: list[str], multipliers: np.ndarray) -> np.ndarray:
-    """For each text and band, one key made of the smallest trigram hash under each multiplier."""
-    points = np.frombuffer("".join(texts).encode("utf-32-le"), dtype="<u4").astype(np.uint64)
-    ends = np.cumsum([len(text) for text in texts])[:-1]
-    packed = points[:-2] << 42 | points[1:-1] << 21 | points[2:]
-    spanning_two_texts = np.concatenate([ends - 2, ends - 1])
-    grams = _mix(np.delete(packed, spanning_two_texts)).astype(np.uint32)
-    starts = np.concatenate([[0], ends]) - 2 * np.arange(len(texts))
-
-    keys = np.empty((len(texts), len(multipliers)), dtype=np.uint64)
-    for band, band_multipliers in enumerate(multipliers):
-        key = np.full(len(texts), band << 32, dtype=np.uint64)
-        for multiplier in band_multipliers:
-            key = _mix(key ^ np.minimum.reduceat(grams * multiplier, starts))
-        keys[:, band] = key
-    return keys.view(np.int64)
-
-
-def _mix(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finalizer (Steele, Lea and Flood, 2014)."""
-    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> 31
+def _signature(text: str, n_bands: int, band_size: int) -> Column:
+    @F.arrow_udf("size int, parity bigint, buckets array<bigint>")
+    def signature(texts: pa.Array) -> pa.Array:
+        return trigram_signatures(texts.to_pylist(), n_bands, band_size)
+
+    return signature(text)

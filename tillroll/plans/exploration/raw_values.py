@@ -36,7 +36,7 @@ def item_list_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_items(documents, ["line_id"]).select(
         "line_id",
         "receipt_id",
-        (F.col("position") + 1).alias("item_no"),
+        "item_no",
         json_type("item").alias("json_type"),
         key_count("item").alias("n_keys"),
     )

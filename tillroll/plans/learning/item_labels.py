@@ -5,7 +5,7 @@ items. A fifth of the labeled ones is held out of training to measure the model.
 ``_rules``, ``_predictions`` and ``_metrics`` under its own prefix.
 """
 
-from itertools import accumulate
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +15,14 @@ from tillroll.functions.text import cleaned, has_text
 from tillroll.operators.choosing import most_frequent
 from tillroll.operators.decision_list import learn_rules, with_predictions
 from tillroll.operators.joins import balanced_join
+from tillroll.operators.percentiles import exact_percentile
 from tillroll.plans.cleansing.item_brands import catalogue_names
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize_counting
 from tillroll.sources.warehouse import Warehouse, read_tables
 
 __all__ = ["learn_item_category", "learn_item_brand"]
 
 HELD_OUT_SHARE = 0.2
-N_LOTS = 1024
 
 
 def learn_item_category(
@@ -63,17 +63,19 @@ def _examples(items: DataFrame, labels: DataFrame) -> DataFrame:
     described = items.where(has_text("description")).select("barcode", "description")
     labeled = balanced_join(described, labels, "barcode", "left")
     texts = most_frequent(labeled.withColumn("text", cleaned("description")), "text", "label")
-    texts = materialize(texts.select("text", "label"), "examples")
-    return texts.withColumn("held_out", _is_held_out(texts))
-
-
-def _is_held_out(texts: DataFrame) -> Column:
-    """Deal the texts into lots by hash, and hold out the first lots, as near the share as can be."""
-    lot, is_labeled = F.pmod(F.xxhash64("text"), F.lit(N_LOTS)), F.isnotnull("label")
-    sizes = dict(texts.where(is_labeled).groupBy(lot).count().collect())
-    held = list(accumulate((sizes.get(number, 0) for number in range(N_LOTS)), initial=0))
-    n_lots = min(range(N_LOTS + 1), key=lambda n: abs(held[n] - HELD_OUT_SHARE * held[-1]))
-    return is_labeled & (lot < n_lots)
+    texts, n_labeled = materialize_counting(texts.select("text", "label"), "texts", F.count("label"))
+    return texts.withColumn("held_out", _is_held_out(texts, n_labeled))
+
+
+def _is_held_out(texts: DataFrame, n_labeled: int) -> Column:
+    """Hold out the labeled texts with the smallest hashes: an exact share, and always the same."""
+    n_held_out = round(HELD_OUT_SHARE * n_labeled)
+    if n_held_out == 0:
+        return F.lit(False)
+    draw = F.when(F.isnotnull("label"), F.xxhash64("text"))
+    just_past_them = (n_held_out - 0.5) / (n_labeled - 1)
+    cutoff = exact_percentile(texts.select(draw.alias("draw")), "draw", just_past_them)
+    return F.coalesce(draw <= math.floor(cutoff), F.lit(False))
 
 
 def _training(examples: DataFrame) -> DataFrame:

@@ -1,18 +1,13 @@
 """What the raw exports hold that a load would drop or fail to convert."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.json_values import json_type, members
-from tillroll.model import (
-    EXPORTS,
-    ITEM_FIELDS,
-    ITEM_LIST_PATH,
-    RECEIPT_EXPORT,
-    RECEIPT_ITEMS,
-)
-from tillroll.operators.normalize import flatten_items, unconvertible_values
-from tillroll.operators.reshaping import stack_frames
+from tillroll.functions.json_values import elements_at, json_type, members
+from tillroll.model import EXPORTS, ITEM_FIELDS, ITEM_LIST_PATH, RECEIPT_ITEMS, Export
+from tillroll.operators.normalize import unconvertible_values
 from tillroll.sources.documents import read_documents
 from tillroll.sources.warehouse import Warehouse
 
@@ -22,16 +17,8 @@ __all__ = ["json_key_profile", "json_cast_failures"]
 def json_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types in each export and in the item lists, and which keys are loaded."""
     source = Warehouse(spark, data_dir)
-    profiles = {}
-    for export in EXPORTS:
-        documents = read_documents(source, export)
-        paths = [field.path for field in export.table.fields]
-        if export is RECEIPT_EXPORT:
-            paths.append(ITEM_LIST_PATH)
-            item_paths = [field.path for field in ITEM_FIELDS]
-            profiles[RECEIPT_ITEMS.name] = _key_profile(flatten_items(documents), "item", item_paths)
-        profiles[export.name] = _key_profile(documents, "document", paths)
-    return stack_frames("source", profiles)
+    profiles = (_key_profile(read_documents(source, export), export) for export in EXPORTS)
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def json_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,26 +28,29 @@ def json_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     path, a JSON null and a value that is merely rounded are no failures.
     """
     source = Warehouse(spark, data_dir)
-    where = ["line_id", "item_no"]
-    failures = {}
-    for export in EXPORTS:
-        documents = read_documents(source, export)
-        failures[export.name] = unconvertible_values(
-            documents.withColumn("item_no", F.lit(0)), export.table.fields, where
-        )
-        if export is RECEIPT_EXPORT:
-            items = flatten_items(documents, ["line_id"]).withColumn("item_no", F.col("position") + 1)
-            failures[RECEIPT_ITEMS.name] = unconvertible_values(
-                items, ITEM_FIELDS, where, source="item"
-            )
-    return stack_frames("table_name", failures)
-
-
-def _key_profile(rows: DataFrame, variant: str, loaded_paths: list[str]) -> DataFrame:
-    loaded_keys = [path.partition(".")[0] for path in loaded_paths]
+    failures = (
+        unconvertible_values(read_documents(source, export), export, ["line_id"])
+        for export in EXPORTS
+    )
+    return reduce(DataFrame.unionByName, failures)
+
+
+def _key_profile(documents: DataFrame, export: Export) -> DataFrame:
+    """Profile each document at position 0 and its items after it, so that it is parsed once."""
+    objects = "array(document)"
+    own_keys = [field.path.partition(".")[0] for field in export.table.fields]
+    if RECEIPT_ITEMS in export.child_tables:
+        objects = f"concat({objects}, coalesce({elements_at('document', ITEM_LIST_PATH)}, array()))"
+        own_keys.append(ITEM_LIST_PATH)
+    source = F.when(F.col("position") == 0, export.name).otherwise(RECEIPT_ITEMS.name)
+    key = F.col("json_key")
+    is_loaded = F.when(F.col("source") == export.name, key.isin(own_keys)).otherwise(
+        key.isin([field.path for field in ITEM_FIELDS])
+    )
     return (
-        rows.select(F.explode(members(variant)).alias("json_key", "value"))
-        .groupBy("json_key", json_type("value").alias("json_type"))
+        documents.selectExpr(f"posexplode({objects}) AS (position, object)")
+        .select(source.alias("source"), F.explode(members("object")).alias("json_key", "value"))
+        .groupBy("source", "json_key", json_type("value").alias("json_type"))
         .agg(F.count("*").alias("n_values"))
-        .withColumn("is_loaded", F.col("json_key").isin(loaded_keys))
+        .withColumn("is_loaded", is_loaded)
     )

@@ -39,6 +39,9 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        return self.files.exists(self.path(name))
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Scan a table. The model's tables are read with their declared schema."""
         schema = schema or DECLARED_SCHEMAS.get(name)
@@ -51,7 +54,7 @@ class Warehouse:
         Returns None if the table doesn't exist yet.
         """
         self._finish_replacement(name)
-        return self.read(name, schema) if self.files.exists(self.path(name)) else None
+        return self.read(name, schema) if self.has(name) else None
 
     def replace(
         self,

@@ -41,9 +41,9 @@ def stream_quality_alerts(
         all_tallies = target.read("quality_tallies", tallies.schema)
         target.replace("daily_quality_alerts", _alerts(all_tallies, threshold))
 
-    stream = ExportStream("quality_alerts", RECEIPT_EXPORT, source, target, min_batches)
+    stream = ExportStream("daily_quality_alerts", RECEIPT_EXPORT, source, target, min_batches)
     stream.catch_up(_observations, store)
-    return target.read("daily_quality_alerts")
+    return target.read(stream.table)
 
 
 def _observations(lines: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def stream_receipt_ingest(
             calls = [(name, batch_id, rows) for name, rows in parts.items()]
             run_together(spark, target.put_batch, calls)
 
-    stream = ExportStream("receipt_ingest", RECEIPT_EXPORT, source, target, min_batches)
+    stream = ExportStream("ingested_receipts", RECEIPT_EXPORT, source, target, min_batches)
     stream.catch_up(parse_lines, store)
     return _ledger(target)
 
@@ -81,7 +81,7 @@ def stream_dedupe_users(
         unregistered = unmatched_groups(current, source.read(USERS.name), "user_id")
         target.replace_partitions("new_accounts", unregistered, COHORT)
 
-    stream = ExportStream("dedupe_users", USER_EXPORT, source, target, min_batches)
+    stream = ExportStream("new_accounts", USER_EXPORT, source, target, min_batches)
     stream.catch_up(first_deliveries, store, "update")
     schema = USERS.schema.add("first_line_id", "long").add("n_deliveries", "long")
     return target.read("new_accounts", schema).select(*columns)

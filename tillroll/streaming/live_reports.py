@@ -48,7 +48,7 @@ def stream_status_totals(
 
     stream = ExportStream("status_totals", RECEIPT_EXPORT, source, target, min_batches)
     stream.catch_up(_newest_states, store, "update")
-    return target.read("status_totals")
+    return target.read(stream.table)
 
 
 def stream_monthly_top_barcodes(
@@ -78,7 +78,7 @@ def stream_monthly_top_barcodes(
 
     stream = ExportStream("monthly_top_barcodes", RECEIPT_EXPORT, source, target, min_batches)
     stream.catch_up(_monthly_barcode_counts, store, "update")
-    return target.read("monthly_top_barcodes")
+    return target.read(stream.table)
 
 
 def _newest_states(lines: DataFrame) -> DataFrame:

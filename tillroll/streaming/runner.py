@@ -24,9 +24,9 @@ STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class ExportStream:
-    """The raw lines of ``export`` in ``source``, as read by the job ``name`` into ``target``."""
+    """A stream of ``export``'s lines in ``source`` that keeps ``table`` in ``target`` current."""
 
-    name: str
+    table: str
     export: Export
     source: Warehouse
     target: Warehouse
@@ -38,32 +38,17 @@ class ExportStream:
         store: Callable[[DataFrame, int], None],
         output_mode: str = "append",
     ) -> None:
-        """Pass each batch of ``transform(lines)`` to ``store``, with its id, until none is left.
+        """Pass each new batch of ``transform(lines)`` to ``store``, with its id, until none is left.
 
         After a stop, Spark replays the unfinished batch under the same id, so ``store`` must
         leave the same tables when it is called twice.
         """
-        spark = self.source.spark
-        settings = dict(STATE_SETTINGS)
-        inbox = self.source.path(self.export.lines_table)
-        lines = self.source.read(self.export.lines_table)
-        if not self.source.files.is_folder(inbox):
-            # A lone file can't grow, so its state can be sized to fit it.
-            tasks = task_count(spark, estimated_bytes(lines) // self.min_batches)
-            settings["spark.sql.shuffle.partitions"] = str(tasks)
-            inbox, lines = self._cut_into_files(lines, tasks * self.min_batches)
-
-        files_per_batch = min(
-            max(1, len(lines.inputFiles()) // self.min_batches),
-            MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism,
-        )
-        reader = spark.readStream.schema(LINES_SCHEMA)
-        arriving = reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
-        with session_settings(spark, settings):
+        arriving, settings = self._open()
+        with session_settings(self.source.spark, settings):
             query = (
                 transform(arriving)
                 .writeStream.outputMode(output_mode)
-                .option("checkpointLocation", f"{self.target.root}/_checkpoints/{self.name}")
+                .option("checkpointLocation", f"{self.target.root}/_checkpoints/{self.table}")
                 .trigger(availableNow=True)
                 .foreachBatch(store)
                 .start()
@@ -72,11 +57,29 @@ class ExportStream:
             query.awaitTermination()
         finally:
             query.stop()
+        if not self.target.has(self.table):
+            # Nothing has arrived yet. The first real batch takes this empty one's place.
+            store(transform(self.source.read(self.export.lines_table).limit(0)), 0)
 
-    def _cut_into_files(self, lines: DataFrame, n_files: int) -> tuple[str, DataFrame]:
-        """A stream reads a folder, so a table that is one file is cut up once, by arrival."""
-        name = f"{self.name}_inbox"
-        pieces = self.target.read_for_update(name, LINES_SCHEMA)
-        if pieces is None:
-            pieces = self.target.replace(name, lines.repartitionByRange(n_files, "line_id"))
-        return self.target.path(name), pieces
+    def _open(self) -> tuple[DataFrame, dict[str, str]]:
+        """The lines as a stream, and the session settings to start it with."""
+        spark, settings = self.source.spark, dict(STATE_SETTINGS)
+        inbox = self.source.path(self.export.lines_table)
+        lines = self.source.read(self.export.lines_table)
+        if not self.source.files.is_folder(inbox):
+            # A stream reads a folder, so a lone file is cut up once, in order of arrival. Such
+            # input can't grow, so the state can be sized to fit it.
+            n_tasks = task_count(spark, estimated_bytes(lines) // self.min_batches)
+            settings["spark.sql.shuffle.partitions"] = str(n_tasks)
+            name = f"{self.table}_inbox"
+            if not self.target.has(name):
+                pieces = lines.repartitionByRange(n_tasks * self.min_batches, "line_id")
+                self.target.replace(name, pieces)
+            inbox, lines = self.target.path(name), self.target.read(name, LINES_SCHEMA)
+
+        files_per_batch = min(
+            max(1, len(lines.inputFiles()) // self.min_batches),
+            MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism,
+        )
+        reader = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(inbox), settings
