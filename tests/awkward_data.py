@@ -21,7 +21,16 @@ MOMENTS = [
     "2021-01-01 00:00:00.000",
 ]
 AMOUNTS = ["0.00", "0.49", "0.50", "1.00", "1.50", "2.00", "2.50", "-0.50", "-3.35", "99.99"]
-NAMES = ["Acme", "ACME ", "acme\tfarms", "Acme Farms Kids", "Acme Farms Kids Plus", "Éclair", " ", ""]
+NAMES = [
+    "Acme",
+    "ACME ",
+    "acme\tfarms",
+    "Acme Farms Kids",
+    "Acme Farms Kids Plus",
+    "Éclair",
+    " ",
+    "",
+]
 # Deliberately garbled descriptions. The last two sort one way by code point and another in UTF-16.
 DESCRIPTIONS = [
     "ACME mint tea",

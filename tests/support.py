@@ -3,7 +3,6 @@
 import gzip
 import io
 import json
-import os
 import tarfile
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
@@ -19,7 +18,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-import tillroll
 from tillroll.model import DAY, DECLARED_SCHEMAS, MOMENT, MONEY
 from tillroll.session import build_session
 from tillroll.sources.filesystem import FileSystem
@@ -32,10 +30,6 @@ _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_n
 
 
 def local_session() -> SparkSession:
-    package_parent = str(Path(tillroll.__file__).parents[1])
-    os.environ["PYTHONPATH"] = os.pathsep.join(
-        filter(None, [package_parent, os.environ.get("PYTHONPATH")])
-    )
     session = build_session(
         "tillroll tests",
         {
@@ -157,12 +151,12 @@ def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> Non
 
 
 @contextmanager
-def stopping_at(target_part: str) -> Iterator[None]:
+def stopping_at(table: str) -> Iterator[None]:
     """Stop a job at its worst moment: just before new content is renamed into a table's place."""
     move = FileSystem.move
 
     def move_or_stop(files: FileSystem, source: str, target: str) -> None:
-        if f"/{target_part}" in target:
+        if f"/{table}.parquet" in target:
             raise OSError("stopped")
         move(files, source, target)
 

@@ -136,8 +136,8 @@ def test_review_scores_separate_refused_from_accepted_receipts(spark, large_dir,
     rows = learn_receipt_review_score(spark, large_dir, output_dir=output_dir).collect()
     accepted = sorted(row.score for row in rows if row.label == 0)
     refused = [row.score for row in rows if row.label == 1]
-    wins = sum(bisect_left(accepted, score) + bisect_right(accepted, score) for score in refused) / 2
-    area = wins / len(accepted) / len(refused)
+    wins = sum(bisect_left(accepted, score) + bisect_right(accepted, score) for score in refused)
+    area = wins / 2 / len(accepted) / len(refused)
     assert area >= 0.75
     (metrics,) = read_rows(output_dir, "review_score_metrics")
     assert metrics["area_under_roc"] == pytest.approx(area)
@@ -145,8 +145,9 @@ def test_review_scores_separate_refused_from_accepted_receipts(spark, large_dir,
 
 def test_review_scores_ignore_the_outcomes_of_their_month(spark, awkward_dir, make_data):
     receipts = read_rows(awkward_dir, "receipts")
-    latest_month = max(filter(None, (row["date_scanned"] for row in receipts))).replace(day=1)
-    latest = {row["receipt_id"] for row in receipts if str(row["date_scanned"])[:7] == f"{latest_month:%Y-%m}"}
+    dated = [row for row in receipts if row["date_scanned"]]
+    latest_month = max(row["date_scanned"] for row in dated).replace(day=1)
+    latest = {row["receipt_id"] for row in dated if row["date_scanned"] >= latest_month}
     outcome = dict.fromkeys(["rewards_receipt_status", "points_earned", "modify_date"])
     undecided = make_data(
         receipts=[row | outcome if row["receipt_id"] in latest else row for row in receipts],
@@ -200,7 +201,12 @@ def test_hidden_brands_are_discovered_again(spark, sample_dir, make_data):
 
 def test_misreads_and_bare_product_words_are_no_brands(spark, make_data):
     # The misspellings are made up.
-    unmatched = {"Zorbo Farms mint tea": 12, "Zorbo Frams mint tea": 3, "acne mint tea": 3, "mint tea": 9}
+    unmatched = {
+        "Zorbo Farms mint tea": 12,
+        "Zorbo Frams mint tea": 3,
+        "acne mint tea": 3,
+        "mint tea": 9,
+    }
     data = make_data(
         brands=[{"barcode": "1", "name": "Acme"}, {"barcode": "2", "name": "Bolt"}],
         receipt_items=[{"barcode": "1", "description": "ACME mint tea"}] * 20
@@ -212,7 +218,12 @@ def test_misreads_and_bare_product_words_are_no_brands(spark, make_data):
 
 @pytest.mark.parametrize(
     "job",
-    [learn_item_brand, learn_receipt_review_score, match_similar_descriptions, discover_brand_names],
+    [
+        learn_item_brand,
+        learn_receipt_review_score,
+        match_similar_descriptions,
+        discover_brand_names,
+    ],
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()

@@ -106,13 +106,15 @@ def test_a_month_is_cut_to_its_leaders_before_the_shuffle(spark):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_components_span_long_paths_and_stars(spark):
+@pytest.mark.parametrize("settings", [{}, FIXED_TASKS], ids=["one task", "many tasks"])
+def test_components_span_long_paths_and_stars(spark, settings):
     path = [f"p{n}" for n in Random(1).sample(range(300), 300)]
     star = ["hub", *(f"s{n}" for n in range(200))]
     links = [*zip(path, path[1:]), *(("hub", leaf) for leaf in star), ("x", "y"), ("y", "x")]
     groups = [path, star, ["x", "y"], ["alone"]]
     nodes = spark.createDataFrame([(node,) for group in groups for node in group], "node string")
-    labeled = connected_components(nodes, spark.createDataFrame(links, "a string, b string"))
+    with session_settings(spark, settings):
+        labeled = connected_components(nodes, spark.createDataFrame(links, "a string, b string"))
     found = labeled.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(members for _, members in found) == sorted(map(sorted, groups))
 
@@ -144,7 +146,10 @@ def test_a_mean_is_rounded_only_once(spark):
     [
         (cleaned, {" A \t\r\nÉ  b\v": "a é b", "a\xa0B": "a\xa0b", "a\fb": "a b", " \n": None}),
         (case_style, {"É1": "upper", "straße": "lower", "Ab": "mixed", "12 茶": "letterless"}),
-        (trigrams, {"ab": [], "aaaa": ["aaa"], "a\U0001f600\nb": ["a\U0001f600\n", "\U0001f600\nb"]}),
+        (
+            trigrams,
+            {"ab": [], "aaaa": ["aaa"], "a\U0001f600\nb": ["a\U0001f600\n", "\U0001f600\nb"]},
+        ),
     ],
 )
 def test_text_functions(spark, function, expected):

@@ -86,7 +86,9 @@ def test_rank_change_follows_the_null_barcode_and_new_entrants(spark, shop):
     ],
 )
 def test_duplicates_multiply_spend_unless_removed(spark, shop, dedupe, receipt_ids, winner):
-    assert_rows(new_user_receipts(spark, shop, dedupe=dedupe).select("receipt_id"), zip(receipt_ids))
+    assert_rows(
+        new_user_receipts(spark, shop, dedupe=dedupe).select("receipt_id"), zip(receipt_ids)
+    )
     assert_rows(top_brand_spend_new_users(spark, shop, dedupe=dedupe), [winner])
 
 
@@ -96,9 +98,14 @@ def test_any_statuses_can_be_compared(spark, shop):
 
 
 @pytest.mark.parametrize(
-    ("job", "column"), [(item_count_outliers, "purchased_item_count"), (spend_outliers, "total_spent")]
+    ("job", "column"), [
+        (item_count_outliers, "purchased_item_count"),
+        (spend_outliers, "total_spent"),
+    ]
 )
-def test_outliers_come_largest_first_and_their_bound_reaches_the_scan(spark, sample_dir, job, column):
+def test_outliers_come_largest_first_and_their_bound_reaches_the_scan(
+    spark, sample_dir, job, column
+):
     result = job(spark, sample_dir)
     assert f"GreaterThan({column}" in physical_plan(result)
     values = [row[column] for row in result.collect()]

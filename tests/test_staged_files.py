@@ -96,12 +96,16 @@ def test_a_refresh_run_twice_holds_each_document_once(spark, data_dir, make_data
         values = [value for value in values if value is not None]
         n_ids = len({row[0] for row in rows} - {None})
         n_nulls = sum(value is None for row in rows for value in row)
-        expected_report.append((table.name, len(rows), n_ids, n_nulls, sum(values) if values else None))
+        total = sum(values) if values else None
+        expected_report.append((table.name, len(rows), n_ids, n_nulls, total))
     assert_rows(report, expected_report)
 
 
 def test_damaged_files_and_bad_lines_are_reported(spark, make_data, output_dir):
-    uploads = [upload("cut.json.gz", gzip.compress(LINES)[:-9]), upload("bad.json", b'{"a": "\xff"}')]
+    uploads = [
+        upload("cut.json.gz", gzip.compress(LINES)[:-9]),
+        upload("bad.json", b'{"a": "\xff"}'),
+    ]
     result = json_gzip_source(spark, make_data(staged_files=uploads), output_dir=output_dir)
     assert result.isEmpty()
     landing = Warehouse(spark, output_dir).read("loose_files_landing")
@@ -135,7 +139,9 @@ def test_large_files_are_streamed_to_the_same_rows(spark, tmp_path):
 def test_byte_ranges_share_out_each_line_once(step):
     content = b"one\r\n\ntwo\nlast"
     ranges = range(0, len(content), step)
-    lines = [line for start in ranges for line in read_lines(io.BytesIO(content), start, start + step)]
+    lines = [
+        line for start in ranges for line in read_lines(io.BytesIO(content), start, start + step)
+    ]
     assert [line.text for line in lines] == [b"one", b"", b"two", b"last"]
 
 

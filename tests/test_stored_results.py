@@ -23,11 +23,15 @@ from tillroll.sources.warehouse import read_table
 
 @pytest.mark.parametrize(
     ("job", "table"),
-    [(upsert_users, "users"), (upsert_receipts, "receipts"), (upsert_receipt_items, "receipt_items")],
+    [
+        (upsert_users, "users"),
+        (upsert_receipts, "receipts"),
+        (upsert_receipt_items, "receipt_items"),
+    ],
 )
 def test_a_merge_in_place_survives_a_stop_and_a_rerun(spark, awkward_dir, awkward_copy, job, table):
     expected = bag(job(spark, awkward_dir).drop("outcome", "origin"))
-    with stopping_at(f"{table}.parquet"), pytest.raises(OSError, match="stopped"):
+    with stopping_at(table), pytest.raises(OSError, match="stopped"):
         job(spark, awkward_copy, output_dir=awkward_copy)
     for _ in range(2):
         job(spark, awkward_copy, output_dir=awkward_copy)
@@ -45,7 +49,7 @@ def test_items_merge_the_same_after_their_headers(spark, awkward_dir, output_dir
 def test_a_stopped_pipeline_is_completed_by_a_rerun(spark, awkward_dir, tmp_path):
     smooth, stopped = str(tmp_path / "smooth"), str(tmp_path / "stopped")
     export_to_report(spark, awkward_dir, output_dir=smooth)
-    with stopping_at("receipt_items.parquet"), pytest.raises(OSError, match="stopped"):
+    with stopping_at("receipt_items"), pytest.raises(OSError, match="stopped"):
         export_to_report(spark, awkward_dir, output_dir=stopped)
     export_to_report(spark, awkward_dir, output_dir=stopped)
     for name in [*(table.name for table in TABLES), "business_report"]:
@@ -111,7 +115,9 @@ def test_every_receipt_is_either_queued_or_passed(spark, awkward_dir, output_dir
     assert_rows(queued.unionByName(passed).select(*columns), receipts.select(*columns))
 
 
-def test_deduplication_sets_idless_rows_aside_and_is_final(spark, awkward_dir, make_data, output_dir):
+def test_deduplication_sets_idless_rows_aside_and_is_final(
+    spark, awkward_dir, make_data, output_dir
+):
     accounts = dedupe_users(spark, awkward_dir, output_dir=output_dir)
     idless = read_table(spark, awkward_dir, "users").where("user_id IS NULL")
     assert_rows(read_table(spark, output_dir, "users_without_id"), idless)

@@ -21,7 +21,9 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_late_files_and_a_stop_midway_change_nothing(spark, awkward_dir, tmp_path, output_dir, name):
+def test_late_files_and_a_stop_midway_change_nothing(
+    spark, awkward_dir, tmp_path, output_dir, name
+):
     job, (lines_table, last_table) = all_jobs()[name], STREAMS[name]
     data = tmp_path / "data"
     inbox = data / f"{lines_table}.parquet"
@@ -40,7 +42,7 @@ def test_late_files_and_a_stop_midway_change_nothing(spark, awkward_dir, tmp_pat
     deliver(2)
     run_and_compare()
     deliver(0)
-    with stopping_at(f"{last_table}.parquet"), pytest.raises(StreamingQueryException, match="stopped"):
+    with stopping_at(last_table), pytest.raises(StreamingQueryException, match="stopped"):
         job(spark, str(data), output_dir=output_dir)
     deliver(1)
     run_and_compare()

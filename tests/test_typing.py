@@ -36,7 +36,12 @@ OUTCOMES = {
 
 # For each type: JSON text, and the value that it loads as.
 CONVERSIONS = {
-    TEXT: {'"007"': "007", '" a "': " a ", '""': "", "12345678901234567890123": "12345678901234567890123"},
+    TEXT: {
+        '"007"': "007",
+        '" a "': " a ",
+        '""': "",
+        "12345678901234567890123": "12345678901234567890123",
+    },
     FLAG: {"true": True, '"false"': False, '"yes"': None, '"TRUE"': None, "1": None},
     MONEY: {
         "2.675": Decimal("2.68"),
@@ -52,7 +57,14 @@ CONVERSIONS = {
         "true": None,
         '{"value": 1}': None,
     },
-    COUNT: {'"5.0"': 5, "2.5": 3, "-2.5": -3, "2.499": 2, str(2**63 - 1): 2**63 - 1, str(2**63): None},
+    COUNT: {
+        '"5.0"': 5,
+        "2.5": 3,
+        "-2.5": -3,
+        "2.499": 2,
+        str(2**63 - 1): 2**63 - 1,
+        str(2**63): None,
+    },
     MOMENT: {
         "1709251199999": datetime(2024, 2, 29, 23, 59, 59, 999000),
         '"-1"': datetime(1969, 12, 31, 23, 59, 59, 999000),

@@ -81,8 +81,9 @@ def test_a_replayed_batch_replaces_only_itself(spark, warehouse):
 
 
 def test_scratch_data_goes_to_the_sessions_checkpoint_folder(spark, tmp_path):
-    settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
-    with session_settings(spark, settings), session_settings(spark, {CHECKPOINT_SETTING: str(tmp_path)}):
+    unlocked = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    folder = {CHECKPOINT_SETTING: str(tmp_path)}
+    with session_settings(spark, unlocked), session_settings(spark, folder):
         stored = materialize(spark.range(3), "numbers")
     assert all(str(tmp_path) in file for file in stored.inputFiles())
 

@@ -4,4 +4,11 @@
 DataFrame transformations that work on any table, and ``plans`` and ``streaming`` hold the jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run in tasks travel with the task, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

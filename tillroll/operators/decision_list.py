@@ -67,7 +67,9 @@ def _cues(texts: DataFrame, keep: str) -> DataFrame:
     any_word = texts.select(
         keep, F.lit(ANY_WORD).alias("kind"), F.explode(F.array_distinct(words("text"))).alias("cue")
     )
-    leads = [F.struct(F.lit(n).alias("kind"), leading_words("text", n).alias("cue"))
-             for n in LEAD_LENGTHS]
+    leads = (
+        F.struct(F.lit(n).alias("kind"), leading_words("text", n).alias("cue"))
+        for n in LEAD_LENGTHS
+    )
     leading = texts.select(keep, F.inline(F.array(*leads)))
     return any_word.unionByName(leading).withColumn("cue", F.xxhash64("kind", "cue"))

@@ -3,49 +3,79 @@
 Each pass is stored in scratch space, so losing an executor costs at most the current pass.
 """
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import balanced_join
 from tillroll.sources.scratch import materialize, materialize_counting
 
+# The most edges that a task holds in memory at once.
+EDGES_PER_PIECE = 500_000
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Give each distinct ``node`` a ``component``: one arbitrary but fixed member of its group.
+    """Give each distinct ``node`` a ``component``: some member that stands for its whole group.
 
     ``edges`` has the undirected links ``a`` and ``b``. The method is randomized contraction
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020): every node
-    merges into its neighbor with the smallest hash, which shrinks the graph by a constant factor
-    in each pass, whatever its shape. The merges are then undone from last to first.
+    merges into the neighbor that drew the smallest hash, which shrinks a graph of any shape by a
+    constant factor in each pass. Here a node's neighbors are all nodes that it can reach within
+    one task's edges, which saves passes. Edges are spread by both ends, so a hub's are split too.
     """
     merges: list[DataFrame] = []
-    edges, n_edges = _store_edges(edges)
-    while n_edges:
-        merge = materialize(_pick_representatives(edges, seed=len(merges)), "merges")
+    while True:
+        proper = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        stars = proper.distinct().mapInPandas(
+            partial(_stars, seed=len(merges)), "a string, b string, draw bigint"
+        )
+        stars, n_rows = materialize_counting(stars, "stars", F.count("*"))
+        if n_rows == 0:
+            break
+        merge = stars.groupBy(F.col("a").alias("node")).agg(
+            F.min(F.struct("draw", "b"))["b"].alias("component")
+        )
         merges.append(merge)
-        moved = _relabel(edges, "a", merge, keys_from=edges)
-        edges, n_edges = _store_edges(_relabel(moved, "b", merge, keys_from=edges))
-
-    components = None
-    for merge in reversed(merges):
-        components = merge if components is None else _relabel(merge, "component", components)
-    alone = nodes.select("node", F.col("node").alias("component"))
-    return alone if components is None else _relabel(alone, "component", components)
-
-
-def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
-    proper = edges.where(F.col("a") != F.col("b"))
-    ordered = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize_counting(ordered.distinct(), "edges", F.count("*"))
-
-
-def _pick_representatives(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("best"))
-    return offers.groupBy("node").agg(F.min("best")["node"].alias("component"))
+        edges = _relabel(_relabel(stars.drop("draw"), "a", merge), "b", merge, keys_from=stars)
+
+    components = merges.pop() if merges else nodes.selectExpr("node", "node AS component")
+    for earlier in [*reversed(merges), nodes.selectExpr("node", "node AS component")]:
+        components = materialize(_relabel(earlier, "component", components), "components")
+    return components
+
+
+def _stars(batches: Iterable[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
+    piece, n_edges = [], 0
+    for batch in batches:
+        piece.append(batch)
+        n_edges += len(batch)
+        if n_edges >= EDGES_PER_PIECE:
+            yield _stars_of_piece(pd.concat(piece), seed)
+            piece, n_edges = [], 0
+    if piece:
+        yield _stars_of_piece(pd.concat(piece), seed)
+
+
+def _stars_of_piece(edges: pd.DataFrame, seed: int) -> pd.DataFrame:
+    """Link each node ``a`` to ``b``, the node with the smallest ``draw`` that these edges reach."""
+    ends, names = pd.factorize(np.concatenate([edges["a"], edges["b"]]))
+    draws = pd.util.hash_array(names, hash_key=f"{seed:016}", categorize=False).view(np.int64)
+    by_draw = np.argsort(draws)
+    a, b = np.argsort(by_draw)[ends].reshape(2, -1)
+
+    root = np.arange(len(names))
+    while (apart := a != b).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+        a, b = root[a], root[b]
+    centers = by_draw[root]
+    return pd.DataFrame({"a": names[by_draw], "b": names[centers], "draw": draws[centers]})
 
 
 def _relabel(

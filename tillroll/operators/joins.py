@@ -80,7 +80,7 @@ def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
 def mark_matches(
     rows: DataFrame, parent: DataFrame, key: str, flag: str, *, keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """Add the non-null column ``flag``: whether ``parent`` has the row's key. Null never matches."""
+    """Add the non-null column ``flag``: whether ``parent`` has the row's non-null key."""
     known = distinct_keys(parent, key).withColumn(flag, F.lit(True))
     return balanced_join(rows, known, key, "left", keys_from=keys_from).fillna({flag: False})
 

@@ -48,7 +48,8 @@ def _distinct_trigram_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     in_one_text = owners[:-2] == owners[2:]
     owned = np.sort((owners[:-2] << 32 | hashes)[in_one_text])
     owned = np.concatenate([owned[:1], owned[1:][owned[1:] != owned[:-1]]])
-    return owned.astype(np.uint32), np.bincount((owned >> 32).astype(np.int64), minlength=len(texts))
+    sizes = np.bincount((owned >> 32).astype(np.int64), minlength=len(texts))
+    return owned.astype(np.uint32), sizes
 
 
 def _mix(values: np.ndarray) -> np.ndarray:

@@ -33,8 +33,7 @@ def _match(rows: DataFrame, names: DataFrame, output: str, max_words: int) -> Da
     matched = rows.withColumn(output, F.lit(None).cast("string"))
     for n_words in range(max_words, 0, -1):
         beginning = leading_words("_lead", n_words).alias("_words")
-        joined = balanced_join(
-            matched.select("*", beginning), lookup, "_words", "left", keys_from=rows.select(beginning)
-        )
+        keyed = matched.select("*", beginning)
+        joined = balanced_join(keyed, lookup, "_words", "left", keys_from=rows.select(beginning))
         matched = joined.select(*rows.columns, F.coalesce(output, "_name").alias(output))
     return matched

@@ -28,7 +28,9 @@ def document_texts(
     return documents.selectExpr(*keep, *texts)
 
 
-def item_texts(documents: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
+def item_texts(
+    documents: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()
+) -> DataFrame:
     """Like ``flatten_items``, with the fields of each item as text in place of ``item``."""
     # One conversion of the whole list is twice as fast as reading each field of each item.
     items = flatten_items(documents, keep, _text_struct(fields))
@@ -103,9 +105,8 @@ def unconvertible_values(documents: DataFrame, export: Export, keep: Sequence[st
         document_texts(documents, table.fields, [*keep, "document"])
         .selectExpr(*keep, f"posexplode({places}) AS (item_no, place)")
         .where("place.failures <> ''")
-        .selectExpr(
-            "place.table_name", *keep, "item_no", "explode(split(place.failures, ',')) AS column_name"
-        )
+        .withColumn("column_name", F.explode(F.split("place.failures", ",")))
+        .select("place.table_name", *keep, "item_no", "column_name")
     )
 
 

@@ -53,7 +53,8 @@ def expand_brand_catalogue(
     items, brands, dictionary = read_tables(
         spark, data_dir, "receipt_items", "brands", "brand_dictionary"
     )
-    unknown = orphan_rows(items.where(is_real()).select("barcode", "description"), brands, "barcode")
+    products = items.where(is_real()).select("barcode", "description")
+    unknown = orphan_rows(products, brands, "barcode")
     texts = unknown.select("barcode", cleaned("description").alias("text"))
     votes = with_leading_name(texts, "text", dictionary_names(dictionary), "name")
     winners = most_frequent(votes, "barcode", "name").where(F.isnotnull("name"))

@@ -13,5 +13,6 @@ SELECT
     user_id, user_created, brand_id, brand_name, category
 FROM receipt_items
 LEFT JOIN headers USING (receipt_id)
-LEFT JOIN (SELECT user_id, min(created_date) AS user_created FROM users GROUP BY ALL) USING (user_id)
+LEFT JOIN (SELECT user_id, min(created_date) AS user_created FROM users GROUP BY ALL)
+    USING (user_id)
 LEFT JOIN entries USING (barcode)

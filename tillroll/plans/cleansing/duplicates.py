@@ -7,7 +7,6 @@ from tillroll.operators.checks import require_unique
 from tillroll.operators.choosing import keep_greatest, keep_smallest
 from tillroll.operators.graphs import connected_components
 from tillroll.operators.joins import balanced_join, distinct_keys
-from tillroll.sources.scratch import materialize
 from tillroll.sources.warehouse import Warehouse, read_table
 
 __all__ = ["dedupe_users", "consolidate_brands", "brand_entry_groups"]
@@ -36,9 +35,8 @@ def consolidate_brands(
     result is stored as ``brands_consolidated`` and then checked for repeated barcodes.
     """
     brands = read_table(spark, data_dir, "brands")
-    merged = keep_smallest(
-        brands.where(F.isnotnull("barcode")), "barcode", ["brand_id"], F.count("*").alias("n_merged")
-    )
+    n_merged = F.count("*").alias("n_merged")
+    merged = keep_smallest(brands.where(F.isnotnull("barcode")), "barcode", ["brand_id"], n_merged)
     unmerged = brands.where(F.isnull("barcode")).withColumn("n_merged", F.lit(1))
     target = Warehouse.for_output(spark, output_dir)
     catalogue = target.replace("brands_consolidated", merged.unionByName(unmerged))
@@ -62,7 +60,7 @@ def brand_entry_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = balanced_join(holders, hubs, "link").select("a", "b")
 
     nodes = distinct_keys(entries, "brand_id").toDF("node")
-    members = materialize(connected_components(nodes, edges), "entry-groups")
+    members = connected_components(nodes, edges)
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )

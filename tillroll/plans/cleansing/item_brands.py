@@ -12,7 +12,7 @@ __all__ = ["brand_from_description"]
 
 
 def brand_from_description(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line item with its brand: from the catalogue, else from its description's first words."""
+    """Every line item with its brand: from the catalogue, or else from its description."""
     tables = read_tables(spark, data_dir, "receipt_items", "brands", "brand_dictionary")
     return resolve_brands(*tables)
 
@@ -32,8 +32,8 @@ def resolve_brands(items: DataFrame, brands: DataFrame, dictionary: DataFrame) -
         .when(F.isnotnull("_named"), "description")
         .otherwise("none")
     )
-    brand = F.coalesce("name", "_named")
-    return labeled.select(*items.columns, brand.alias("resolved_brand"), source.alias("brand_source"))
+    brand = F.coalesce("name", "_named").alias("resolved_brand")
+    return labeled.select(*items.columns, brand, source.alias("brand_source"))
 
 
 def catalogue_names(brands: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def users_by_state_and_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each users row that has receipts, with its role and the number and spend of those receipts."""
+    """Each users row that has receipts, with its role and their number and spend."""
     users, receipts = read_tables(spark, data_dir, "users", "receipts")
     return balanced_join(users.select("user_id", "role"), _spend_per_user(receipts), "user_id")
 

@@ -65,8 +65,8 @@ def line_price_outliers(
 def recent_month_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines behind the latest month's ranking, once for each day their receipt was scanned."""
     receipts, items = read_tables(spark, data_dir, "receipts", "receipt_items")
-    scans = receipts.where(in_recent_month(receipts)).select("receipt_id", "date_scanned").distinct()
-    return balanced_join(items.select(*LINE_COLUMNS), scans, "receipt_id")
+    scans = receipts.where(in_recent_month(receipts)).select("receipt_id", "date_scanned")
+    return balanced_join(items.select(*LINE_COLUMNS), scans.distinct(), "receipt_id")
 
 
 def items_with_brand_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,7 @@ def exact_outlier_thresholds(
 
 
 def monthly_scan_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Receipts and spend per scan month, with the last scan day to show a month that is not over."""
+    """Receipts and spend per scan month, with the last scan day to show a partial month."""
     receipts = read_table(spark, data_dir, "receipts")
     return receipts.groupBy(month_start("date_scanned").alias("scan_month")).agg(
         F.count("*").alias("n_receipts"),

@@ -39,7 +39,7 @@ def discover_brand_names(spark: SparkSession, data_dir: str, *, min_items: int =
     candidates = _leading_names(texts.where(F.isnull("name")), _product_words(catalogued))
     candidates = materialize(candidates, "name-candidates")
 
-    sightings = candidates.select("name", "n_items").unionByName(catalogued.select("name", "n_items"))
+    sightings = candidates.unionByName(catalogued, allowMissingColumns=True)
     excluded = (
         brands.select(cleaned("name").alias("name"))
         .unionByName(dictionary_names(dictionary))
@@ -50,7 +50,7 @@ def discover_brand_names(spark: SparkSession, data_dir: str, *, min_items: int =
 
 
 def _texts(items: DataFrame, brands: DataFrame) -> DataFrame:
-    """``n_items`` per cleaned ``text`` and catalogue ``name``, which is null for unmatched items."""
+    """``n_items`` per cleaned ``text`` and catalogue ``name``, null for unmatched items."""
     described = items.where(has_text("description")).select("barcode", "description")
     named = balanced_join(described, catalogue_names(brands), "barcode", "left")
     return named.groupBy(cleaned("description").alias("text"), "name").agg(
@@ -98,8 +98,12 @@ def _misreads(sightings: DataFrame) -> DataFrame:
     Such names become equal when at most one letter is dropped from each. Grouping by those
     shortened forms finds each name's commonest neighbor without comparing any pairs.
     """
-    names = sightings.where(F.col("name").rlike(NAME_PATTERN)).groupBy("name")
-    forms = names.agg(F.sum("n_items").alias("n_items")).withColumn("form", _shortened_forms("name"))
+    forms = (
+        sightings.where(F.col("name").rlike(NAME_PATTERN))
+        .groupBy("name")
+        .agg(F.sum("n_items").alias("n_items"))
+        .withColumn("form", _shortened_forms("name"))
+    )
     commonest = forms.groupBy("form").agg(F.max("n_items").alias("most_items"))
     rivalled = balanced_join(forms, commonest, "form")
     return rivalled.where(F.col("most_items") >= MISREAD_FACTOR * F.col("n_items")).select("name")

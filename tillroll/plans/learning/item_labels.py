@@ -59,11 +59,12 @@ def learn_item_brand(
 
 
 def _examples(items: DataFrame, labels: DataFrame) -> DataFrame:
-    """Every distinct cleaned ``text`` with its ``label``, if any, and whether it is ``held_out``."""
+    """Each distinct cleaned ``text``, its ``label`` if any, and whether it is ``held_out``."""
     described = items.where(has_text("description")).select("barcode", "description")
     labeled = balanced_join(described, labels, "barcode", "left")
-    texts = most_frequent(labeled.withColumn("text", cleaned("description")), "text", "label")
-    texts, n_labeled = materialize_counting(texts.select("text", "label"), "texts", F.count("label"))
+    votes = labeled.withColumn("text", cleaned("description"))
+    texts = most_frequent(votes, "text", "label").select("text", "label")
+    texts, n_labeled = materialize_counting(texts, "texts", F.count("label"))
     return texts.withColumn("held_out", _is_held_out(texts, n_labeled))
 
 

@@ -51,7 +51,8 @@ def upsert_users(spark: SparkSession, data_dir: str, *, output_dir: str | None =
         F.bool_or(is_stored).alias("was_stored"),
     )
     outcome = F.when(is_stored, "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
-    merged = target.replace("users_merged", winners.select(*USERS.columns, outcome.alias("outcome")))
+    merged = winners.select(*USERS.columns, outcome.alias("outcome"))
+    merged = target.replace("users_merged", merged)
     target.replace(USERS.name, merged.drop("outcome"))
     return merged
 
@@ -113,7 +114,7 @@ def enforce_unique_barcodes(
     source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
     landed = documents(land_export(source, target, BRAND_EXPORT))
     claims = typed_rows(landed, BRANDS.fields, ["line_id"])
-    stored = target.read_for_update("brands_unique", BRANDS.schema) or source.read(BRANDS.name)
+    stored = _stored(source, target, BRANDS, "brands_unique")
 
     is_complete = F.isnotnull("brand_id") & F.isnotnull("barcode")
     holders = stored.unionByName(claims, allowMissingColumns=True).where(is_complete)
@@ -136,12 +137,14 @@ def enforce_unique_barcodes(
     return judged.select("line_id", "brand_id", "barcode", "owner_brand_id", "verdict")
 
 
-def _stored(source: Warehouse, target: Warehouse, table: Table) -> DataFrame:
-    return target.read_for_update(table.name) or source.read(table.name)
+def _stored(source: Warehouse, target: Warehouse, table: Table, kept_as: str = "") -> DataFrame:
+    """The table as the last merge left it, or else as it was delivered."""
+    merged = target.read_for_update(kept_as or table.name, table.schema)
+    return source.read(table.name) if merged is None else merged
 
 
 def _applying_states(states: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Each receipt's newest state, with its ``outcome``, unless a stored row changed on a later day."""
+    """Each receipt's newest state and its ``outcome``, unless a stored row has a later day."""
     newest = keep_greatest(states, "receipt_id", ["modified_at", "line_id"])
     stored = receipts.groupBy("receipt_id").agg(
         F.max("modify_date").alias("stored_day"), F.lit("updated").alias("outcome")

@@ -16,7 +16,7 @@ def table_replace(
     """Store users under ``name``, then replace that table with receipts, columns and all.
 
     The rows are checked against the declared schema each time. The result is read with whatever
-    schema the stored files have, which shows that a new output location replaces tables cleanly.
+    schema the stored files have, so the job also proves that replacing works on a new file system.
     """
     source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
     for table in (USERS, RECEIPTS):

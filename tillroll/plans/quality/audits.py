@@ -84,9 +84,10 @@ def monthly_quality_trend(
     counts = findings.groupBy(scan_month.alias("scan_month")).agg(
         F.count("*").alias("n_total"), *(F.count_if(name).alias(name) for name in MONTHLY_CHECKS)
     )
-    results = counts.unpivot(["scan_month", "n_total"], MONTHLY_CHECKS, "check_name", "n_failed")
-    results = results.select(
-        "scan_month", "check_name", "n_failed", "n_total", ratio("n_failed", "n_total").alias("rate")
+    results = (
+        counts.unpivot(["scan_month", "n_total"], MONTHLY_CHECKS, "check_name", "n_failed")
+        .select("scan_month", "check_name", "n_failed", "n_total")
+        .withColumn("rate", ratio("n_failed", "n_total"))
     )
     target = Warehouse.for_output(spark, output_dir)
     history = target.replace_partitions("quality_history", results, "scan_month")

@@ -28,7 +28,9 @@ def item_count_outliers(
     return checks.outliers(read_table(spark, data_dir, "receipts"), "purchased_item_count", p)
 
 
-def spend_outliers(spark: SparkSession, data_dir: str, *, p: float = OUTLIER_PERCENTILE) -> DataFrame:
+def spend_outliers(
+    spark: SparkSession, data_dir: str, *, p: float = OUTLIER_PERCENTILE
+) -> DataFrame:
     """The receipts whose total spend lies above the exact 99th percentile, largest first."""
     return checks.outliers(read_table(spark, data_dir, "receipts"), "total_spent", p)
 

@@ -16,7 +16,9 @@ __all__ = ["spend_reconciliation", "count_reconciliation", "spend_reconciliation
 def spend_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receipts whose total spend differs from the sum of their line prices."""
     receipts, items = read_tables(spark, data_dir, "receipts", "receipt_items")
-    return checks.reconcile(receipts, items, "receipt_id", "total_spent", "final_price", "all_spent")
+    return checks.reconcile(
+        receipts, items, "receipt_id", "total_spent", "final_price", "all_spent"
+    )
 
 
 def count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

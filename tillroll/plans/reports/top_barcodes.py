@@ -70,7 +70,8 @@ def monthly_brand_leaders(spark: SparkSession, data_dir: str, *, k: int = 5) ->
     receipts, items, brands, dictionary = read_tables(
         spark, data_dir, "receipts", "receipt_items", "brands", "brand_dictionary"
     )
-    resolved = resolve_brands(items.select("receipt_id", "barcode", "description"), brands, dictionary)
+    lines = items.select("receipt_id", "barcode", "description")
+    resolved = resolve_brands(lines, brands, dictionary)
     branded = resolved.select("receipt_id", F.col("resolved_brand").alias("brand")).dropna()
     counts = receipts_per_month(receipts, branded, "brand", keys_from=items.select("receipt_id"))
     return monthly_leaders(counts, "brand", "receipts_scanned", k).selectExpr(
@@ -94,7 +95,8 @@ def receipts_per_barcode(receipts: DataFrame, items: DataFrame) -> DataFrame:
     lines = items.select("receipt_id", "barcode", "description")
     chosen = balanced_join(lines, distinct_keys(receipts, "receipt_id"), "receipt_id", "left_semi")
     return chosen.groupBy("barcode").agg(
-        F.max("description").alias("description"), F.count_distinct("receipt_id").alias("n_receipts")
+        F.max("description").alias("description"),
+        F.count_distinct("receipt_id").alias("n_receipts"),
     )
 
 

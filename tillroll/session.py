@@ -12,7 +12,9 @@ SESSION_SETTINGS = {
 }
 
 
-def build_session(name: str = "tillroll", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "tillroll", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. The master and all sizing are left to ``spark-submit``."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()

@@ -77,17 +77,22 @@ def _streams(file: BinaryIO) -> Iterator[tuple[str | None, BinaryIO]]:
         is_archive = _is_tar_header(unpacked.read(tarfile.BLOCKSIZE))
         unpacked.seek(0)
         if is_archive:
-            with tarfile.open(fileobj=unpacked, mode="r|", tarinfo=_StrictHeader,
-                              encoding="utf-8", errors="replace") as archive:
-                for member in archive:
-                    if member.isfile() and member.name.endswith(".json"):
-                        yield member.name, archive.extractfile(member)
+            yield from _json_members(unpacked)
         else:
             yield None, unpacked
         while unpacked.read(READ_BYTES):
             pass
 
 
+def _json_members(stream: BinaryIO) -> Iterator[tuple[str, BinaryIO]]:
+    with tarfile.open(
+        fileobj=stream, mode="r|", tarinfo=_StrictHeader, encoding="utf-8", errors="replace"
+    ) as archive:
+        for member in archive:
+            if member.isfile() and member.name.endswith(".json"):
+                yield member.name, archive.extractfile(member)
+
+
 def _is_tar_header(block: bytes) -> bool:
     try:
         tarfile.TarInfo.frombuf(block, "utf-8", "replace")

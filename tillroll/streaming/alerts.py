@@ -9,11 +9,13 @@ from tillroll.operators.joins import distinct_keys
 from tillroll.operators.normalize import item_total, typed_rows
 from tillroll.plans.quality.audits import DEFAULT_THRESHOLD
 from tillroll.sources.documents import documents, parse_lines
-from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming.runner import MIN_BATCHES, ExportStream
+from tillroll.streaming.running_sums import running_sums
 
 __all__ = ["stream_quality_alerts"]
 
+ALERTS = "daily_quality_alerts"
+ALERT_KEY = ("date_scanned", "check_name")
 CHECKS = ("missing_user", "unknown_user", "duplicate", "spend_mismatch")
 
 # Documents alike in these columns are deliveries of one and the same state of a receipt.
@@ -33,17 +35,16 @@ def stream_quality_alerts(
     ``daily_quality_alerts`` has one row per day and check after every batch, with ``alert`` set
     where the rate exceeds ``threshold``. A late line corrects the day that it was scanned on.
     """
-    source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
+    stream = ExportStream(spark, RECEIPT_EXPORT, data_dir, output_dir, min_batches)
 
     def store(observations: DataFrame, batch_id: int) -> None:
-        tallies = _daily_tallies(observations, source.read(USERS.name))
-        target.put_batch("quality_tallies", batch_id, tallies)
-        all_tallies = target.read("quality_tallies", tallies.schema)
-        target.replace("daily_quality_alerts", _alerts(all_tallies, threshold))
+        tallies = _daily_tallies(observations, stream.source.read(USERS.name))
+        sums = running_sums(stream.target, ALERTS, tallies, ALERT_KEY, batch_id)
+        rate = ratio("n_failed", "n_total")
+        stream.target.replace(ALERTS, sums.withColumns({"rate": rate, "alert": rate > threshold}))
 
-    stream = ExportStream("daily_quality_alerts", RECEIPT_EXPORT, source, target, min_batches)
-    stream.catch_up(_observations, store)
-    return target.read(stream.table)
+    stream.catch_up(ALERTS, _observations, store)
+    return stream.target.read(ALERTS).drop("batch_id")
 
 
 def _observations(lines: DataFrame) -> DataFrame:
@@ -87,19 +88,6 @@ def _daily_tallies(observations: DataFrame, users: DataFrame) -> DataFrame:
             sum_or_zero(F.when(has_user & F.isnull("is_known"), n_total)).alias("unknown_user"),
             *(F.sum(name).alias(name) for name in ("duplicate", "spend_mismatch", "n_total")),
         )
-    )
-
-
-def _alerts(tallies: DataFrame, threshold: float) -> DataFrame:
-    days = tallies.groupBy("date_scanned").agg(
-        *(F.sum(name).alias(name) for name in ("n_total", *CHECKS))
-    )
-    rate = ratio("n_failed", "n_total")
-    return days.unpivot(["date_scanned", "n_total"], CHECKS, "check_name", "n_failed").select(
-        "date_scanned",
-        "check_name",
-        "n_failed",
-        "n_total",
-        rate.alias("rate"),
-        (rate > threshold).alias("alert"),
+        .unpivot(["date_scanned", "n_total"], CHECKS, "check_name", "n_failed")
+        .select(*ALERT_KEY, "n_failed", "n_total")
     )

@@ -15,13 +15,13 @@ COHORT = "cohort"
 
 
 def with_batch_time(rows: DataFrame) -> DataFrame:
-    """Add the time of each row's batch, which a replay repeats, for ``first_batch`` to aggregate."""
+    """Add the batch's time, which a replay repeats, for ``first_batch`` to aggregate."""
     return rows.withColumn("batch_time", F.unix_millis(F.current_timestamp()))
 
 
 def first_batch() -> Column:
     """The aggregate that gives a key's ``cohort``."""
-    return F.first("batch_time").alias(COHORT)
+    return F.min("batch_time").alias(COHORT)
 
 
 def log_changes(target: Warehouse, name: str, changed: DataFrame, batch_id: int) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import run_together
-from tillroll.functions.numbers import sum_or_zero
-from tillroll.model import MONEY_TOTAL, RECEIPT_EXPORT, RECEIPTS, USER_EXPORT, USERS
+from tillroll.model import RECEIPT_EXPORT, RECEIPTS, USER_EXPORT, USERS
 from tillroll.operators.choosing import keep_greatest
 from tillroll.operators.joins import unmatched_groups
 from tillroll.operators.normalize import typed_items, typed_rows
+from tillroll.operators.reshaping import stack_frames
 from tillroll.sources.documents import LANDED, documents, parse_lines
 from tillroll.sources.scratch import cached
 from tillroll.sources.warehouse import Warehouse
@@ -17,6 +17,11 @@ from tillroll.streaming.runner import MIN_BATCHES, ExportStream
 
 __all__ = ["stream_receipt_ingest", "stream_dedupe_users"]
 
+HEADERS = "ingested_receipts"
+ITEMS = "ingested_receipt_items"
+SKIPPED = "skipped_receipt_lines"
+ACCOUNTS = "new_accounts"
+
 ORIGIN = ("line_id", "file_name")
 
 
@@ -32,22 +37,19 @@ def stream_receipt_ingest(
     Documents are appended to ``ingested_receipts`` and ``ingested_receipt_items``, and all other
     lines to ``skipped_receipt_lines``. The ledger is computed from those three stored tables.
     """
-    source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
+    stream = ExportStream(spark, RECEIPT_EXPORT, data_dir, output_dir, min_batches)
 
     def store(parsed: DataFrame, batch_id: int) -> None:
-        landed = documents(parsed)
-        parts = {
-            "ingested_receipts": typed_rows(landed, RECEIPTS.fields, ORIGIN),
-            "ingested_receipt_items": typed_items(landed, keep=ORIGIN),
-            "skipped_receipt_lines": parsed.where(F.col("outcome") != LANDED).drop("document"),
-        }
         with cached(parsed):
-            calls = [(name, batch_id, rows) for name, rows in parts.items()]
-            run_together(spark, target.put_batch, calls)
+            parts = [
+                (HEADERS, batch_id, typed_rows(documents(parsed), RECEIPTS.fields, ORIGIN)),
+                (ITEMS, batch_id, typed_items(documents(parsed), keep=ORIGIN)),
+                (SKIPPED, batch_id, parsed.where(F.col("outcome") != LANDED).drop("document")),
+            ]
+            run_together(spark, stream.target.put_batch, parts)
 
-    stream = ExportStream("ingested_receipts", RECEIPT_EXPORT, source, target, min_batches)
-    stream.catch_up(parse_lines, store)
-    return _ledger(target)
+    stream.catch_up(HEADERS, parse_lines, store)
+    return _ledger(stream.target)
 
 
 def stream_dedupe_users(
@@ -62,45 +64,47 @@ def stream_dedupe_users(
     ``new_accounts`` has one row per id after every batch, with its number of deliveries. It is
     partitioned by the batch that first saw the id, and only touched partitions are rewritten.
     """
-    source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
+    stream = ExportStream(spark, USER_EXPORT, data_dir, output_dir, min_batches)
     columns = [*USERS.columns, "first_line_id", "n_deliveries"]
 
-    def first_deliveries(lines: DataFrame) -> DataFrame:
-        accounts = typed_rows(documents(parse_lines(lines)), USERS.fields, ["line_id"])
-        delivery = F.struct(F.col("line_id").alias("first_line_id"), *USERS.columns[1:])
-        return (
-            with_batch_time(accounts.where(F.isnotnull("user_id")))
-            .groupBy("user_id")
-            .agg(F.min(delivery).alias("first"), F.count("*").alias("n_deliveries"), first_batch())
-            .select("user_id", "first.*", "n_deliveries", COHORT)
-        )
-
     def store(changed: DataFrame, batch_id: int) -> None:
-        log = log_changes(target, "account_log", changed, batch_id)
+        unregistered = unmatched_groups(changed, stream.source.read(USERS.name), "user_id")
+        log = log_changes(stream.target, "account_log", unregistered, batch_id)
         current = keep_greatest(log, "user_id", ["batch_id"]).select(*columns, COHORT)
-        unregistered = unmatched_groups(current, source.read(USERS.name), "user_id")
-        target.replace_partitions("new_accounts", unregistered, COHORT)
+        stream.target.replace_partitions(ACCOUNTS, current, COHORT)
 
-    stream = ExportStream("new_accounts", USER_EXPORT, source, target, min_batches)
-    stream.catch_up(first_deliveries, store, "update")
+    stream.catch_up(ACCOUNTS, _first_deliveries, store, "update")
     schema = USERS.schema.add("first_line_id", "long").add("n_deliveries", "long")
-    return target.read("new_accounts", schema).select(*columns)
+    return stream.target.read(ACCOUNTS, schema).select(*columns)
 
 
-def _ledger(target: Warehouse) -> DataFrame:
-    headers = target.read("ingested_receipts").selectExpr(
-        "file_name", "1 AS n_receipts", "total_spent"
-    )
-    items = target.read("ingested_receipt_items").selectExpr(
-        "file_name", "1 AS n_items", "final_price"
+def _first_deliveries(lines: DataFrame) -> DataFrame:
+    accounts = typed_rows(documents(parse_lines(lines)), USERS.fields, ["line_id"])
+    delivery = F.struct(F.col("line_id").alias("first_line_id"), *USERS.columns[1:])
+    return (
+        with_batch_time(accounts.where(F.isnotnull("user_id")))
+        .groupBy("user_id")
+        .agg(F.min(delivery).alias("first"), F.count("*").alias("n_deliveries"), first_batch())
+        .select("user_id", "first.*", "n_deliveries", COHORT)
     )
-    skipped = target.read("skipped_receipt_lines").selectExpr("file_name", "1 AS n_skipped")
-    written = headers.unionByName(items, allowMissingColumns=True).unionByName(
-        skipped, allowMissingColumns=True
-    )
-    return written.groupBy("file_name").agg(
-        (sum_or_zero("n_receipts") + sum_or_zero("n_skipped")).alias("n_lines"),
-        *(sum_or_zero(name).alias(name) for name in ("n_receipts", "n_items", "n_skipped")),
-        F.sum("total_spent").cast(MONEY_TOTAL).alias("header_spend"),
-        F.sum("final_price").cast(MONEY_TOTAL).alias("item_spend"),
+
+
+def _ledger(target: Warehouse) -> DataFrame:
+    amounts = {HEADERS: "total_spent", ITEMS: "final_price", SKIPPED: "NULL"}
+    written = {
+        table: target.read(table).selectExpr("file_name", f"{amount} AS amount")
+        for table, amount in amounts.items()
+    }
+    is_header, is_item, is_skipped = (F.col("table") == table for table in amounts)
+    return (
+        stack_frames("table", written)
+        .groupBy("file_name")
+        .agg(
+            F.count_if(is_header | is_skipped).alias("n_lines"),
+            F.count_if(is_header).alias("n_receipts"),
+            F.count_if(is_item).alias("n_items"),
+            F.count_if(is_skipped).alias("n_skipped"),
+            F.sum(F.when(is_header, F.col("amount"))).alias("header_spend"),
+            F.sum(F.when(is_item, F.col("amount"))).alias("item_spend"),
+        )
     )

@@ -17,14 +17,17 @@ from tillroll.model import (
 from tillroll.operators.normalize import typed_items, typed_rows
 from tillroll.operators.ranking import top_k_per_month
 from tillroll.sources.documents import documents, parse_lines
-from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.scratch import cached
 from tillroll.streaming.changelog import first_batch, log_changes, with_batch_time
 from tillroll.streaming.runner import MIN_BATCHES, ExportStream
+from tillroll.streaming.running_sums import running_sums
 
 __all__ = ["stream_status_totals", "stream_monthly_top_barcodes"]
 
+TOTALS = "status_totals"
+RANKING = "monthly_top_barcodes"
+
 STATE_COLUMNS = (STATUS, "total_spent", "purchased_item_count")
-SUM_COLUMNS = ("n_receipts", "spend", "n_spends", "items", "n_item_counts")
 
 
 def stream_status_totals(
@@ -39,16 +42,17 @@ def stream_status_totals(
     When a receipt changes, its old state is taken out of the running sums and its new one is put
     in. ``status_totals`` is current after every batch.
     """
-    source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
+    stream = ExportStream(spark, RECEIPT_EXPORT, data_dir, output_dir, min_batches)
+    target = stream.target
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        log = log_changes(target, "receipt_state_log", changed, batch_id)
-        moves = target.put_batch("status_moves", batch_id, _status_moves(log, batch_id))
-        target.replace("status_totals", _totals(target.read("status_moves", moves.schema)))
+        moves = _status_moves(log_changes(target, "receipt_state_log", changed, batch_id), batch_id)
+        sums = running_sums(target, TOTALS, moves, [STATUS], batch_id)
+        target.replace(TOTALS, _with_figures(sums.where(F.col("n_receipts") > 0)))
 
-    stream = ExportStream("status_totals", RECEIPT_EXPORT, source, target, min_batches)
-    stream.catch_up(_newest_states, store, "update")
-    return target.read(stream.table)
+    stream.catch_up(TOTALS, _newest_states, store, "update")
+    figures = ("n_receipts", "average_spend", "total_num_purchased_items")
+    return target.read(TOTALS).select(STATUS, *figures)
 
 
 def stream_monthly_top_barcodes(
@@ -64,21 +68,19 @@ def stream_monthly_top_barcodes(
     Counts only rise, so a new leader is either an old one or a barcode that the batch touched.
     Ranking just those keeps ``monthly_top_barcodes`` exact after every batch.
     """
-    source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
+    stream = ExportStream(spark, RECEIPT_EXPORT, data_dir, output_dir, min_batches)
 
     def store(changed: DataFrame, _batch_id: int) -> None:
-        leaders = target.read_for_update("monthly_leader_counts", changed.schema)
-        contenders = changed if leaders is None else changed.unionByName(leaders)
+        stored = stream.target.read_for_update(RANKING, changed.schema)
+        contenders = changed if stored is None else changed.unionByName(stored)
         counts = contenders.groupBy("scan_month", "barcode").agg(
             F.max("receipts_scanned").alias("receipts_scanned")
         )
-        leaders = top_k_per_month(counts, "barcode", "receipts_scanned", k)
-        leaders = target.replace("monthly_leader_counts", leaders)
-        target.replace("monthly_top_barcodes", _with_names(leaders, source.read(BRANDS.name)))
+        with cached(top_k_per_month(counts, "barcode", "receipts_scanned", k)) as leaders:
+            stream.target.replace(RANKING, _with_names(leaders, stream.source.read(BRANDS.name)))
 
-    stream = ExportStream("monthly_top_barcodes", RECEIPT_EXPORT, source, target, min_batches)
-    stream.catch_up(_monthly_barcode_counts, store, "update")
-    return target.read(stream.table)
+    stream.catch_up(RANKING, _monthly_barcode_counts, store, "update")
+    return stream.target.read(RANKING)
 
 
 def _newest_states(lines: DataFrame) -> DataFrame:
@@ -99,25 +101,28 @@ def _status_moves(log: DataFrame, batch_id: int) -> DataFrame:
         F.max(F.when(batch == batch_id, F.col("state"))).alias("new"),
         F.max(F.when(batch < batch_id, F.col("state"))).alias("old"),
     )
-    signed = changes.where(F.isnotnull("new")).selectExpr("stack(2, 1, new, -1, old) AS (sign, state)")
-    states = signed.where(F.isnotnull("state")).select("sign", "state.*")
+    states = (
+        changes.where(F.isnotnull("new"))
+        .selectExpr("stack(2, 1, new, -1, old) AS (sign, state)")
+        .where(F.isnotnull("state"))
+        .select("sign", "state.*")
+    )
     sign = F.col("sign")
     return states.groupBy(STATUS).agg(
         F.sum(sign).alias("n_receipts"),
-        F.sum(sign * F.col("total_spent")).alias("spend"),
+        F.sum(sign * F.col("total_spent")).cast(MONEY_TOTAL).alias("spend"),
         F.sum(F.when(F.isnotnull("total_spent"), sign)).alias("n_spends"),
         F.sum(sign * F.col("purchased_item_count")).alias("items"),
         F.sum(F.when(F.isnotnull("purchased_item_count"), sign)).alias("n_item_counts"),
     )
 
 
-def _totals(moves: DataFrame) -> DataFrame:
-    sums = moves.groupBy(STATUS).agg(*(F.sum(name).alias(name) for name in SUM_COLUMNS))
-    return sums.where(F.col("n_receipts") > 0).select(
-        STATUS,
-        "n_receipts",
-        divide_to_cents(F.col("spend").cast(MONEY_TOTAL), F.col("n_spends")).alias("average_spend"),
-        F.when(F.col("n_item_counts") > 0, F.col("items")).alias("total_num_purchased_items"),
+def _with_figures(sums: DataFrame) -> DataFrame:
+    return sums.withColumns(
+        {
+            "average_spend": divide_to_cents(F.col("spend"), F.col("n_spends")),
+            "total_num_purchased_items": F.when(F.col("n_item_counts") > 0, F.col("items")),
+        }
     )
 
 

@@ -1,17 +1,18 @@
 """Runs one micro-batch stream over an export's raw lines until it has caught up."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.model import LINES_SCHEMA, Export
 from tillroll.session import session_settings
-from tillroll.sizing import estimated_bytes, task_count
+from tillroll.sizing import MAX_TASK_BYTES, estimated_bytes, shuffle_partitions, task_count
 from tillroll.sources.warehouse import Warehouse
 
 MIN_BATCHES = 3
-MAX_FILES_PER_CORE = 4
+
+# A backlog is worked off in batches of at most this many tasks' worth of input for each core.
+MAX_TASKS_PER_CORE = 4
 
 # State grows with the number of ids, so it is kept on disk and checkpointed by its changes.
 STATE_SETTINGS = {
@@ -22,33 +23,42 @@ STATE_SETTINGS = {
 }
 
 
-@dataclass(frozen=True)
 class ExportStream:
-    """A stream of ``export``'s lines in ``source`` that keeps ``table`` in ``target`` current."""
+    """An export's raw lines in ``data_dir``, streamed into tables in ``output_dir``."""
 
-    table: str
-    export: Export
-    source: Warehouse
-    target: Warehouse
-    min_batches: int = MIN_BATCHES
+    def __init__(
+        self,
+        spark: SparkSession,
+        export: Export,
+        data_dir: str,
+        output_dir: str | None,
+        min_batches: int = MIN_BATCHES,
+    ) -> None:
+        self.source = Warehouse(spark, data_dir)
+        self.target = Warehouse.for_output(spark, output_dir)
+        self._spark = spark
+        self._lines_table = export.lines_table
+        self._min_batches = min_batches
+        self._can_resume = output_dir is not None
 
     def catch_up(
         self,
+        table: str,
         transform: Callable[[DataFrame], DataFrame],
         store: Callable[[DataFrame, int], None],
         output_mode: str = "append",
     ) -> None:
-        """Pass each new batch of ``transform(lines)`` to ``store``, with its id, until none is left.
+        """Pass each new batch of ``transform(lines)``, with its id, to ``store``.
 
-        After a stop, Spark replays the unfinished batch under the same id, so ``store`` must
-        leave the same tables when it is called twice.
+        ``store`` keeps ``table`` current. After a stop, Spark replays the unfinished batch under
+        the same id, so it must leave the same tables when it is called twice.
         """
-        arriving, settings = self._open()
-        with session_settings(self.source.spark, settings):
+        arriving, settings = self._open(table)
+        with session_settings(self._spark, settings):
             query = (
                 transform(arriving)
                 .writeStream.outputMode(output_mode)
-                .option("checkpointLocation", f"{self.target.root}/_checkpoints/{self.table}")
+                .option("checkpointLocation", f"{self.target.root}/_checkpoints/{table}")
                 .trigger(availableNow=True)
                 .foreachBatch(store)
                 .start()
@@ -57,29 +67,36 @@ class ExportStream:
             query.awaitTermination()
         finally:
             query.stop()
-        if not self.target.has(self.table):
+        if not self.target.has(table):
             # Nothing has arrived yet. The first real batch takes this empty one's place.
-            store(transform(self.source.read(self.export.lines_table).limit(0)), 0)
+            store(transform(self._spark.createDataFrame([], LINES_SCHEMA)), 0)
 
-    def _open(self) -> tuple[DataFrame, dict[str, str]]:
+    def _open(self, table: str) -> tuple[DataFrame, dict[str, str]]:
         """The lines as a stream, and the session settings to start it with."""
-        spark, settings = self.source.spark, dict(STATE_SETTINGS)
-        inbox = self.source.path(self.export.lines_table)
-        lines = self.source.read(self.export.lines_table)
-        if not self.source.files.is_folder(inbox):
-            # A stream reads a folder, so a lone file is cut up once, in order of arrival. Such
-            # input can't grow, so the state can be sized to fit it.
-            n_tasks = task_count(spark, estimated_bytes(lines) // self.min_batches)
-            settings["spark.sql.shuffle.partitions"] = str(n_tasks)
-            name = f"{self.table}_inbox"
-            if not self.target.has(name):
-                pieces = lines.repartitionByRange(n_tasks * self.min_batches, "line_id")
-                self.target.replace(name, pieces)
-            inbox, lines = self.target.path(name), self.target.read(name, LINES_SCHEMA)
+        spark = self._spark
+        inbox, lines = self.source.path(self._lines_table), self.source.read(self._lines_table)
+        is_folder = self.source.files.is_folder(inbox)
+        reader = spark.readStream.schema(LINES_SCHEMA)
+        batch_bytes = estimated_bytes(lines) // self._min_batches
+        most_bytes = MAX_TASKS_PER_CORE * spark.sparkContext.defaultParallelism * MAX_TASK_BYTES
+        if is_folder and batch_bytes > most_bytes:
+            return reader.option("maxBytesPerTrigger", most_bytes).parquet(inbox), STATE_SETTINGS
+
+        settings = STATE_SETTINGS
+        if not (is_folder and self._can_resume):
+            # Nothing more can arrive, so the state is sized to fit the input. A stream reads
+            # whole files from a folder, so too few files are first cut up in order of arrival.
+            n_tasks = task_count(spark, batch_bytes)
+            n_stores = min(n_tasks, shuffle_partitions(spark))
+            settings = settings | {"spark.sql.shuffle.partitions": str(n_stores)}
+            if not is_folder or len(lines.inputFiles()) < self._min_batches:
+                pieces = lines.repartitionByRange(n_tasks * self._min_batches, "line_id")
+                inbox, lines = self._store_once(f"{table}_inbox", pieces)
+        files_per_batch = max(1, len(lines.inputFiles()) // self._min_batches)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox), settings
 
-        files_per_batch = min(
-            max(1, len(lines.inputFiles()) // self.min_batches),
-            MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism,
-        )
-        reader = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(inbox), settings
+    def _store_once(self, name: str, lines: DataFrame) -> tuple[str, DataFrame]:
+        """A checkpoint remembers files by name, so a rerun must find the same ones."""
+        if self.target.read_for_update(name, LINES_SCHEMA) is None:
+            self.target.replace(name, lines)
+        return self.target.path(name), self.target.read(name, LINES_SCHEMA)
