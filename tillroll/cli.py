@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Sequence
 from itertools import groupby
@@ -95,6 +96,8 @@ def _describe(job: Job) -> None:
 
 
 def _run(job: Job, args: argparse.Namespace) -> None:
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillroll").setLevel(logging.INFO)
     options = {"output_dir": args.output} if "output_dir" in _options(job) else {}
     spark = build_session(f"tillroll {args.job}")
     result = job(spark, args.data, **(options | dict(args.set)))

@@ -20,3 +20,8 @@ def barcode_format(column: str = "barcode") -> Column:
         .when(barcode.rlike(r"\A[0-9]+\z"), "numeric")
         .otherwise("non_numeric")
     )
+
+
+def significant_digits(column: str = "barcode") -> Column:
+    """A numeric barcode without padding and leading zeros; null for any other, or for all zeros."""
+    return F.nullif(F.regexp_extract(column, r"\A\s*0*([1-9][0-9]*)\s*\z", 1), F.lit(""))

@@ -48,16 +48,15 @@ def most_voted(value: str, votes: str) -> Column:
     return F.min(candidate)[value]
 
 
-def most_frequent(rows: DataFrame, key: str, value: str) -> DataFrame:
+def most_frequent(rows: DataFrame, key: str, value: str, weight: str | None = None) -> DataFrame:
     """Per key, its most frequent non-null ``value``; ties go to the smallest, and null if none.
 
-    Also gives ``n_votes``, the rows with that value, ``n_values``, the distinct non-null values,
-    and ``n_rows``, all rows of the key.
+    Also gives ``n_votes``, the rows with that value, and ``n_rows``, all rows of the key. Rows
+    that were counted already pass their number as ``weight``.
     """
-    votes = rows.groupBy(key, value).count()
+    votes = rows.groupBy(key, value).agg(F.sum(weight or F.lit(1)).alias("count"))
     return votes.groupBy(key).agg(
         most_voted(value, "count").alias(value),
         F.max(F.when(F.isnotnull(value), F.col("count"))).alias("n_votes"),
-        F.count(value).alias("n_values"),
         F.sum("count").alias("n_rows"),
     )

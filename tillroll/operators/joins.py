@@ -26,8 +26,8 @@ def balanced_join(
 ) -> DataFrame:
     """``rows.join(lookup, key, how)``, with the hot keys of ``rows`` split over many tasks.
 
-    If either side passes the broadcast size check, this is the plain join. Otherwise one pass
-    over the key column finds the hot keys, null included. Their rows are salted, and only their
+    If either side passes the broadcast size check, this is the plain join. Otherwise a look
+    at the key column finds the hot keys, null included. Their rows are salted, and only their
     lookup rows are copied. Spark's adaptive skew handling can't do this alone: it doesn't apply
     when a side comes straight from an aggregation on the key, as most lookups here do.
 
@@ -72,6 +72,19 @@ def _slices_of_hot_slots(keys: DataFrame, slot: Column, n_tasks: int) -> dict[in
     return {s: math.ceil(8 * n / fair_share) for s, n in counts.items() if n > fair_share / 2}
 
 
+def within_key_range(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop the rows whose key lies outside the range of ``wanted``'s keys, and so can't match one.
+
+    Ids that begin with their creation time make a month's receipts a narrow range. The bounds
+    reach the scan, so the rest of a large table is never shuffled, and mostly never read. With
+    ids of any other kind this merely saves nothing.
+    """
+    if fits_broadcast(rows):
+        return rows
+    low, high = wanted.agg(F.min(key), F.max(key)).first()
+    return rows.where(F.col(key).between(F.lit(low), F.lit(high)))
+
+
 def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
     """The distinct non-null values of a column: a lookup that can't multiply rows."""
     return rows.select(key).where(F.col(key).isNotNull()).distinct()

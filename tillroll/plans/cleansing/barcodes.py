@@ -8,14 +8,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.barcodes import PLACEHOLDERS, is_real
+from tillroll.functions.barcodes import PLACEHOLDERS, is_real, significant_digits
 from tillroll.functions.text import cleaned, has_text
 from tillroll.operators.choosing import most_frequent
 from tillroll.operators.graphs import follow_chains
 from tillroll.operators.joins import balanced_join, mark_matches, unmatched_groups
 from tillroll.sources.warehouse import read_table, read_tables
 
-__all__ = ["placeholder_barcodes", "recover_item_barcodes", "barcode_correction_chains"]
+__all__ = [
+    "placeholder_barcodes",
+    "repair_barcode_formats",
+    "recover_item_barcodes",
+    "barcode_correction_chains",
+]
 
 
 def placeholder_barcodes(
@@ -37,6 +42,26 @@ def placeholder_barcodes(
     return marked.select(*items.columns, status.alias("barcode_status"))
 
 
+def repair_barcode_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unmatched barcodes that are catalogued ones with padding added or leading zeros lost.
+
+    A repair is proposed only where exactly one catalogue barcode has the same significant digits.
+    ``n_items`` counts the lines that it would give a brand.
+    """
+    items, brands = read_tables(spark, data_dir, "receipt_items", "brands")
+    digits = significant_digits().alias("digits")
+    unambiguous = (
+        brands.groupBy(digits)
+        .agg(F.min("barcode").alias("repaired_barcode"), F.max("barcode").alias("other"))
+        .where("repaired_barcode = other")
+        .drop("other")
+    )
+    scanned = items.where(is_real()).groupBy("barcode").agg(F.count("*").alias("n_items"))
+    matched = balanced_join(scanned.select("*", digits), unambiguous, "digits")
+    repairs = matched.where("barcode <> repaired_barcode")
+    return repairs.select("barcode", "repaired_barcode", "n_items")
+
+
 def recover_item_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The true barcode of each item that has no real one, where it can be found.
 

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from tillroll.functions.barcodes import is_real
 from tillroll.functions.text import cleaned
 from tillroll.model import BRANDS, MONEY_TOTAL
-from tillroll.operators.checks import orphan_rows
 from tillroll.operators.choosing import most_frequent, most_voted
-from tillroll.operators.joins import balanced_join, unmatched_groups
+from tillroll.operators.joins import balanced_join, distinct_keys, unmatched_groups
 from tillroll.operators.name_matching import with_leading_name
 from tillroll.operators.ranking import best_first, number_rows
-from tillroll.plans.cleansing.item_brands import dictionary_names
+from tillroll.plans.cleansing.item_brands import counted_descriptions, dictionary_names
+from tillroll.sizing import fits_broadcast
+from tillroll.sources.scratch import materialize
 from tillroll.sources.warehouse import Warehouse, read_table, read_tables
 
 __all__ = ["brand_labeling_worklist", "expand_brand_catalogue", "category_code_backfill"]
@@ -53,11 +54,10 @@ def expand_brand_catalogue(
     items, brands, dictionary = read_tables(
         spark, data_dir, "receipt_items", "brands", "brand_dictionary"
     )
-    products = items.where(is_real()).select("barcode", "description")
-    unknown = orphan_rows(products, brands, "barcode")
-    texts = unknown.select("barcode", cleaned("description").alias("text"))
-    votes = with_leading_name(texts, "text", dictionary_names(dictionary), "name")
-    winners = most_frequent(votes, "barcode", "name").where(F.isnotnull("name"))
+    catalogued = distinct_keys(brands, "barcode").withColumn("catalogued", F.lit(True))
+    unknown = counted_descriptions(items.where(is_real()), catalogued).where(F.isnull("catalogued"))
+    votes = with_leading_name(unknown, "text", dictionary_names(dictionary), "name")
+    winners = most_frequent(votes, "barcode", "name", "n_items").where(F.isnotnull("name"))
 
     target = Warehouse.for_output(spark, output_dir)
     additions = target.replace(
@@ -75,6 +75,9 @@ def category_code_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     usual = most_frequent(entries, "category", "category_code").select(
         "category", F.col("category_code").alias("usual_code")
     )
+    if not fits_broadcast(usual):
+        # Spark's estimate follows the catalogue's size. Stored, a few categories pass the check.
+        usual = materialize(usual, "usual-codes")
     return balanced_join(entries, usual, "category", "left").selectExpr(
         "brand_id",
         "barcode",

@@ -17,15 +17,19 @@ def brand_from_description(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_brands(*tables)
 
 
-def resolve_brands(items: DataFrame, brands: DataFrame, dictionary: DataFrame) -> DataFrame:
+def resolve_brands(
+    items: DataFrame, brands: DataFrame, dictionary: DataFrame, keys_from: DataFrame | None = None
+) -> DataFrame:
     """Add the cleaned ``resolved_brand`` and its ``brand_source`` to items, one row for each.
 
-    The source is ``catalogue``, ``description`` or ``none``.
+    The source is ``catalogue``, ``description`` or ``none``. ``keys_from`` is as in
+    ``balanced_join``.
     """
     described = items.withColumn("_text", cleaned("description"))
     named = with_leading_name(described, "_text", dictionary_names(dictionary), "_named")
+    barcodes = items if keys_from is None else keys_from
     labeled = balanced_join(
-        named.drop("_text"), catalogue_names(brands), "barcode", "left", keys_from=items
+        named.drop("_text"), catalogue_names(brands), "barcode", "left", keys_from=barcodes
     )
     source = (
         F.when(F.isnotnull("name"), "catalogue")
@@ -36,6 +40,17 @@ def resolve_brands(items: DataFrame, brands: DataFrame, dictionary: DataFrame) -
     return labeled.select(*items.columns, brand, source.alias("brand_source"))
 
 
+def counted_descriptions(items: DataFrame, labels: DataFrame) -> DataFrame:
+    """``n_items`` per barcode and description, as cleaned ``text``, with the barcode's ``labels``.
+
+    Counting first means that each spelling of a product is shuffled and cleaned once, not once
+    for every sale. Spellings that clean to the same text remain separate rows.
+    """
+    counts = items.groupBy("barcode", "description").agg(F.count("*").alias("n_items"))
+    labeled = balanced_join(counts, labels, "barcode", "left", keys_from=items)
+    return labeled.withColumn("text", cleaned("description")).drop("description")
+
+
 def catalogue_names(brands: DataFrame) -> DataFrame:
     """Per barcode that has a brand name, the greatest cleaned one as ``name``."""
     named = brands.where(F.isnotnull("barcode") & has_text("name"))

@@ -7,7 +7,11 @@ from tillroll.functions.text import cleaned, has_text, words
 from tillroll.operators.choosing import most_voted
 from tillroll.operators.joins import balanced_join, unmatched_groups
 from tillroll.operators.name_matching import MAX_NAME_WORDS
-from tillroll.plans.cleansing.item_brands import catalogue_names, dictionary_names
+from tillroll.plans.cleansing.item_brands import (
+    catalogue_names,
+    counted_descriptions,
+    dictionary_names,
+)
 from tillroll.sources.scratch import materialize
 from tillroll.sources.warehouse import read_tables
 
@@ -51,11 +55,8 @@ def discover_brand_names(spark: SparkSession, data_dir: str, *, min_items: int =
 
 def _texts(items: DataFrame, brands: DataFrame) -> DataFrame:
     """``n_items`` per cleaned ``text`` and catalogue ``name``, null for unmatched items."""
-    described = items.where(has_text("description")).select("barcode", "description")
-    named = balanced_join(described, catalogue_names(brands), "barcode", "left")
-    return named.groupBy(cleaned("description").alias("text"), "name").agg(
-        F.count("*").alias("n_items")
-    )
+    named = counted_descriptions(items.where(has_text("description")), catalogue_names(brands))
+    return named.groupBy("text", "name").agg(F.sum("n_items").alias("n_items"))
 
 
 def _product_words(catalogued: DataFrame) -> DataFrame:

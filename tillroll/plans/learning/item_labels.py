@@ -5,23 +5,25 @@ items. A fifth of the labeled ones is held out of training to measure the model.
 ``_rules``, ``_predictions`` and ``_metrics`` under its own prefix.
 """
 
+import logging
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import ratio
-from tillroll.functions.text import cleaned, has_text
+from tillroll.functions.text import has_text
 from tillroll.operators.choosing import most_frequent
 from tillroll.operators.decision_list import learn_rules, with_predictions
-from tillroll.operators.joins import balanced_join
 from tillroll.operators.percentiles import exact_percentile
-from tillroll.plans.cleansing.item_brands import catalogue_names
+from tillroll.plans.cleansing.item_brands import catalogue_names, counted_descriptions
 from tillroll.sources.scratch import materialize_counting
 from tillroll.sources.warehouse import Warehouse, read_tables
 
 __all__ = ["learn_item_category", "learn_item_brand"]
 
+log = logging.getLogger(__name__)
+
 HELD_OUT_SHARE = 0.2
 
 
@@ -60,10 +62,8 @@ def learn_item_brand(
 
 def _examples(items: DataFrame, labels: DataFrame) -> DataFrame:
     """Each distinct cleaned ``text``, its ``label`` if any, and whether it is ``held_out``."""
-    described = items.where(has_text("description")).select("barcode", "description")
-    labeled = balanced_join(described, labels, "barcode", "left")
-    votes = labeled.withColumn("text", cleaned("description"))
-    texts = most_frequent(votes, "text", "label").select("text", "label")
+    votes = counted_descriptions(items.where(has_text("description")), labels)
+    texts = most_frequent(votes, "text", "label", "n_items").select("text", "label")
     texts, n_labeled = materialize_counting(texts, "texts", F.count("label"))
     return texts.withColumn("held_out", _is_held_out(texts, n_labeled))
 
@@ -101,5 +101,6 @@ def _learn(examples: DataFrame, decision: Column, target: Warehouse, subject: st
         ratio(n_right, F.count(predicted)).alias("precision"),
         ratio(n_right, F.count("*")).alias("accuracy"),
     )
-    target.replace(f"item_{subject}_metrics", metrics)
+    metrics = target.replace(f"item_{subject}_metrics", metrics)
+    log.info("%s model on held-out rows: %s", subject, metrics.first().asDict())
     return predictions

@@ -1,5 +1,7 @@
 """Finding the receipts that deserve a second look."""
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
@@ -14,6 +16,8 @@ from tillroll.sources.warehouse import Warehouse, read_table, read_tables
 
 __all__ = ["learn_spend_count_misfits", "learn_receipt_review_score"]
 
+log = logging.getLogger(__name__)
+
 # A spread of log residuals below this is floating-point noise around a perfect fit.
 PERFECT_FIT = 1e-12
 
@@ -135,4 +139,5 @@ def _metrics(labeled: DataFrame) -> DataFrame:
     area = None
     if n_positive not in (None, 0, n_labeled):
         area = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(labeled)
+    log.info("review score on %d decided receipts: area under the ROC curve %s", n_labeled, area)
     return counts.withColumn("area_under_roc", F.lit(area).cast("double"))

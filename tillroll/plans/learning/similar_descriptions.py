@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import cleaned, has_text
-from tillroll.operators.joins import mark_matches
+from tillroll.functions.text import has_text
+from tillroll.operators.joins import distinct_keys
 from tillroll.operators.similarity import near_copies
+from tillroll.plans.cleansing.item_brands import counted_descriptions
 from tillroll.sources.warehouse import read_tables
 
 __all__ = ["match_similar_descriptions"]
@@ -21,12 +22,9 @@ def match_similar_descriptions(
     Fewer than 1 in 500 of the pairs that reach ``threshold`` can be expected to be missed.
     """
     items, brands = read_tables(spark, data_dir, "receipt_items", "brands")
-    described = items.where(has_text("description")).select("barcode", "description")
-    texts = (
-        mark_matches(described, brands, "barcode", "catalogued")
-        .groupBy(cleaned("description").alias("text"))
-        .agg(F.min(F.when(F.col("catalogued"), F.col("barcode"))).alias("tag"))
-    )
+    catalogued = distinct_keys(brands, "barcode").withColumn("tag", F.col("barcode"))
+    described = counted_descriptions(items.where(has_text("description")), catalogued)
+    texts = described.groupBy("text").agg(F.min("tag").alias("tag"))
     return near_copies(texts, threshold).selectExpr(
         "text AS description", "tagged_text AS known_description", "similarity", "tag AS barcode"
     )

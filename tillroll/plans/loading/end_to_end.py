@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.concurrency import run_together
 from tillroll.model import EXPORTS, MONEY_TOTAL, STATUS, TABLES, Export
+from tillroll.operators.joins import within_key_range
 from tillroll.operators.normalize import table_rows
 from tillroll.operators.ranking import top_k
 from tillroll.operators.reshaping import stack_frames
@@ -63,7 +64,8 @@ def business_report(
         return answer(top_k(scores, measure, k, "barcode"), "barcode", measure)
 
     def most_scanned(chosen: DataFrame, k: int) -> DataFrame:
-        return leaders(receipts_per_barcode(chosen, items), "n_receipts", k)
+        counts = receipts_per_barcode(chosen, within_key_range(items, chosen, "receipt_id"))
+        return leaders(counts, "n_receipts", k)
 
     by_status = status_totals(receipts)
     answers = {

@@ -10,7 +10,7 @@ from tillroll.functions.dates import month_start
 from tillroll.functions.numbers import ratio, sum_or_zero
 from tillroll.model import MONEY_TOTAL, STATUS
 from tillroll.operators.checks import all_null, surplus_rows
-from tillroll.operators.joins import balanced_join, distinct_keys
+from tillroll.operators.joins import balanced_join, distinct_keys, within_key_range
 from tillroll.operators.reshaping import stack_columns, stack_frames
 from tillroll.plans.quality.findings import receipt_findings
 from tillroll.plans.quality.missing_values import PRODUCT_AND_PRICE, is_processed
@@ -78,6 +78,7 @@ def monthly_quality_trend(
         first_days = [date.fromisoformat(f"{month}-01") for month in months]
         span = F.col("date_scanned").between(min(first_days), F.last_day(F.lit(max(first_days))))
         receipts = receipts.where(span & scan_month.isin(first_days))
+        items = within_key_range(items, receipts, "receipt_id")
 
     missing_barcode = F.bool_or(F.isnull("barcode")).alias("missing_barcode")
     findings = receipt_findings(receipts, items, users, ["date_scanned"], [missing_barcode])

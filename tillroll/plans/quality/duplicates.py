@@ -1,10 +1,11 @@
-"""Where one user, barcode or purchase was recorded more than once."""
+"""Where one user, barcode, purchase or file was recorded more than once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import checks
 from tillroll.operators.joins import balanced_join
+from tillroll.sources.scratch import materialize
 from tillroll.sources.warehouse import read_table, read_tables
 
 __all__ = [
@@ -13,6 +14,7 @@ __all__ = [
     "duplicate_barcodes",
     "duplicate_barcode_rows",
     "duplicate_receipt_scans",
+    "duplicate_uploads",
 ]
 
 BASKET_COLUMNS = ("barcode", "description", "final_price", "quantity_purchased")
@@ -57,6 +59,20 @@ def duplicate_receipt_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export files that repeat an earlier upload byte for byte, and so load its rows twice.
+
+    The original is the first upload of that content to the same export. Empty files are ignored.
+    """
+    uploads = read_table(spark, data_dir, "staged_files").where(F.length("payload") > 0)
+    content = F.concat(F.sha2("payload", 256), "export_name").alias("content")
+    files = materialize(uploads.select("export_name", "file_name", "staged_at", content), "digests")
+    first_name = F.min(F.struct("staged_at", "file_name"))["file_name"]
+    originals = files.groupBy("content").agg(first_name.alias("original_file_name"))
+    copies = balanced_join(files, originals, "content").where("file_name <> original_file_name")
+    return copies.select("export_name", "file_name", "original_file_name")
+
+
 def _baskets(items: DataFrame) -> DataFrame:
     """Per receipt, ``n_items`` and a 128-bit ``fingerprint`` of the multiset of its lines.
 

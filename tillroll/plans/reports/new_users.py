@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import latest, month_start, months_before
 from tillroll.model import MONEY_TOTAL
 from tillroll.operators.choosing import keep_greatest
-from tillroll.operators.joins import balanced_join, repeat_rows
+from tillroll.operators.joins import balanced_join, distinct_keys, repeat_rows
+from tillroll.operators.ranking import top_k
 from tillroll.plans.cleansing.duplicates import first_signups
+from tillroll.plans.cleansing.item_brands import resolve_brands
 from tillroll.plans.reports.top_barcodes import labeled_top_k, receipts_per_barcode
 from tillroll.sources.warehouse import read_table, read_tables
 
@@ -21,6 +23,7 @@ __all__ = [
     "new_user_receipts",
     "top_brand_spend_new_users",
     "top_brand_transactions_new_users",
+    "new_user_brand_leaders",
     "new_user_spend_inflation",
     "signup_cohort_spend",
 ]
@@ -75,6 +78,37 @@ def top_brand_transactions_new_users(
     )
 
 
+def new_user_brand_leaders(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    months: int = NEW_USER_MONTHS,
+    k: int = 5,
+    by: str = "total_spend",
+) -> DataFrame:
+    """The true brands, not barcodes, that lead among new users, free of duplicate rows' effects.
+
+    The leading barcodes are mostly uncatalogued, so an item's brand comes from its description
+    where need be. ``by`` is ``total_spend`` or ``transaction_count``.
+    """
+    users, brands, receipts, items, dictionary = read_tables(
+        spark, data_dir, *_ALL_TABLES, "brand_dictionary"
+    )
+    ids = distinct_keys(receipts_of_new_users(users, receipts, months), "receipt_id")
+    lines = items.select("receipt_id", "barcode", "description", "final_price")
+    bought = balanced_join(lines, ids, "receipt_id", "left_semi")
+    totals = (
+        resolve_brands(bought, brands, dictionary, keys_from=lines)
+        .where(F.isnotnull("resolved_brand"))
+        .groupBy(F.col("resolved_brand").alias("brand"))
+        .agg(
+            F.sum("final_price").alias("total_spend"),
+            F.count_distinct("receipt_id").alias("transaction_count"),
+        )
+    )
+    return top_k(totals, by, k, "brand")
+
+
 def new_user_spend_inflation(
     spark: SparkSession, data_dir: str, *, months: int = NEW_USER_MONTHS
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import latest_scan_month, month_start
-from tillroll.operators.joins import balanced_join, distinct_keys
+from tillroll.operators.joins import balanced_join, distinct_keys, within_key_range
 from tillroll.operators.ranking import best_first, monthly_leaders, top_k
 from tillroll.plans.cleansing.item_brands import resolve_brands
 from tillroll.sources.warehouse import read_tables
@@ -49,6 +49,7 @@ def brand_rank_change(spark: SparkSession, data_dir: str, *, k: int = 5) -> Data
     receipts, items = read_tables(spark, data_dir, "receipts", "receipt_items")
     latest_month = latest_scan_month(receipts)
     two_months = receipts.where(F.col("date_scanned") >= F.add_months(latest_month, -1))
+    items = within_key_range(items, two_months, "receipt_id")
     counts = receipts_per_month(two_months, items, "barcode")
     leaders = monthly_leaders(counts, "barcode", "receipts_scanned", k)
     return leaders.where(F.col("scan_month") == latest_month).selectExpr(
@@ -129,6 +130,7 @@ def labeled_top_k(scores: DataFrame, brands: DataFrame, measure: str, k: int) ->
 
 
 def _top_scanned(receipts: DataFrame, items: DataFrame, brands: DataFrame, k: int) -> DataFrame:
-    return labeled_top_k(receipts_per_barcode(receipts, items), brands, "n_receipts", k).selectExpr(
+    counts = receipts_per_barcode(receipts, within_key_range(items, receipts, "receipt_id"))
+    return labeled_top_k(counts, brands, "n_receipts", k).selectExpr(
         "barcode", "description", "name AS brand_name", "category", "n_receipts AS receipts_scanned"
     )

@@ -17,7 +17,9 @@ from tillroll.sources.unpacking import READ_BYTES, read_lines
 
 DAMAGED = "damaged"
 
-LARGE_FILE_BYTES = 64 * MIB
+# A file is large if it exceeds a task's share of the folder, held within these bounds.
+LARGE_FILE_BOUNDS = (MIB, 64 * MIB)
+
 BATCH_BYTES = 8 * MIB
 BATCH_LINES = 50_000
 
@@ -63,7 +65,7 @@ def stage_files(uploads: DataFrame, staging_dir: str) -> None:
 
 
 def read_staged_lines(
-    spark: SparkSession, staging_dir: str, large_file_bytes: int = LARGE_FILE_BYTES
+    spark: SparkSession, staging_dir: str, *, large_file_bytes: int | None = None
 ) -> DataFrame:
     """Unpack and parse every line of the plain, gzip and gzipped tar files in a staging folder.
 
@@ -73,8 +75,11 @@ def read_staged_lines(
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(staging_dir)
     total_bytes = estimated_bytes(files)
-    lines = _small_file_lines(files, large_file_bytes, task_count(spark, total_bytes))
-    if total_bytes > large_file_bytes:
+    tasks = task_count(spark, total_bytes)
+    least, most = LARGE_FILE_BOUNDS
+    large_file_bytes = large_file_bytes or min(max(total_bytes // tasks, least), most)
+    lines = _small_file_lines(files, large_file_bytes, tasks)
+    if files.where(F.col("length") > large_file_bytes).select().coalesce(tasks).count():
         lines = lines.unionByName(_large_file_lines(files, large_file_bytes))
     parsed = parse_lines(lines.withColumn("doc", F.col("doc").cast("string")))
     is_damaged = F.col("damage").isNotNull()
@@ -105,7 +110,7 @@ def _large_file_lines(files: DataFrame, large_file_bytes: int) -> DataFrame:
         .withColumn("end", F.col("start") + large_file_bytes)
         .repartition(tasks)
         .mapInArrow(_unpack, _LINE_COLUMNS)
-        .hint("rebalance", "file_name", "member_name", "byte_offset")
+        .repartition(tasks, "file_name", "member_name", "byte_offset")
     )
 
 

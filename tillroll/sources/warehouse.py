@@ -1,5 +1,6 @@
 """A folder of Parquet tables, each at ``<root>/<name>.parquet``."""
 
+import logging
 import time
 import uuid
 from collections.abc import Sequence
@@ -14,6 +15,8 @@ from tillroll.model import DECLARED_SCHEMAS
 from tillroll.sources.filesystem import FileSystem
 from tillroll.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """Reads, replaces and appends to the tables under ``root``. A table has one writer at a time.
@@ -125,6 +128,7 @@ class Warehouse:
         if self.files.exists(target):
             self.files.move(target, self._unused_path("_replaced", name))
         self.files.move(source, target)
+        log.info("stored %s", target)
 
 
 def _check_schema(name: str, actual: StructType, declared: StructType) -> None:

@@ -9,6 +9,7 @@ from tillroll.operators.joins import distinct_keys
 from tillroll.operators.normalize import item_total, typed_rows
 from tillroll.plans.quality.audits import DEFAULT_THRESHOLD
 from tillroll.sources.documents import documents, parse_lines
+from tillroll.streaming.first_sightings import first_sightings
 from tillroll.streaming.runner import MIN_BATCHES, ExportStream
 from tillroll.streaming.running_sums import running_sums
 
@@ -67,7 +68,7 @@ def _observations(lines: DataFrame) -> DataFrame:
         differs("total_spent", "item_spend").alias("spend_mismatch"),
     )
     states = receipts.where(F.isnotnull("receipt_id")).select(*STATE_KEY)
-    sightings = states.dropDuplicates().select("date_scanned", F.lit(False).alias("is_delivery"))
+    sightings = first_sightings(states).select("date_scanned", F.lit(False).alias("is_delivery"))
     return deliveries.unionByName(sightings, allowMissingColumns=True)
 
 

@@ -19,6 +19,7 @@ from tillroll.operators.ranking import top_k_per_month
 from tillroll.sources.documents import documents, parse_lines
 from tillroll.sources.scratch import cached
 from tillroll.streaming.changelog import first_batch, log_changes, with_batch_time
+from tillroll.streaming.first_sightings import first_sightings
 from tillroll.streaming.runner import MIN_BATCHES, ExportStream
 from tillroll.streaming.running_sums import running_sums
 
@@ -131,8 +132,7 @@ def _monthly_barcode_counts(lines: DataFrame) -> DataFrame:
     dated = dated.withColumn("scan_month", month_start("date_scanned"))
     scans = typed_items(dated, RECEIPT_ITEMS.pick("barcode"), ["scan_month"])
     return (
-        scans.dropna(subset=["scan_month", "receipt_id"])
-        .dropDuplicates()
+        first_sightings(scans.dropna(subset=["scan_month", "receipt_id"]))
         .groupBy("scan_month", "barcode")
         .agg(F.count("*").alias("receipts_scanned"))
     )
