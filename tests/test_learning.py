@@ -8,6 +8,7 @@ from random import Random
 import pytest
 
 from tests.support import NO_BROADCASTS, assert_rows, read_rows
+from tillroll.operators.similarity import bucket_members, with_signatures
 from tillroll.plans.learning.brand_discovery import discover_brand_names
 from tillroll.plans.learning.item_labels import learn_item_brand, learn_item_category
 from tillroll.plans.learning.receipt_risk import (
@@ -132,6 +133,27 @@ def test_similarity_is_measured_on_whole_texts_of_any_kind(spark, make_data):
         assert_rows(match_similar_descriptions(spark, data), expected)
 
 
+def test_a_shared_template_is_matched_without_comparing_all_its_pairs(spark, make_data):
+    # Made-up texts that differ only in a code, which leaves most pairs just short of the threshold.
+    random, template = Random(0), "unreadable line, please check with your store: "
+    codes = ["".join(random.choices("bcdfghjklmnpqvwxz0123456789", k=7)) for _ in range(1200)]
+    rows = [(template + code, "1") for code in codes[:600]]
+    rows += [(template + code, None) for code in codes[600:]]
+    rows += [(template + code[:4] + "a" * (n % 9), None) for n, code in enumerate(codes[:200])]
+    data = make_data(
+        brands=[{"barcode": "1"}],
+        receipt_items=[{"description": text, "barcode": barcode} for text, barcode in rows],
+    )
+    expected = similar_by_brute_force(data, 0.8)
+    found = set(map(tuple, match_similar_descriptions(spark, data).collect()))
+    assert found <= expected and len(found) >= 0.99 * len(expected) >= 198
+
+    signed = with_signatures(spark.createDataFrame(rows[:1200], "text string, tag string"), 0.8)
+    sides = bucket_members(signed, 0.8).groupBy("bucket").pivot("is_tagged", [True, False]).count()
+    (n_comparisons,) = sides.selectExpr("sum(`true` * `false`)").first()
+    assert n_comparisons < 600 * 600 / 2
+
+
 def test_review_scores_separate_refused_from_accepted_receipts(spark, large_dir, output_dir):
     rows = learn_receipt_review_score(spark, large_dir, output_dir=output_dir).collect()
     accepted = sorted(row.score for row in rows if row.label == 0)
@@ -199,21 +221,16 @@ def test_hidden_brands_are_discovered_again(spark, sample_dir, make_data):
     assert len(gained & hidden) >= 0.85 * max(len(hidden), len(gained))
 
 
-def test_misreads_and_bare_product_words_are_no_brands(spark, make_data):
+def test_misreads_abbreviations_and_generic_words_are_no_brands(spark, make_data):
     # The misspellings are made up.
-    unmatched = {
-        "Zorbo Farms mint tea": 12,
-        "Zorbo Frams mint tea": 3,
-        "acne mint tea": 3,
-        "mint tea": 9,
-    }
+    beginnings = ["Zorbo Farms"] * 6 + ["Zorbo Frams", "zrb frms", "acne", "farms", ""] * 2
+    names = ["Acme", "Bolt Farms", "Coro Farms"]
     data = make_data(
-        brands=[{"barcode": "1", "name": "Acme"}, {"barcode": "2", "name": "Bolt"}],
-        receipt_items=[{"barcode": "1", "description": "ACME mint tea"}] * 20
-        + [{"barcode": "2", "description": "bolt mint tea"}, {"description": " "}]
-        + [{"description": text} for text in Counter(unmatched).elements()],
+        brands=[{"barcode": name, "name": name} for name in names],
+        receipt_items=[{"barcode": name, "description": f"{name} mint tea"} for name in names] * 20
+        + [{"description": f"{text} {word}"} for text in beginnings for word in ("mint", "tea")],
     )
-    assert_rows(discover_brand_names(spark, data), [("zorbo farms", 12, 1, "zorbo farms mint tea")])
+    assert_rows(discover_brand_names(spark, data), [("zorbo farms", 12, 2, "zorbo farms mint")])
 
 
 @pytest.mark.parametrize(

@@ -69,7 +69,7 @@ def _slices_of_hot_slots(keys: DataFrame, slot: Column, n_tasks: int) -> dict[in
     """
     counts = dict(keys.groupBy(slot).count().collect())
     fair_share = sum(counts.values()) / n_tasks
-    return {s: math.ceil(8 * n / fair_share) for s, n in counts.items() if n > fair_share / 2}
+    return {s: math.ceil(8 * n / fair_share) for s, n in counts.items() if n > fair_share / 4}
 
 
 def within_key_range(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -1,27 +1,35 @@
 """Near-copy matching of texts by the Jaccard similarity of their character trigrams.
 
-MinHash banding (Broder, 1997; Leskovec, Rajaraman and Ullman, "Mining of Massive Datasets")
-proposes candidates, and each one is then measured exactly on the whole texts. So no pair is ever
-wrong, and no bucket or partner list is capped; a true pair is missed only by chance.
+1. MinHash banding (Broder, 1997) puts similar texts into common buckets.
+2. Crowded buckets, such as those of a shared template, are split by their texts' rarest trigrams
+   (Bayardo, Ma and Srikant, "Scaling up all pairs similarity search", 2007).
+3. Bucket mates whose sizes or parity bits differ too much are ruled out inside the join.
+4. The remaining pairs are measured exactly, on the whole texts.
+
+Only the first step can lose a true pair, and only by chance. No bucket or partner list is capped.
 """
 
 import math
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import trigrams
 from tillroll.operators.joins import balanced_join
 from tillroll.operators.minhash import trigram_signatures
 from tillroll.sizing import shuffle_partitions
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, materialize_counting
 
 # A pair exactly at the threshold shares a given band about one time in six, and is missed by all
 # bands at most this often. More similar pairs are missed far less.
 BAND_MATCH_RATE = 1 / 6
 MISS_RATE = 0.002
 
+# A bucket is crowded with about this many texts of each side, as judged from a share of the texts.
+CROWD = 100
+PROBED_SHARE = 0.1
+
 
 def near_copies(texts: DataFrame, threshold: float) -> DataFrame:
     """Pair each untagged text with every tagged one whose similarity reaches ``threshold``.
@@ -30,49 +38,91 @@ def near_copies(texts: DataFrame, threshold: float) -> DataFrame:
     Returns ``text``, ``tagged_text``, its ``tag`` and the exact ``similarity``. Texts of fewer
     than three characters have no trigrams and match nothing.
     """
-    if not 0 < threshold < 1:
-        raise ValueError(f"threshold must lie between 0 and 1, not {threshold}")
-    # Hashing and measuring cost far more than the rows' size suggests, so they get all tasks.
-    n_tasks = shuffle_partitions(texts.sparkSession)
-    signatures = (
-        texts.repartition(n_tasks, "text")
-        .withColumn("signature", _signature("text", *banding(threshold)))
-        .select("text", "tag", F.xxhash64("text").alias("id"), "signature.*")
-    )
-    signatures = materialize(signatures, "signatures")
-    untagged = signatures.where(F.isnull("tag")).drop("tag")
-    tagged = signatures.where(F.isnotnull("tag")).withColumnsRenamed(
-        {name: f"tagged_{name}" for name in ("text", "id", "size", "parity")}
-    )
-    candidates = materialize(_candidates(untagged, tagged, threshold), "candidates")
+    signed = with_signatures(texts, threshold)
+    candidates = _candidates(bucket_members(signed, threshold), threshold)
+    candidates = materialize(candidates, "candidates")
 
     # Should two texts share an id, both are measured, so the result stays exact.
-    pairs = balanced_join(candidates, untagged.select("id", "text"), "id")
-    partners = tagged.select("tagged_id", "tagged_text", "tag")
-    pairs = balanced_join(pairs, partners, "tagged_id", keys_from=candidates)
-    measured = _measure(pairs.repartition(n_tasks, "id", "tagged_id"))
+    pairs = balanced_join(candidates, signed.where("NOT is_tagged").select("id", "text"), "id")
+    tagged = signed.where("is_tagged").selectExpr("id AS tagged_id", "text AS tagged_text", "tag")
+    pairs = balanced_join(pairs, tagged, "tagged_id", keys_from=candidates)
+    measured = _measure(_over_all_tasks(pairs, "id", "tagged_id"))
     return measured.where(F.col("similarity") >= threshold)
 
 
-def banding(threshold: float) -> tuple[int, int]:
-    """The number of bands, and of hashes in each, that keep misses within ``MISS_RATE``."""
+def with_signatures(texts: DataFrame, threshold: float) -> DataFrame:
+    """Store the texts with ``id``, ``is_tagged`` and the columns of ``trigram_signatures``."""
+    if not 0 < threshold < 1:
+        raise ValueError(f"threshold must lie between 0 and 1, not {threshold}")
     band_size = max(1, round(math.log(BAND_MATCH_RATE) / math.log(threshold)))
-    return math.ceil(math.log(MISS_RATE) / math.log1p(-(threshold**band_size))), band_size
+    n_bands = math.ceil(math.log(MISS_RATE) / math.log1p(-(threshold**band_size)))
+
+    @F.arrow_udf("size int, parity bigint, buckets array<bigint>")
+    def signature(batch: pa.Array) -> pa.Array:
+        return trigram_signatures(batch.to_pylist(), n_bands, band_size)
+
+    signed = _over_all_tasks(texts, "text").withColumn("signature", signature("text"))
+    columns = ("text", "tag", "xxhash64(text) AS id", "tag IS NOT NULL AS is_tagged", "signature.*")
+    return materialize(signed.selectExpr(*columns), "signatures")
+
+
+def bucket_members(signed: DataFrame, threshold: float) -> DataFrame:
+    """One narrow row per text and ``bucket``, with crowded buckets split into small ones."""
+    columns = ("id", "is_tagged", "size", "parity", "explode(buckets) AS bucket")
+    members = signed.selectExpr(*columns)
+    # The sample only picks the buckets to split, which changes no result.
+    sides = (
+        signed.sample(PROBED_SHARE, seed=0)
+        .selectExpr(*columns)
+        .groupBy("bucket")
+        .agg(F.expr("least(count_if(is_tagged), count_if(NOT is_tagged))").alias("n"))
+    )
+    crowded = sides.where(F.col("n") >= CROWD * PROBED_SHARE).select("bucket")
+    crowded, n_crowded = materialize_counting(crowded, "crowded-buckets", F.count("*"))
+    if n_crowded == 0:
+        return members
+
+    in_crowd = balanced_join(members, crowded, "bucket", "left_semi")
+    keys = _rare_trigram_keys(signed.join(in_crowd, "id", "left_semi"), threshold)
+    split = in_crowd.join(materialize(keys, "rare-trigrams"), ["id", "is_tagged"])
+    split = split.withColumn("bucket", F.xxhash64("bucket", "key")).drop("key")
+    return balanced_join(members, crowded, "bucket", "left_anti").unionByName(split)
+
+
+def _rare_trigram_keys(texts: DataFrame, threshold: float) -> DataFrame:
+    """Keys for each text, of which every similar pair of an untagged and a tagged one shares one.
+
+    Only so many of a text's trigrams can be missing from a similar text, and fewer still if it is
+    the smaller of the two. The pair's rarest common trigram must therefore be among each one's
+    rarest few. A key is such a trigram, together with which side is taken to be the smaller.
+    """
+    grams = texts.select("id", "is_tagged", "size", F.explode(trigrams("text")).alias("gram"))
+    counted = balanced_join(grams, grams.groupBy("gram").count(), "gram")
+    rarest_first = Window.partitionBy("id", "is_tagged").orderBy("count", "gram")
+    placed = counted.withColumn("n_rarer", F.row_number().over(rarest_first) - 1)
+
+    size, most_shared = F.col("size"), F.col("size") - F.col("n_rarer")
+    as_larger = F.when(most_shared / size >= threshold, F.xxhash64("gram", ~F.col("is_tagged")))
+    as_smaller = F.when(
+        most_shared / (2 * size - most_shared) >= threshold, F.xxhash64("gram", "is_tagged")
+    )
+    key = F.explode(F.array(as_larger, as_smaller)).alias("key")
+    return placed.select("id", "is_tagged", key).where(F.isnotnull("key"))
 
 
-def _candidates(untagged: DataFrame, tagged: DataFrame, threshold: float) -> DataFrame:
+def _candidates(members: DataFrame, threshold: float) -> DataFrame:
     """The ids of the pairs that share a bucket, less those that can't reach the threshold.
 
     At least as many trigrams are in only one of the texts as their sizes differ by, and as their
     parities have unequal bits. That bounds the similarity from above without reading either text.
     """
-    bucket = F.explode("buckets").alias("bucket")
-    probes = untagged.select("id", "size", "parity", bucket)
-    index = tagged.select("tagged_id", "tagged_size", "tagged_parity", bucket)
+    tagged = members.where("is_tagged").selectExpr(
+        "bucket", "id AS tagged_id", "size AS tagged_size", "parity AS tagged_parity"
+    )
     n_unshared = F.expr("greatest(abs(size - tagged_size), bit_count(parity ^ tagged_parity))")
     n_all = F.col("size") + F.col("tagged_size")
     is_possible = (n_all - n_unshared) / (n_all + n_unshared) >= threshold
-    sharing = balanced_join(probes, index, "bucket").where(is_possible)
+    sharing = balanced_join(members.where("NOT is_tagged"), tagged, "bucket").where(is_possible)
     return sharing.select("id", "tagged_id").distinct()
 
 
@@ -86,9 +136,6 @@ def _measure(pairs: DataFrame) -> DataFrame:
     return sets.select(*kept, similarity.alias("similarity"))
 
 
-def _signature(text: str, n_bands: int, band_size: int) -> Column:
-    @F.arrow_udf("size int, parity bigint, buckets array<bigint>")
-    def signature(texts: pa.Array) -> pa.Array:
-        return trigram_signatures(texts.to_pylist(), n_bands, band_size)
-
-    return signature(text)
+def _over_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hashing and measuring cost far more than Spark would guess from the size of the rows."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

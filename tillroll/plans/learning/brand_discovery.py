@@ -17,8 +17,8 @@ from tillroll.sources.warehouse import read_tables
 
 __all__ = ["discover_brand_names"]
 
-# A word describes products, and is no part of a name, once this many brands use it after theirs.
-MIN_BRANDS_PER_PRODUCT_WORD = 2
+# A word is generic, and tells no brand from another, once this many brands use it.
+MIN_BRANDS_PER_GENERIC_WORD = 2
 
 # A name is a misread if a name one typing error away is on this many times more items.
 MISREAD_FACTOR = 3
@@ -27,13 +27,15 @@ MISREAD_FACTOR = 3
 NAME_PATTERN = r"(?s)\A\p{L}.{2,59}\z"
 
 
-def discover_brand_names(spark: SparkSession, data_dir: str, *, min_items: int = 3) -> DataFrame:
+def discover_brand_names(
+    spark: SparkSession, data_dir: str, *, min_items: int = 3, min_descriptions: int = 2
+) -> DataFrame:
     """Brand names that neither catalogue nor dictionary has, proposed from unmatched items.
 
     A description is a brand name followed by product words, and the catalogued items show which
     words those are. So the one to three words ahead of an unmatched item's first product word are
-    taken for a name. It is proposed if it is on ``min_items`` items and is no misread of a
-    commoner name. ``n_items``, ``n_descriptions`` and an example help an analyst to confirm it.
+    taken for a name. Misreads and abbreviations of commoner names are weeded out, as are bare
+    endings like "farms". ``n_items``, ``n_descriptions`` and an example help to confirm the rest.
     """
     items, brands, dictionary = read_tables(
         spark, data_dir, "receipt_items", "brands", "brand_dictionary"
@@ -43,13 +45,11 @@ def discover_brand_names(spark: SparkSession, data_dir: str, *, min_items: int =
     candidates = _leading_names(texts.where(F.isnull("name")), _product_words(catalogued))
     candidates = materialize(candidates, "name-candidates")
 
+    known = brands.select(cleaned("name").alias("name")).unionByName(dictionary_names(dictionary))
     sightings = candidates.unionByName(catalogued, allowMissingColumns=True)
-    excluded = (
-        brands.select(cleaned("name").alias("name"))
-        .unionByName(dictionary_names(dictionary))
-        .unionByName(_misreads(sightings))
-    )
-    proposals = unmatched_groups(candidates.where(F.col("n_items") >= min_items), excluded, "name")
+    excluded = known.unionByName(_misreads(sightings)).unionByName(_bare_endings(candidates, known))
+    is_supported = (F.col("n_items") >= min_items) & (F.col("n_descriptions") >= min_descriptions)
+    proposals = unmatched_groups(candidates.where(is_supported), excluded, "name")
     return proposals.withColumnRenamed("name", "brand_name")
 
 
@@ -62,13 +62,17 @@ def _texts(items: DataFrame, brands: DataFrame) -> DataFrame:
 def _product_words(catalogued: DataFrame) -> DataFrame:
     """Each ``word`` that several brands use after their own name."""
     after_name = F.substring("text", F.length("name") + 2, F.length("text"))
+    branded = catalogued.where(F.startswith("text", F.concat("name", F.lit(" "))))
+    return _generic_words(branded.withColumn("rest", after_name), words("rest"))
+
+
+def _generic_words(named: DataFrame, used_words: Column) -> DataFrame:
     return (
-        catalogued.where(F.startswith("text", F.concat("name", F.lit(" "))))
-        .select("name", after_name.alias("rest"))
-        .select("name", F.explode(words("rest")).alias("word"))
+        named.select("name", F.explode(used_words).alias("word"))
         .groupBy("word")
         .agg(F.count_distinct("name").alias("n_brands"))
-        .where(F.col("n_brands") >= MIN_BRANDS_PER_PRODUCT_WORD)
+        .where(F.col("n_brands") >= MIN_BRANDS_PER_GENERIC_WORD)
+        .select("word")
     )
 
 
@@ -77,7 +81,7 @@ def _leading_names(unmatched: DataFrame, product_words: DataFrame) -> DataFrame:
     opening = F.posexplode(F.slice(words("text"), 1, MAX_NAME_WORDS + 1)).alias("place", "word")
     openings = unmatched.select("text", "n_items", opening)
     name_lengths = (
-        balanced_join(openings, product_words.select("word"), "word")
+        balanced_join(openings, product_words, "word")
         .groupBy("text", "n_items")
         .agg(F.min("place").alias("n_words"))
     )
@@ -93,11 +97,19 @@ def _leading_names(unmatched: DataFrame, product_words: DataFrame) -> DataFrame:
     )
 
 
+def _bare_endings(candidates: DataFrame, known: DataFrame) -> DataFrame:
+    """The names made only of words that several known names have after their first."""
+    endings = _generic_words(known, F.slice(words("name"), 2, F.size(words("name"))))
+    name_words = candidates.select("name", F.explode(words("name")).alias("word"))
+    counts = balanced_join(name_words, endings, "word", "left_semi").groupBy("name").count()
+    return counts.where(F.col("count") == F.size(words("name"))).select("name")
+
+
 def _misreads(sightings: DataFrame) -> DataFrame:
-    """The names that are one dropped, added, changed or swapped letter from a much commoner one.
+    """The names that are a much commoner one with one typing error, or without its vowels.
 
-    Such names become equal when at most one letter is dropped from each. Grouping by those
-    shortened forms finds each name's commonest neighbor without comparing any pairs.
+    Such names become equal when one letter, or the vowels, are dropped from either. Grouping by
+    those shortened forms finds each name's commonest neighbor without comparing any pairs.
     """
     forms = (
         sightings.where(F.col("name").rlike(NAME_PATTERN))
@@ -111,6 +123,7 @@ def _misreads(sightings: DataFrame) -> DataFrame:
 
 
 def _shortened_forms(name: str) -> Column:
-    """A generator of the name without each one of its letters, and of the name itself."""
+    """A generator of the name itself, and of it without each one letter or all inner vowels."""
     places = F.sequence(F.lit(1), F.length(name) + 1)
-    return F.explode(F.transform(places, lambda place: F.overlay(name, F.lit(""), place, 1)))
+    one_less = F.transform(places, lambda place: F.overlay(name, F.lit(""), place, 1))
+    return F.explode(F.array_append(one_less, F.regexp_replace(name, "(?<=[^ ])[aeiou]", "")))

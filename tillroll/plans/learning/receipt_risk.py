@@ -50,7 +50,8 @@ def learn_spend_count_misfits(
         .select("receipt_id", "purchased_item_count", "total_spent")
     )
     y, x = F.ln("total_spent"), F.ln("purchased_item_count")
-    slope, intercept = receipts.agg(F.regr_slope(y, x), F.regr_intercept(y, x)).first()
+    slope_if_counts_vary = F.when(F.min(x) < F.max(x), F.regr_slope(y, x))
+    slope, intercept = receipts.agg(slope_if_counts_vary, F.regr_intercept(y, x)).first()
     fitted = F.lit(intercept).cast("double") + F.lit(slope).cast("double") * x
 
     # Summing the residuals in a second pass avoids the cancellation in the one-pass formula.
