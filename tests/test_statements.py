@@ -1,5 +1,8 @@
 """Every job that SQL can state returns what its statement returns."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests import awkward_data
@@ -8,27 +11,33 @@ from tillroll.jobs import all_jobs
 from tillroll.session import session_settings
 from tillroll.statements import has_statement
 
-JOBS = all_jobs()
+JOBS = {name: job for name, job in all_jobs().items() if has_statement(name)}
 
-each_stated_job = pytest.mark.parametrize("name", [name for name in JOBS if has_statement(name)])
+# Forbidding broadcasts sends small tables down the paths that large ones take.
+SETTINGS = {"sample": {}, "odd_rows": NO_BROADCASTS, "empty": {}}
 
 
 @pytest.fixture(scope="module")
-def other_awkward_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_data.tables(seed=2))
-
-
-@each_stated_job
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_statement(JOBS[name](spark, sample_dir), name, sample_dir)
-
-
-@each_stated_job
-def test_on_odd_rows_when_nothing_may_be_broadcast(spark, other_awkward_dir, name):
-    with session_settings(spark, NO_BROADCASTS):
-        assert_matches_statement(JOBS[name](spark, other_awkward_dir), name, other_awkward_dir)
-
-
-@each_stated_job
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_statement(JOBS[name](spark, empty_dir), name, empty_dir)
+def comparisons(
+    request, spark, sample_dir, empty_dir, tmp_path_factory
+) -> Iterator[dict[tuple[str, str], Future]]:
+    """Start the selected cases side by side, because one small job leaves most cores idle."""
+    odd_dir = write_tables(tmp_path_factory.mktemp("odd"), **awkward_data.tables(seed=2))
+    folders = {"sample": sample_dir, "odd_rows": odd_dir, "empty": empty_dir}
+
+    def compare(name: str, tables: str) -> None:
+        session = spark.newSession()
+        with session_settings(session, SETTINGS[tables]):
+            assert_matches_statement(JOBS[name](session, folders[tables]), name, folders[tables])
+
+    selected = (test for test in request.session.items if test.module is request.module)
+    cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in selected]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", SETTINGS)
+@pytest.mark.parametrize("name", JOBS)
+def test_a_job_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import arrow_table, assert_matches_statement, read_rows, stopping_at
+from tillroll.errors import DataError
 from tillroll.jobs import all_jobs
 from tillroll.model import DECLARED_SCHEMAS
 
@@ -55,3 +56,9 @@ def test_a_lone_file_is_read_in_several_batches_and_only_once(spark, awkward_dir
         ledger = job(spark, awkward_dir, output_dir=output_dir, min_batches=4)
     assert {row["batch_id"] for row in read_rows(output_dir, "ingested_receipts")} == {0, 1, 2, 3}
     assert_matches_statement(ledger, "stream_receipt_ingest", awkward_dir)
+
+
+def test_a_table_without_its_checkpoint_is_not_added_to(spark, empty_dir, output_dir):
+    Path(output_dir, "status_totals.parquet").mkdir(parents=True)
+    with pytest.raises(DataError, match="added to status_totals twice"):
+        all_jobs()["stream_status_totals"](spark, empty_dir, output_dir=output_dir)

@@ -15,8 +15,13 @@ def months_before(moment: Column, months: int) -> Column:
 
 
 def latest(rows: DataFrame, column: str) -> Column:
-    """A column's greatest value, as a subquery that Spark runs once and pushes into scans."""
-    return rows.agg(F.max(column)).scalar()
+    """A column's greatest value, looked up now.
+
+    Unlike a subquery, a literal folds into any bound computed from it, which then reaches the
+    scan. It travels as text so that no time zone touches it.
+    """
+    (greatest,) = rows.agg(F.max(column).cast("string")).first()
+    return F.lit(greatest).cast(rows.schema[column].dataType)
 
 
 def latest_scan_month(receipts: DataFrame) -> Column:

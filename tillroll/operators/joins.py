@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 
 from tillroll.sizing import MIB, estimated_bytes, fits_broadcast, shuffle_partitions
 
+JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
+
+# Keys are counted by hash slot, so that the counts have a fixed size however many keys there are.
 SLOTS_PER_TASK = 16
 MAX_SLOTS = 65_536
+NULL_SLOT = -1
 MIN_PROBED_SHARE = 0.01
-JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
+
+# As fractions of one task's fair share of the rows: where a slot is hot, and what it is cut into.
+HOT_SIZE = 1 / 4
+SLICE_SIZE = 1 / 8
 
 REPEAT_BLOCK = 1024
 
@@ -40,16 +47,15 @@ def balanced_join(
     if fits_broadcast(keys) or fits_broadcast(lookup):
         return rows.join(lookup, key, how)
 
-    # The sample only finds the hot keys. It decides where rows go, never which rows are joined.
-    keys = keys.sample(min(1.0, max(MIN_PROBED_SHARE, MIB / (estimated_bytes(keys) + 1))), seed=0)
     has_key = F.col(key).isNotNull()
+    n_slots = min(SLOTS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLOTS)
+    slot = F.when(has_key, F.pmod(F.xxhash64(key), F.lit(n_slots)).cast("int")).otherwise(NULL_SLOT)
+    counts = _rows_per_slot(keys, slot)
     lookup = lookup.where(has_key)
     if how in ("inner", "left_semi"):
-        rows, keys = rows.where(has_key), keys.where(has_key)
-
-    n_slots = min(SLOTS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLOTS)
-    slot = F.pmod(F.xxhash64(key), F.lit(n_slots)).cast("int")
-    hot_slots = _slices_of_hot_slots(keys, slot, n_slots // SLOTS_PER_TASK)
+        rows = rows.where(has_key)
+        counts.pop(NULL_SLOT, None)
+    hot_slots = _slices_of_hot_slots(counts, n_slots // SLOTS_PER_TASK)
     if not hot_slots:
         return rows.join(lookup, key, how)
 
@@ -62,14 +68,19 @@ def balanced_join(
     return rows.withColumn("_salt", salt).join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def _slices_of_hot_slots(keys: DataFrame, slot: Column, n_tasks: int) -> dict[int, int]:
-    """Count rows per hash slot, of which there are at most ``MAX_SLOTS``, and size the hot ones.
+def _rows_per_slot(keys: DataFrame, slot: Column) -> dict[int, int]:
+    """Count a sample. It decides only where rows go, never which rows are joined."""
+    share = min(1.0, max(MIN_PROBED_SHARE, MIB / (estimated_bytes(keys) + 1)))
+    return dict(keys.sample(share, seed=0).groupBy(slot).count().collect())
 
-    A slice is an eighth of a task's fair share, so that slices even out when hashed to tasks.
-    """
-    counts = dict(keys.groupBy(slot).count().collect())
+
+def _slices_of_hot_slots(counts: dict[int, int], n_tasks: int) -> dict[int, int]:
     fair_share = sum(counts.values()) / n_tasks
-    return {s: math.ceil(8 * n / fair_share) for s, n in counts.items() if n > fair_share / 4}
+    return {
+        slot: math.ceil(n_rows / (SLICE_SIZE * fair_share))
+        for slot, n_rows in counts.items()
+        if n_rows > HOT_SIZE * fair_share
+    }
 
 
 def within_key_range(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -90,12 +101,10 @@ def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(key).where(F.col(key).isNotNull()).distinct()
 
 
-def mark_matches(
-    rows: DataFrame, parent: DataFrame, key: str, flag: str, *, keys_from: DataFrame | None = None
-) -> DataFrame:
+def mark_matches(rows: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the non-null column ``flag``: whether ``parent`` has the row's non-null key."""
     known = distinct_keys(parent, key).withColumn(flag, F.lit(True))
-    return balanced_join(rows, known, key, "left", keys_from=keys_from).fillna({flag: False})
+    return balanced_join(rows, known, key, "left").fillna({flag: False})
 
 
 def unmatched_groups(groups: DataFrame, parent: DataFrame, key: str) -> DataFrame:

@@ -17,6 +17,9 @@ from tillroll.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
+# Landed documents are always read whole, so splitting them into columns would only cost time.
+WRITE_OPTIONS = {"spark.sql.variant.inferShreddingSchema": "false"}
+
 
 class Warehouse:
     """Reads, replaces and appends to the tables under ``root``. A table has one writer at a time.
@@ -117,7 +120,7 @@ class Warehouse:
 
     def _write_aside(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = self._unused_path("_incoming", name)
-        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+        rows.write.options(**WRITE_OPTIONS).parquet(folder, partitionBy=list(partition_by) or None)
         return folder
 
     def _finish_replacement(self, name: str) -> None:

@@ -2,7 +2,7 @@
 
 In update mode Spark emits only the keys that a batch changed, and only their new values. The log
 supplies the older ones. Keys are grouped into cohorts by the batch that first saw them. A batch
-reads only the cohorts that it touches, so settled history costs nothing.
+asks only for the cohorts that it touches, and Parquet's statistics let it skip settled history.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.errors import DataError
 from tillroll.model import LINES_SCHEMA, Export
 from tillroll.session import session_settings
 from tillroll.sizing import MAX_TASK_BYTES, estimated_bytes, shuffle_partitions, task_count
@@ -53,12 +54,15 @@ class ExportStream:
         ``store`` keeps ``table`` current. After a stop, Spark replays the unfinished batch under
         the same id, so it must leave the same tables when it is called twice.
         """
+        checkpoint = f"{self.target.root}/_checkpoints/{table}"
+        if self.target.has(table) and not self.target.files.exists(checkpoint):
+            raise DataError(f"{checkpoint} is gone, so lines would be added to {table} twice")
         arriving, settings = self._open(table)
         with session_settings(self._spark, settings):
             query = (
                 transform(arriving)
                 .writeStream.outputMode(output_mode)
-                .option("checkpointLocation", f"{self.target.root}/_checkpoints/{table}")
+                .option("checkpointLocation", checkpoint)
                 .trigger(availableNow=True)
                 .foreachBatch(store)
                 .start()
