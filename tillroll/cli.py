@@ -8,6 +8,8 @@ import sys
 from collections.abc import Sequence
 from itertools import groupby
 
+from pyspark.errors import AnalysisException
+
 from tillroll.errors import DataError
 from tillroll.jobs import Job, all_jobs
 from tillroll.session import build_session
@@ -17,18 +19,18 @@ CELL_WIDTH = 48
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status: 1 if the data broke an enforced rule."""
+    """Run one command and return the exit status: 1 if data is absent or breaks a rule."""
     jobs = all_jobs()
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        _print_jobs(jobs)
+        sys.stdout.write(_listing(jobs))
         return 0
     if args.job not in jobs:
         parser.error(f"no job is named {args.job!r}; 'tillroll list' shows them all")
     job = jobs[args.job]
     if args.command == "describe":
-        _describe(job)
+        sys.stdout.write(_description(job))
         return 0
     if unknown := dict(args.set).keys() - _options(job).keys():
         parser.error(f"{args.job} has no option {min(unknown)!r}; it has {list(_options(job))}")
@@ -36,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error("--save needs --output")
     try:
         _run(job, args)
-    except DataError as error:
+    except (DataError, AnalysisException) as error:
         print(f"{args.job} failed: {error}", file=sys.stderr)
         return 1
     return 0
@@ -49,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("describe", help="explain a job and its options").add_argument("job")
     run = commands.add_parser("run", help="run a job")
     run.add_argument("job")
-    run.add_argument("--data", required=True, metavar="DIR", help="the folder of input tables")
+    run.add_argument("--data", default=".", metavar="DIR", help="the folder of input tables (.)")
     run.add_argument("--output", metavar="DIR", help="the folder for the tables that it stores")
     run.add_argument("--save", metavar="TABLE", help="also store the result, under this name")
     run.add_argument("--show", type=int, default=20, metavar="N", help="rows to print (20)")
@@ -80,19 +82,20 @@ def _options(job: Job) -> dict[str, object]:
     return {each.name: each.default for each in parameters if each.kind is each.KEYWORD_ONLY}
 
 
-def _print_jobs(jobs: dict[str, Job]) -> None:
+def _listing(jobs: dict[str, Job]) -> str:
+    lines = []
     for module, members in groupby(jobs.values(), key=inspect.getmodule):
-        print(module.__name__)
-        for job in members:
-            print(f"  {job.__name__:<34} {inspect.getdoc(job).splitlines()[0]}")
+        lines.append(module.__name__)
+        lines += (f"  {job.__name__:<34} {inspect.getdoc(job).splitlines()[0]}" for job in members)
+    return "".join(f"{line}\n" for line in lines)
 
 
-def _describe(job: Job) -> None:
-    print(inspect.getdoc(job), inspect.getdoc(inspect.getmodule(job)), sep="\n\n")
+def _description(job: Job) -> str:
+    parts = [inspect.getdoc(job), inspect.getdoc(inspect.getmodule(job))]
     if options := _options(job):
-        print("\nOptions:")
-        for name, default in options.items():
-            print(f"  {name}={json.dumps(default)}")
+        defaults = (f"  {name}={json.dumps(default)}" for name, default in options.items())
+        parts.append("\n".join(["Options:", *defaults]))
+    return "\n\n".join(parts) + "\n"
 
 
 def _run(job: Job, args: argparse.Namespace) -> None:
