@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from tests.support import NO_BROADCASTS, assert_rows, physical_plan
 from tillroll.errors import DuplicateKeyError
 from tillroll.functions.numbers import divide_to_cents
-from tillroll.functions.text import case_style, cleaned, trigrams
+from tillroll.functions.text import case_style, cleaned
 from tillroll.operators.checks import orphan_keys, require_unique
 from tillroll.operators.graphs import connected_components, follow_chains
-from tillroll.operators.joins import JOIN_TYPES, balanced_join, repeat_rows
+from tillroll.operators.joins import JOIN_TYPES, balanced_join, repeat_rows, within_key_range
+from tillroll.operators.minhash import trigram_signatures
 from tillroll.operators.percentiles import above_percentile, exact_percentile
 from tillroll.operators.ranking import best_first, number_rows, top_k_per_month
 from tillroll.session import session_settings
+from tillroll.sources.warehouse import read_table
 
 FIXED_TASKS = NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}
 
@@ -49,6 +51,26 @@ def test_a_key_with_half_the_rows_is_shared_by_many_tasks(spark, hot_key, payloa
         assert largest_task_share(balanced_join(rows, lookup, "k", "left")) < 0.25
 
 
+def test_a_task_that_reads_its_rows_in_another_order_sends_them_to_the_same_place(spark):
+    rows = spark.range(4000, numPartitions=4).selectExpr("if(id % 2 = 0, 7, id) AS k", "id")
+    lookup = spark.range(4000).toDF("k")
+
+    def placed(ordered):
+        joined = balanced_join(ordered, lookup, "k", keys_from=rows)
+        return joined.withColumn("task", F.spark_partition_id())
+
+    with session_settings(spark, FIXED_TASKS):
+        assert_rows(placed(rows.sortWithinPartitions(F.desc("id"))), placed(rows))
+
+
+def test_the_range_of_wanted_keys_reaches_the_scan(spark, sample_dir):
+    items = read_table(spark, sample_dir, "receipt_items")
+    wanted = spark.sql("SELECT explode(array('65', NULL, '66')) AS receipt_id")
+    with session_settings(spark, NO_BROADCASTS):
+        plan = physical_plan(within_key_range(items, wanted, "receipt_id"))
+    assert "GreaterThanOrEqual(receipt_id,65), LessThanOrEqual(receipt_id,66)" in plan
+
+
 def test_orphan_keys_are_made_distinct_before_the_join(spark):
     child = spark.range(100).selectExpr("id % 7 AS k")
     plan = physical_plan(orphan_keys(child, spark.range(3).toDF("k"), "k"))
@@ -146,12 +168,21 @@ def test_a_mean_is_rounded_only_once(spark):
     [
         (cleaned, {" A \t\r\nÉ  b\v": "a é b", "a\xa0B": "a\xa0b", "a\fb": "a b", " \n": None}),
         (case_style, {"É1": "upper", "straße": "lower", "Ab": "mixed", "12 茶": "letterless"}),
-        (
-            trigrams,
-            {"ab": [], "aaaa": ["aaa"], "a\U0001f600\nb": ["a\U0001f600\n", "\U0001f600\nb"]},
-        ),
     ],
 )
 def test_text_functions(spark, function, expected):
     texts = spark.createDataFrame([(text,) for text in expected], "text string")
     assert dict(texts.select("text", function("text")).collect()) == expected
+
+
+def test_trigrams_are_distinct_code_point_triples_of_one_text():
+    expected = {
+        "ab": [],
+        "aaaa": ["aaa"],
+        "": [],
+        "a\U0001f600\nb": ["a\U0001f600\n", "\U0001f600\nb"],
+    }
+    signatures = trigram_signatures(list(expected), n_bands=3, band_size=2).to_pylist()
+    for grams, signature in zip(expected.values(), signatures, strict=True):
+        assert signature["grams"] == [ord(a) << 42 | ord(b) << 21 | ord(c) for a, b, c in grams]
+        assert (signature["size"], len(signature["buckets"])) == (len(grams), 3 if grams else 0)

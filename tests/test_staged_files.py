@@ -121,6 +121,14 @@ def test_any_file_name_survives_staging(spark, make_data):
     assert_rows(json_gzip_source(spark, data), [(name, name, None, 0) for name in names])
 
 
+def test_the_first_folder_names_the_export(spark, tmp_path):
+    (tmp_path / "users" / "2024").mkdir(parents=True)
+    for name in ("users/2024/a.json", "stray.json"):
+        (tmp_path / name).write_bytes(b"{}")
+    lines = read_staged_lines(spark, f"{tmp_path}/").select("export_name", "file_name")
+    assert_rows(lines, [("users", "2024/a.json"), ("", "stray.json")])
+
+
 def test_large_files_are_streamed_to_the_same_rows(spark, tmp_path):
     payloads = {"a": LINES, "b c": gzip.compress(LINES), "d": tar_gz({"x.json": LINES}), "e": b"{}"}
     (tmp_path / "users").mkdir()

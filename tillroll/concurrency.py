@@ -1,22 +1,23 @@
 """Running independent Spark actions side by side, so that small tables don't idle the cluster."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Subject = TypeVar("Subject")
 Result = TypeVar("Result")
 
 
 def run_together(
-    spark: SparkSession, action: Callable[..., Result], calls: Sequence[tuple]
+    spark: SparkSession, action: Callable[[Subject], Result], subjects: Collection[Subject]
 ) -> list[Result]:
-    """Call ``action`` with each tuple of arguments at once, and return the results in order.
+    """Call ``action`` on all the subjects at once, and return the results in their order.
 
     The calls keep the caller's job group and tags. If one raises, the others still finish.
     """
-    with ThreadPoolExecutor(max_workers=len(calls)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), *args) for args in calls]
+    with ThreadPoolExecutor(max_workers=len(subjects)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action), s) for s in subjects]
     return [future.result() for future in futures]

@@ -35,11 +35,6 @@ def leading_words(column: str, n_words: int) -> Column:
     return F.substring_index(column, " ", n_words)
 
 
-def trigrams(column: str) -> Column:
-    """The distinct substrings of three code points, found in one pass over the text."""
-    return F.array_distinct(F.regexp_extract_all(column, F.lit("(?s)(?=(...))."), 1))
-
-
 def case_style(column: str) -> Column:
     """How non-null text is capitalized: upper, lower, mixed or letterless."""
     is_upper = F.col(column) == F.upper(column)

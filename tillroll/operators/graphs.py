@@ -4,10 +4,9 @@ Each pass is stored in scratch space, so losing an executor costs at most the cu
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,13 +26,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     constant factor in each pass. Here a node's neighbors are all nodes that it can reach within
     one task's edges, which saves passes. Edges are spread by both ends, so a hub's are split too.
     """
-    merges: list[DataFrame] = []
+    merges = [nodes.selectExpr("node", "node AS component")]
     while True:
-        proper = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        stars = proper.distinct().mapInPandas(
-            partial(_stars, seed=len(merges)), "a string, b string, draw bigint"
-        )
-        stars, n_rows = materialize_counting(stars, "stars", F.count("*"))
+        stars, n_rows = materialize_counting(_stars(edges, len(merges)), "stars", F.count("*"))
         if n_rows == 0:
             break
         merge = stars.groupBy(F.col("a").alias("node")).agg(
@@ -42,31 +37,43 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         merges.append(merge)
         edges = _relabel(_relabel(stars.drop("draw"), "a", merge), "b", merge, keys_from=stars)
 
-    components = merges.pop() if merges else nodes.selectExpr("node", "node AS component")
-    for earlier in [*reversed(merges), nodes.selectExpr("node", "node AS component")]:
+    components = merges.pop()
+    for earlier in reversed(merges):
         components = materialize(_relabel(earlier, "component", components), "components")
     return components
 
 
-def _stars(batches: Iterable[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
-    piece, n_edges = [], 0
+def _stars(edges: DataFrame, seed: int) -> DataFrame:
+    """In each task, link every node ``a`` to ``b``, the reachable one with the least ``draw``."""
+    return (
+        edges.where("a <> b")
+        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        .distinct()
+        .withColumns({f"draw_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+        .mapInArrow(_stars_in_task, "a string, b string, draw bigint")
+    )
+
+
+def _stars_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    piece = []
     for batch in batches:
         piece.append(batch)
-        n_edges += len(batch)
-        if n_edges >= EDGES_PER_PIECE:
-            yield _stars_of_piece(pd.concat(piece), seed)
-            piece, n_edges = [], 0
+        if sum(map(len, piece)) >= EDGES_PER_PIECE:
+            yield _stars_of_piece(piece)
+            piece = []
     if piece:
-        yield _stars_of_piece(pd.concat(piece), seed)
+        yield _stars_of_piece(piece)
 
 
-def _stars_of_piece(edges: pd.DataFrame, seed: int) -> pd.DataFrame:
-    """Link each node ``a`` to ``b``, the node with the smallest ``draw`` that these edges reach."""
-    ends, names = pd.factorize(np.concatenate([edges["a"], edges["b"]]))
-    draws = pd.util.hash_array(names, hash_key=f"{seed:016}", categorize=False).view(np.int64)
-    by_draw = np.argsort(draws)
-    a, b = np.argsort(by_draw)[ends].reshape(2, -1)
+def _stars_of_piece(edges: list[pa.RecordBatch]) -> pa.RecordBatch:
+    ends = pa.concat_arrays([batch[end] for end in "ab" for batch in edges]).dictionary_encode()
+    names, codes = ends.dictionary, ends.indices.to_numpy()
+    draws = np.empty(len(names), dtype=np.int64)
+    draws[codes] = np.concatenate([batch[f"draw_{end}"] for end in "ab" for batch in edges])
 
+    # With the nodes numbered by their draws, the root of a group is its smallest number.
+    by_draw = np.argsort(draws)
+    a, b = np.argsort(by_draw)[codes].reshape(2, -1)
     root = np.arange(len(names))
     while (apart := a != b).any():
         a, b = a[apart], b[apart]
@@ -75,7 +82,9 @@ def _stars_of_piece(edges: pd.DataFrame, seed: int) -> pd.DataFrame:
             root = root[root]
         a, b = root[a], root[b]
     centers = by_draw[root]
-    return pd.DataFrame({"a": names[by_draw], "b": names[centers], "draw": draws[centers]})
+    return pa.record_batch(
+        {"a": names.take(by_draw), "b": names.take(centers), "draw": draws[centers]}
+    )
 
 
 def _relabel(

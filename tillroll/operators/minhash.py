@@ -8,10 +8,11 @@ TEXTS_PER_CHUNK = 2048
 
 
 def trigram_signatures(texts: list[str], n_bands: int, band_size: int) -> pa.Array:
-    """Per text, a struct of what finds and weeds out its likely near copies.
+    """Per text, a struct of what finds, weeds out and measures its likely near copies.
 
-    ``size`` counts its distinct trigrams. ``parity`` has 64 bits, of which each trigram flips one.
-    ``buckets`` has a key for each band, or none if the text is too short to have a trigram.
+    ``grams`` has its distinct trigrams, each packed without loss into one number, and ``size``
+    counts them. ``parity`` has 64 bits, of which each trigram flips one. ``buckets`` has a key for
+    each band, or none if the text is too short to have a trigram.
     """
     multipliers = _mix(np.arange(1, n_bands * band_size + 1, dtype=np.uint64)).astype(np.uint32) | 1
     starts = range(0, max(len(texts), 1), TEXTS_PER_CHUNK)
@@ -20,36 +21,48 @@ def trigram_signatures(texts: list[str], n_bands: int, band_size: int) -> pa.Arr
 
 
 def _sign(texts: list[str], multipliers: np.ndarray) -> pa.StructArray:
-    grams, sizes = _distinct_trigram_hashes(texts)
+    grams, sizes = _distinct_trigrams(texts)
+    hashes = _mix(grams).astype(np.uint32)
     has_grams = sizes > 0
     starts = (np.cumsum(sizes) - sizes)[has_grams]
 
     parity = np.zeros(len(texts), dtype=np.uint64)
-    parity[has_grams] = np.bitwise_xor.reduceat(np.uint64(1) << (grams & 63), starts)
+    parity[has_grams] = np.bitwise_xor.reduceat(np.uint64(1) << (hashes & 63), starts)
 
     keys = np.empty((len(starts), len(multipliers)), dtype=np.uint64)
     for band, band_multipliers in enumerate(multipliers):
         key = np.uint64(band << 32)
         for multiplier in band_multipliers:
-            key = _mix(key ^ np.minimum.reduceat(grams * multiplier, starts))
+            key = _mix(key ^ np.minimum.reduceat(hashes * multiplier, starts))
         keys[:, band] = key
-    offsets = np.concatenate([[0], np.cumsum(has_grams)]) * len(multipliers)
-    buckets = pa.ListArray.from_arrays(offsets, keys.view(np.int64).ravel())
-    columns = [sizes.astype(np.int32), parity.view(np.int64), buckets]
-    return pa.StructArray.from_arrays(columns, ["size", "parity", "buckets"])
 
+    columns = {
+        "grams": _lists(grams, sizes),
+        "size": sizes.astype(np.int32),
+        "parity": parity.view(np.int64),
+        "buckets": _lists(keys.ravel(), has_grams * len(multipliers)),
+    }
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
-def _distinct_trigram_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The 32-bit hashes of all texts' distinct trigrams, text by text, and how many each has."""
+
+def _distinct_trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' distinct trigrams, text by text, and how many each text has."""
     points = np.frombuffer("".join(texts).encode("utf-32-le"), dtype="<u4").astype(np.uint64)
     lengths = np.array([len(text) for text in texts], dtype=np.int64)
-    owners = np.repeat(np.arange(len(texts), dtype=np.uint64), lengths)
-    hashes = _mix(points[:-2] << 42 | points[1:-1] << 21 | points[2:]) >> 32
+    owners = np.repeat(np.arange(len(texts), dtype=np.uint16), lengths)
     in_one_text = owners[:-2] == owners[2:]
-    owned = np.sort((owners[:-2] << 32 | hashes)[in_one_text])
-    owned = np.concatenate([owned[:1], owned[1:][owned[1:] != owned[:-1]]])
-    sizes = np.bincount((owned >> 32).astype(np.int64), minlength=len(texts))
-    return owned.astype(np.uint32), sizes
+    grams = (points[:-2] << 42 | points[1:-1] << 21 | points[2:])[in_one_text]
+    owners = owners[:-2][in_one_text]
+
+    order = np.lexsort((grams, owners))
+    grams, owners = grams[order], owners[order]
+    is_first = np.ones(len(grams), dtype=bool)
+    is_first[1:] = (grams[1:] != grams[:-1]) | (owners[1:] != owners[:-1])
+    return grams[is_first], np.bincount(owners[is_first], minlength=len(texts))
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]), values.view(np.int64))
 
 
 def _mix(values: np.ndarray) -> np.ndarray:

@@ -15,10 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import trigrams
 from tillroll.operators.joins import balanced_join
 from tillroll.operators.minhash import trigram_signatures
-from tillroll.sizing import shuffle_partitions
+from tillroll.sizing import shuffle_partitions, spread
 from tillroll.sources.scratch import materialize, materialize_counting
 
 # A pair exactly at the threshold shares a given band about one time in six, and is missed by all
@@ -42,11 +41,16 @@ def near_copies(texts: DataFrame, threshold: float) -> DataFrame:
     candidates = _candidates(bucket_members(signed, threshold), threshold)
     candidates = materialize(candidates, "candidates")
 
+    untagged = signed.where("NOT is_tagged").select("id", "text", "grams")
+    tagged = signed.where("is_tagged").selectExpr(
+        "id AS tagged_id", "text AS tagged_text", "grams AS tagged_grams", "tag"
+    )
     # Should two texts share an id, both are measured, so the result stays exact.
-    pairs = balanced_join(candidates, signed.where("NOT is_tagged").select("id", "text"), "id")
-    tagged = signed.where("is_tagged").selectExpr("id AS tagged_id", "text AS tagged_text", "tag")
+    pairs = balanced_join(spread(candidates), untagged, "id")
     pairs = balanced_join(pairs, tagged, "tagged_id", keys_from=candidates)
-    measured = _measure(_over_all_tasks(pairs, "id", "tagged_id"))
+    n_shared = F.size(F.array_intersect("grams", "tagged_grams"))
+    similarity = n_shared / (F.size("grams") + F.size("tagged_grams") - n_shared)
+    measured = pairs.select("text", "tagged_text", "tag", similarity.alias("similarity"))
     return measured.where(F.col("similarity") >= threshold)
 
 
@@ -57,11 +61,13 @@ def with_signatures(texts: DataFrame, threshold: float) -> DataFrame:
     band_size = max(1, round(math.log(BAND_MATCH_RATE) / math.log(threshold)))
     n_bands = math.ceil(math.log(MISS_RATE) / math.log1p(-(threshold**band_size)))
 
-    @F.arrow_udf("size int, parity bigint, buckets array<bigint>")
+    @F.arrow_udf("grams array<bigint>, size int, parity bigint, buckets array<bigint>")
     def signature(batch: pa.Array) -> pa.Array:
         return trigram_signatures(batch.to_pylist(), n_bands, band_size)
 
-    signed = _over_all_tasks(texts, "text").withColumn("signature", signature("text"))
+    # Hashing costs far more than Spark would guess from the rows' size, so it gets all tasks.
+    dealt = texts.repartition(shuffle_partitions(texts.sparkSession), "text")
+    signed = dealt.withColumn("signature", signature("text"))
     columns = ("text", "tag", "xxhash64(text) AS id", "tag IS NOT NULL AS is_tagged", "signature.*")
     return materialize(signed.selectExpr(*columns), "signatures")
 
@@ -96,7 +102,7 @@ def _rare_trigram_keys(texts: DataFrame, threshold: float) -> DataFrame:
     the smaller of the two. The pair's rarest common trigram must therefore be among each one's
     rarest few. A key is such a trigram, together with which side is taken to be the smaller.
     """
-    grams = texts.select("id", "is_tagged", "size", F.explode(trigrams("text")).alias("gram"))
+    grams = texts.select("id", "is_tagged", "size", F.explode("grams").alias("gram"))
     counted = balanced_join(grams, grams.groupBy("gram").count(), "gram")
     rarest_first = Window.partitionBy("id", "is_tagged").orderBy("count", "gram")
     placed = counted.withColumn("n_rarer", F.row_number().over(rarest_first) - 1)
@@ -124,18 +130,3 @@ def _candidates(members: DataFrame, threshold: float) -> DataFrame:
     is_possible = (n_all - n_unshared) / (n_all + n_unshared) >= threshold
     sharing = balanced_join(members.where("NOT is_tagged"), tagged, "bucket").where(is_possible)
     return sharing.select("id", "tagged_id").distinct()
-
-
-def _measure(pairs: DataFrame) -> DataFrame:
-    kept = ("text", "tagged_text", "tag")
-    grams = F.struct(trigrams("text").alias("ours"), trigrams("tagged_text").alias("theirs"))
-    # Going through a generator keeps Spark from extracting the trigrams again for each use.
-    sets = pairs.select(*kept, F.inline(F.array(grams)))
-    n_shared = F.size(F.array_intersect("ours", "theirs"))
-    similarity = n_shared / (F.size("ours") + F.size("theirs") - n_shared)
-    return sets.select(*kept, similarity.alias("similarity"))
-
-
-def _over_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hashing and measuring cost far more than Spark would guess from the size of the rows."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

@@ -37,7 +37,7 @@ def export_to_report(
         for table in export.tables:
             target.replace(table.name, table_rows(landed, table))
 
-    run_together(spark, load, [(export,) for export in EXPORTS])
+    run_together(spark, load, EXPORTS)
     report = business_report(*(target.read(table.name) for table in TABLES))
     return target.replace("business_report", report)
 

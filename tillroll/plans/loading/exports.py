@@ -6,6 +6,7 @@ record: finding and removing duplicates is left to the quality and cleansing job
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.concurrency import run_together
 from tillroll.model import (
     BRAND_EXPORT,
     BRANDS,
@@ -49,13 +50,12 @@ def json_landing(
     if strict:
         for export in EXPORTS:
             require_no_rejected_lines(source, export)
-    ledgers = {
-        export.name: land_export(source, target, export).select(
-            "line_id", "outcome", *document_summary()
-        )
-        for export in EXPORTS
-    }
-    return stack_frames("export_name", ledgers)
+
+    def land(export: Export) -> tuple[str, DataFrame]:
+        landing = land_export(source, target, export)
+        return export.name, landing.select("line_id", "outcome", *document_summary())
+
+    return stack_frames("export_name", dict(run_together(spark, land, EXPORTS)))
 
 
 def normalize_users(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import run_together
-from tillroll.model import EXPORTS, MONEY_TOTAL, RECEIPT_ITEMS, RECEIPTS, Table
+from tillroll.model import EXPORTS, MONEY_TOTAL, RECEIPT_ITEMS, RECEIPTS, TABLES, Table
 from tillroll.operators.normalize import table_rows
 from tillroll.operators.reshaping import stack_frames
 from tillroll.sources.documents import document_summary, documents
@@ -38,13 +38,13 @@ def full_refresh(
     is_known = F.col("export_name").isin([export.name for export in EXPORTS])
     lines = _staged_lines(spark, data_dir, staging_dir).where(is_known)
     landing = target.replace("files_landing", lines, partition_by=["export_name", "outcome"])
+    export_names = {table: export.name for export in EXPORTS for table in export.tables}
 
-    def rebuild(export_name: str, table: Table) -> tuple[str, DataFrame]:
-        landed = documents(landing.where(F.col("export_name") == export_name))
+    def rebuild(table: Table) -> tuple[str, DataFrame]:
+        landed = documents(landing.where(F.col("export_name") == export_names[table]))
         return table.name, _describe(table, target.replace(table.name, table_rows(landed, table)))
 
-    loads = [(export.name, table) for export in EXPORTS for table in export.tables]
-    return stack_frames("table_name", dict(run_together(spark, rebuild, loads)))
+    return stack_frames("table_name", dict(run_together(spark, rebuild, TABLES)))
 
 
 def json_gzip_source(

@@ -1,8 +1,11 @@
 """Receipts with an extreme item count or spend. Every row counts, whatever its status."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import run_together
 from tillroll.functions.dates import month_start
 from tillroll.model import MONEY_TOTAL, STATUS
 from tillroll.operators import checks
@@ -40,10 +43,9 @@ def outlier_agreement(
 ) -> DataFrame:
     """Whether extreme item counts and extreme spend go together, and in which statuses."""
     receipts = read_table(spark, data_dir, "receipts")
+    by_spend, by_count = run_together(spark, partial(above_percentile, receipts, p=p), MEASURES)
     flags = receipts.select(
-        above_percentile(receipts, "purchased_item_count", p).alias("count_outlier"),
-        above_percentile(receipts, "total_spent", p).alias("spend_outlier"),
-        STATUS,
+        by_count.alias("count_outlier"), by_spend.alias("spend_outlier"), STATUS
     )
     extreme = flags.where("count_outlier OR spend_outlier")
     return extreme.groupBy(*flags.columns).agg(F.count("*").alias("n_receipts"))

@@ -25,10 +25,14 @@ class FileSystem:
         entries = self._fs.listStatus(self._path(path))
         return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
+    def qualified(self, path: str) -> str:
+        """The path as Spark prints it: absolute, and with the scheme spelled out."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def make_folder(self, path: str) -> str:
-        """Create a folder if it is missing, and return its path with the scheme spelled out."""
+        """Create a folder if it is missing, and return its qualified path."""
         self._fs.mkdirs(self._path(path))
-        return self._fs.makeQualified(self._path(path)).toString()
+        return self.qualified(path)
 
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to ``target``, which must not exist yet."""

@@ -3,12 +3,14 @@
 import io
 import uuid
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import BinaryIO
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillroll.sizing import MIB, estimated_bytes, shuffle_partitions, spread, task_count
 from tillroll.sources.documents import parse_lines
@@ -23,19 +25,15 @@ LARGE_FILE_BOUNDS = (MIB, 64 * MIB)
 BATCH_BYTES = 8 * MIB
 BATCH_LINES = 50_000
 
-_LINE_COLUMNS = (
-    "export_name string, file_name string, member_name string, byte_offset bigint, "
-    "doc binary, damage string"
-)
-_LINE_TYPES = pa.struct(
-    [
-        ("export_name", pa.string()),
-        ("file_name", pa.string()),
-        ("member_name", pa.string()),
-        ("byte_offset", pa.int64()),
-        ("doc", pa.binary()),
-        ("damage", pa.string()),
-    ]
+_LINE_SCHEMA = pa.schema(
+    {
+        "export_name": pa.string(),
+        "file_name": pa.string(),
+        "member_name": pa.string(),
+        "byte_offset": pa.int64(),
+        "doc": pa.binary(),
+        "damage": pa.string(),
+    }
 )
 
 _EMPTY_NAME = "%"
@@ -73,65 +71,62 @@ def read_staged_lines(
     ``byte_offset`` and the columns of ``parse_lines``. A file that can't be unpacked to its end
     gives only one row, with the outcome ``damaged`` and the reason in ``damage``.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(staging_dir)
+    root = FileSystem(spark, staging_dir).qualified(staging_dir)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     total_bytes = estimated_bytes(files)
     tasks = task_count(spark, total_bytes)
     least, most = LARGE_FILE_BOUNDS
     large_file_bytes = large_file_bytes or min(max(total_bytes // tasks, least), most)
-    lines = _small_file_lines(files, large_file_bytes, tasks)
-    if files.where(F.col("length") > large_file_bytes).select().coalesce(tasks).count():
-        lines = lines.unionByName(_large_file_lines(files, large_file_bytes))
+    is_large = F.col("length") > large_file_bytes
+
+    lines = _small_file_lines(files.where(~is_large).coalesce(tasks), root)
+    if files.where(is_large).coalesce(tasks).count():
+        large_lines = _large_file_lines(files.where(is_large), root, large_file_bytes)
+        lines = lines.unionByName(large_lines)
     parsed = parse_lines(lines.withColumn("doc", F.col("doc").cast("string")))
     is_damaged = F.col("damage").isNotNull()
     return parsed.withColumn("outcome", F.when(is_damaged, DAMAGED).otherwise(F.col("outcome")))
 
 
-def _small_file_lines(files: DataFrame, large_file_bytes: int, tasks: int) -> DataFrame:
+def _small_file_lines(files: DataFrame, root: str) -> DataFrame:
     """Spark reads small files whole, and their lines are parsed where they were unpacked."""
-    return (
-        files.where(F.col("length") <= large_file_bytes)
-        .select("path", F.lit(0).alias("start"), F.col("length").alias("end"), "content")
-        .coalesce(tasks)
-        .mapInArrow(_unpack, _LINE_COLUMNS)
-    )
+    return _unpack(files.selectExpr("path", "0 AS start", "length AS stop", "content"), root)
 
 
-def _large_file_lines(files: DataFrame, large_file_bytes: int) -> DataFrame:
+def _large_file_lines(files: DataFrame, root: str, range_bytes: int) -> DataFrame:
     """Large files are streamed, a byte range to a task.
 
     One task has to inflate a whole gzip file, so the lines are dealt out again before the far
     costlier parsing.
     """
     tasks = shuffle_partitions(files.sparkSession)
-    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(large_file_bytes))
-    return (
-        files.where(F.col("length") > large_file_bytes)
-        .select("path", F.explode(starts).alias("start"))
-        .withColumn("end", F.col("start") + large_file_bytes)
-        .repartition(tasks)
-        .mapInArrow(_unpack, _LINE_COLUMNS)
-        .repartition(tasks, "file_name", "member_name", "byte_offset")
-    )
-
-
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows, n_bytes = [], 0
-    for row in _unpacked_rows(batches):
-        rows.append(row)
-        n_bytes += len(row[-2] or b"")
-        if n_bytes >= BATCH_BYTES or len(rows) >= BATCH_LINES:
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, _LINE_TYPES))
-            rows, n_bytes = [], 0
-    yield pa.RecordBatch.from_struct_array(pa.array(rows, _LINE_TYPES))
-
-
-def _unpacked_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        for piece in batch.to_pylist():
-            names = [_decode_name(part) for part in piece["path"].split("/")[-2:]]
+    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))
+    ranges = files.select("path", F.explode(starts).alias("start"))
+    ranges = ranges.withColumn("stop", F.col("start") + range_bytes).repartition(tasks)
+    return _unpack(ranges, root).repartition(tasks, "file_name", "member_name", "byte_offset")
+
+
+def _unpack(ranges: DataFrame, root: str) -> DataFrame:
+    """The lines of each byte range of a file under ``root``, passed on in bounded batches."""
+
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, n_bytes = [], 0
+        for piece in chain.from_iterable(batch.to_pylist() for batch in batches):
+            names = _export_and_file_name(piece["path"].removeprefix(f"{root}/"))
             with _open(piece["path"], piece.get("content")) as file:
-                for line in read_lines(file, piece["start"], piece["end"]):
-                    yield (*names, *line)
+                for line in read_lines(file, piece["start"], piece["stop"]):
+                    rows.append((*names, *line))
+                    n_bytes += len(line.text or b"")
+                    if n_bytes >= BATCH_BYTES or len(rows) >= BATCH_LINES:
+                        yield _to_batch(rows)
+                        rows, n_bytes = [], 0
+        yield _to_batch(rows)
+
+    return ranges.mapInArrow(unpack, from_arrow_schema(_LINE_SCHEMA))
+
+
+def _to_batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_LINE_SCHEMA)))
 
 
 def _open(path: str, content: bytes | None) -> BinaryIO:
@@ -147,5 +142,7 @@ def _encode_name(name: str) -> str:
     return f"%{ord(encoded[0]):X}{encoded[1:]}" if encoded[0] in "._" else encoded
 
 
-def _decode_name(segment: str) -> str:
-    return "" if segment == _EMPTY_NAME else unquote(segment)
+def _export_and_file_name(relative_path: str) -> list[str]:
+    """The first folder names the export. Any deeper ones count as part of the file's name."""
+    parts = relative_path.split("/", 1) if "/" in relative_path else [_EMPTY_NAME, relative_path]
+    return ["" if part == _EMPTY_NAME else unquote(part) for part in parts]

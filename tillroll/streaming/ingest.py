@@ -40,13 +40,13 @@ def stream_receipt_ingest(
     stream = ExportStream(spark, RECEIPT_EXPORT, data_dir, output_dir, min_batches)
 
     def store(parsed: DataFrame, batch_id: int) -> None:
+        parts = {
+            HEADERS: typed_rows(documents(parsed), RECEIPTS.fields, ORIGIN),
+            ITEMS: typed_items(documents(parsed), keep=ORIGIN),
+            SKIPPED: parsed.where(F.col("outcome") != LANDED).drop("document"),
+        }
         with cached(parsed):
-            parts = [
-                (HEADERS, batch_id, typed_rows(documents(parsed), RECEIPTS.fields, ORIGIN)),
-                (ITEMS, batch_id, typed_items(documents(parsed), keep=ORIGIN)),
-                (SKIPPED, batch_id, parsed.where(F.col("outcome") != LANDED).drop("document")),
-            ]
-            run_together(spark, stream.target.put_batch, parts)
+            run_together(spark, lambda t: stream.target.put_batch(t, batch_id, parts[t]), parts)
 
     stream.catch_up(HEADERS, parse_lines, store)
     return _ledger(stream.target)
