@@ -141,6 +141,16 @@ def test_components_span_long_paths_and_stars(spark, settings):
     assert sorted(members for _, members in found) == sorted(map(sorted, groups))
 
 
+def test_a_task_with_many_edges_works_through_them_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.operators.graphs.EDGES_PER_PIECE", 20)
+    edges = spark.range(60).selectExpr("string(id) AS a", "string(id + 2) AS b")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        labeled = connected_components(spark.range(62).selectExpr("string(id) AS node"), edges)
+    groups = labeled.groupBy("component", F.expr("int(node) % 2")).count()
+    assert_rows(groups.drop("component"), [(0, 31), (1, 31)])
+    assert labeled.select("component").distinct().count() == 2
+
+
 def test_chains_are_followed_to_their_end_or_found_to_loop(spark):
     chain = [(f"c{n}", f"c{n + 1}") for n in range(70)]
     looping = [("a", "b"), ("b", "c"), ("c", "a"), ("into", "a"), ("before", "into")]

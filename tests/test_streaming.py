@@ -62,3 +62,14 @@ def test_a_table_without_its_checkpoint_is_not_added_to(spark, empty_dir, output
     Path(output_dir, "status_totals.parquet").mkdir(parents=True)
     with pytest.raises(DataError, match="added to status_totals twice"):
         all_jobs()["stream_status_totals"](spark, empty_dir, output_dir=output_dir)
+
+
+def test_a_large_backlog_is_worked_off_in_batches_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillroll.streaming.runner.MAX_TASK_BYTES", 1)
+    inbox = tmp_path / "receipt_docs.parquet"
+    inbox.mkdir()
+    for n in range(2):
+        pq.write_table(arrow_table("receipt_docs", export_lines({}, first_id=n)), inbox / f"{n}")
+    folder = str(tmp_path)
+    all_jobs()["stream_receipt_ingest"](spark, folder, output_dir=folder, min_batches=1)
+    assert sorted(row["batch_id"] for row in read_rows(folder, "ingested_receipts")) == [0, 1]

@@ -48,7 +48,9 @@ def near_copies(texts: DataFrame, threshold: float) -> DataFrame:
     # Should two texts share an id, both are measured, so the result stays exact.
     pairs = balanced_join(spread(candidates), untagged, "id")
     pairs = balanced_join(pairs, tagged, "tagged_id", keys_from=candidates)
-    n_shared = F.size(F.array_intersect("grams", "tagged_grams"))
+    # Going through a generator keeps Spark from intersecting again for each use.
+    pairs = pairs.selectExpr("*", "explode(array(size(array_intersect(grams, tagged_grams)))) AS n")
+    n_shared = F.col("n")
     similarity = n_shared / (F.size("grams") + F.size("tagged_grams") - n_shared)
     measured = pairs.select("text", "tagged_text", "tag", similarity.alias("similarity"))
     return measured.where(F.col("similarity") >= threshold)

@@ -69,7 +69,8 @@ def recover_item_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     items that have a real barcode and the same cleaned description.
     """
     items = read_table(spark, data_dir, "receipt_items")
-    text = cleaned("description").alias("text")
+    # Blank text has no witnesses. Were it null, Spark would clean it twice to test for that.
+    text = F.coalesce(cleaned("description"), F.lit("")).alias("text")
     witnesses = items.where(is_real() & has_text("description")).select(text, "barcode")
     majorities = (
         most_frequent(witnesses, "text", "barcode")

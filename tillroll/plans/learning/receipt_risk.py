@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 PERFECT_FIT = 1e-12
 
 # Each signal of the review score, and the cuts at which the score may step up or down. The model
-# sees only which cuts a receipt exceeds, so there are at most 233,280 kinds of receipt.
+# sees only which cuts a receipt exceeds, so there are at most 116,640 kinds of receipt.
 SIGNALS = {
     "datediff(purchase_date, date_scanned)": (0,),
     "datediff(date_scanned, purchase_date)": (3, 7, 14, 30),

@@ -12,10 +12,11 @@ __all__ = ["approx_monthly_barcode_receipts"]
 
 
 def approx_monthly_barcode_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct receipts and shoppers of every barcode in every scan month.
+    """The distinct receipts and estimated shoppers of every barcode in every scan month.
 
-    The standard error is under 1%. A receipt's headers are reduced to one sketch of users per
-    month before they meet its items, so a much repeated id multiplies nothing.
+    Items are reduced to one row per receipt and barcode, and headers to one sketch of users per
+    receipt and month, so a much repeated id multiplies nothing. That leaves the receipts exact.
+    The standard error of the shoppers is under 1%.
     """
     receipts, items = read_tables(spark, data_dir, "receipts", "receipt_items")
     scans = (
@@ -23,8 +24,12 @@ def approx_monthly_barcode_receipts(spark: SparkSession, data_dir: str) -> DataF
         .groupBy("receipt_id", month_start("date_scanned").alias("scan_month"))
         .agg(distinct_sketch("user_id").alias("users"))
     )
-    lines = balanced_join(items.select("receipt_id", "barcode"), scans, "receipt_id")
-    return lines.groupBy("scan_month", "barcode").agg(
-        F.hll_sketch_estimate(distinct_sketch("receipt_id")).alias("approx_receipts"),
-        F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),
+    lines = items.select("receipt_id", "barcode")
+    return (
+        balanced_join(lines.distinct(), scans, "receipt_id", keys_from=lines)
+        .groupBy("scan_month", "barcode")
+        .agg(
+            F.count("*").alias("approx_receipts"),
+            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),
+        )
     )
