@@ -6,7 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_matches_statement, read_rows, stopping_at
+from tests.support import (
+    arrow_table,
+    assert_matches_statement,
+    export_lines,
+    read_rows,
+    stopping_at,
+)
 from tillroll.errors import DataError
 from tillroll.jobs import all_jobs
 from tillroll.model import DECLARED_SCHEMAS
