@@ -122,10 +122,9 @@ def tar_gz(members: Mapping[str, bytes | None]) -> bytes:
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in DECLARED_SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "**/*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 

@@ -45,12 +45,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _stars(edges: DataFrame, seed: int) -> DataFrame:
     """In each task, link every node ``a`` to ``b``, the reachable one with the least ``draw``."""
+    node_type = edges.schema["a"].dataType.simpleString()
     return (
         edges.where("a <> b")
         .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         .distinct()
         .withColumns({f"draw_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
-        .mapInArrow(_stars_in_task, "a string, b string, draw bigint")
+        .mapInArrow(_stars_in_task, f"a {node_type}, b {node_type}, draw bigint")
     )
 
 
@@ -74,17 +75,22 @@ def _stars_of_piece(edges: list[pa.RecordBatch]) -> pa.RecordBatch:
     # With the nodes numbered by their draws, the root of a group is its smallest number.
     by_draw = np.argsort(draws)
     a, b = np.argsort(by_draw)[codes].reshape(2, -1)
-    root = np.arange(len(names))
+    centers = by_draw[smallest_reachable(a, b, len(names))]
+    return pa.record_batch(
+        {"a": names.take(by_draw), "b": names.take(centers), "draw": draws[centers]}
+    )
+
+
+def smallest_reachable(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """Inside a task: for nodes numbered from 0, the smallest one that the edges lead each to."""
+    root = np.arange(n_nodes)
     while (apart := a != b).any():
         a, b = a[apart], b[apart]
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while (root[root] != root).any():
             root = root[root]
         a, b = root[a], root[b]
-    centers = by_draw[root]
-    return pa.record_batch(
-        {"a": names.take(by_draw), "b": names.take(centers), "draw": draws[centers]}
-    )
+    return root
 
 
 def _relabel(

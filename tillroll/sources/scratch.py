@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# For jobs of many stored steps: Spark frees a step's shuffle files as soon as it is stored.
+EAGER_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path under the shared folder that ``spark.checkpoint.dir`` names."""
