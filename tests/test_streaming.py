@@ -1,5 +1,6 @@
 """Batch boundaries, arrival order and restarts don't change what the streams store."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,13 +10,20 @@ from pyspark.errors import StreamingQueryException
 from tests.support import (
     arrow_table,
     assert_matches_statement,
+    assert_rows,
+    document,
     export_lines,
+    physical_plan,
     read_rows,
     stopping_at,
 )
+from tillroll.concurrency import run_together
 from tillroll.errors import DataError
 from tillroll.jobs import all_jobs
-from tillroll.model import DECLARED_SCHEMAS
+from tillroll.model import DECLARED_SCHEMAS, USER_EXPORT
+from tillroll.sizing import shuffle_partitions
+from tillroll.sources.scratch import materialize
+from tillroll.streaming.runner import ExportStream
 
 # Each job, the lines that it reads, and the table that it stores last in a batch.
 STREAMS = {
@@ -64,6 +72,45 @@ def test_a_lone_file_is_read_in_several_batches_and_only_once(spark, awkward_dir
     assert_matches_statement(ledger, "stream_receipt_ingest", awkward_dir)
 
 
+def test_every_stream_reads_the_lines_that_a_lone_file_has_gained(spark, awkward_copy, output_dir):
+    def run_and_compare(name: str) -> None:
+        options = {"output_dir": f"{output_dir}/{name}", "min_batches": 1}
+        result = all_jobs()[name](spark.newSession(), awkward_copy, **options)
+        assert_matches_statement(result, name, awkward_copy)
+
+    lines = {table: read_rows(awkward_copy, table) for table in ("receipt_docs", "user_docs")}
+    for step in (3, 1):
+        for table, rows in lines.items():
+            pq.write_table(arrow_table(table, rows[::step]), f"{awkward_copy}/{table}.parquet")
+        run_together(spark, run_and_compare, STREAMS)
+
+
+def test_a_small_export_neither_narrows_shuffles_nor_shuffles_users(spark, make_data):
+    users = [{"user_id": str(n)} for n in range(1000)]
+    data_dir = make_data(users=users, user_docs=export_lines("7"))
+    stream, seen = ExportStream(spark, USER_EXPORT, data_dir, None), []
+
+    def store(batch, batch_id: int) -> None:
+        known = stream.known_users(materialize(batch, "batch"))
+        is_shuffled = bool(re.search(r"\bExchange", physical_plan(known)))
+        seen.append((shuffle_partitions(batch.sparkSession), is_shuffled, known.collect()))
+        stream.target.put_batch("ids", batch_id, known)
+
+    stream.catch_up("ids", lambda lines: lines.selectExpr("doc AS user_id"), store)
+    assert seen == [(shuffle_partitions(spark), False, [("7",)])]
+
+
+def test_late_repeats_make_a_batch_write_only_its_own_accounts(spark, make_data, output_dir):
+    batches = [["a1", "a2", "a3"], ["b1", "b2", "a1"], ["c1", "b1", "a1"]]
+    lines = export_lines(*(document(user_id) for batch in batches for user_id in batch))
+    job = all_jobs()["stream_dedupe_users"]
+    accounts = job(spark, make_data(user_docs=lines), output_dir=output_dir)
+    repeated = accounts.where("n_deliveries > 1").select("user_id", "n_deliveries")
+    assert_rows(repeated, [("a1", 3), ("b1", 2)])
+    written = [len(read_rows(output_dir, name)) for name in ("new_accounts", "new_account_updates")]
+    assert written == [6, 3] and not Path(output_dir, "_replaced").exists()
+
+
 def test_a_table_without_its_checkpoint_is_not_added_to(spark, empty_dir, output_dir):
     Path(output_dir, "status_totals.parquet").mkdir(parents=True)
     with pytest.raises(DataError, match="added to status_totals twice"):

@@ -2,7 +2,7 @@
 
 Each job reads an export's table of raw lines as a stream, catches up with what has arrived, and
 returns its stored result. Run again with the same ``output_dir``, it resumes from its checkpoint
-and reads only files that are new. Batch boundaries, order and restarts never change a result.
+and handles only what is new. Batch boundaries, order and restarts never change a result.
 
 Lines may be weeks late and must still count, so no job has a watermark or drops state.
 """

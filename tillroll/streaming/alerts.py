@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import differs, ratio, sum_or_zero
-from tillroll.model import MODIFIED_AT, RECEIPT_EXPORT, RECEIPT_ITEMS, RECEIPTS, STATUS, USERS
+from tillroll.model import MODIFIED_AT, RECEIPT_EXPORT, RECEIPT_ITEMS, RECEIPTS, STATUS
 from tillroll.operators.joins import distinct_keys
 from tillroll.operators.normalize import item_total, typed_rows
 from tillroll.plans.quality.audits import DEFAULT_THRESHOLD
 from tillroll.sources.documents import documents, parse_lines
+from tillroll.sources.scratch import materialize
 from tillroll.streaming.first_sightings import first_sightings
 from tillroll.streaming.runner import MIN_BATCHES, ExportStream
 from tillroll.streaming.running_sums import running_sums
@@ -39,7 +40,8 @@ def stream_quality_alerts(
     stream = ExportStream(spark, RECEIPT_EXPORT, data_dir, output_dir, min_batches)
 
     def store(observations: DataFrame, batch_id: int) -> None:
-        tallies = _daily_tallies(observations, stream.source.read(USERS.name))
+        per_user = materialize(_tallies_per_user(observations), "daily-tallies")
+        tallies = _daily_tallies(per_user, stream.known_users(per_user))
         sums = running_sums(stream.target, ALERTS, tallies, ALERT_KEY, batch_id)
         rate = ratio("n_failed", "n_total")
         stream.target.replace(ALERTS, sums.withColumns({"rate": rate, "alert": rate > threshold}))
@@ -57,28 +59,39 @@ def _observations(lines: DataFrame) -> DataFrame:
     (price,) = RECEIPT_ITEMS.pick("final_price")
     fields = RECEIPTS.pick("date_scanned", "receipt_id", STATUS, "user_id", "total_spent")
     landed = documents(parse_lines(lines)).withColumn("item_spend", item_total(price))
-    receipts = typed_rows(landed, (*fields, MODIFIED_AT), ["item_spend"])
-    receipts = receipts.where(F.isnotnull("date_scanned"))
-
-    deliveries = receipts.select(
-        "date_scanned",
-        "user_id",
-        F.lit(True).alias("is_delivery"),
-        F.isnotnull("receipt_id").alias("has_id"),
-        differs("total_spent", "item_spend").alias("spend_mismatch"),
+    receipts = typed_rows(landed, (*fields, MODIFIED_AT), ["line_id", "item_spend"])
+
+    # Both kinds of row come from one parse. Its line id makes each delivery a first sighting.
+    is_delivery, has_id = F.col("is_delivery"), F.isnotnull("receipt_id")
+    of_delivery = {
+        "line_id": F.col("line_id"),
+        "user_id": F.col("user_id"),
+        "has_id": has_id,
+        "spend_mismatch": differs("total_spent", "item_spend"),
+    }
+    return first_sightings(
+        receipts.where(F.isnotnull("date_scanned"))
+        .withColumn("is_delivery", F.explode(F.lit([True, False])))
+        .where(is_delivery | has_id)
+        .select(
+            "date_scanned",
+            is_delivery,
+            *(F.when(is_delivery, value).alias(name) for name, value in of_delivery.items()),
+            *(F.when(~is_delivery, F.col(name)).alias(name) for name in STATE_KEY[1:]),
+        )
     )
-    states = receipts.where(F.isnotnull("receipt_id")).select(*STATE_KEY)
-    sightings = first_sightings(states).select("date_scanned", F.lit(False).alias("is_delivery"))
-    return deliveries.unionByName(sightings, allowMissingColumns=True)
 
 
-def _daily_tallies(observations: DataFrame, users: DataFrame) -> DataFrame:
+def _tallies_per_user(observations: DataFrame) -> DataFrame:
     """Summing per day and user first leaves the busiest account one row a day to look up."""
-    per_user = observations.groupBy("date_scanned", "user_id").agg(
+    return observations.groupBy("date_scanned", "user_id").agg(
         F.count_if("is_delivery").alias("n_total"),
         (F.count_if("has_id") - F.count_if(~F.col("is_delivery"))).alias("duplicate"),
         F.count_if("spend_mismatch").alias("spend_mismatch"),
     )
+
+
+def _daily_tallies(per_user: DataFrame, users: DataFrame) -> DataFrame:
     accounts = distinct_keys(users, "user_id").withColumn("is_known", F.lit(True))
     n_total, has_user = F.col("n_total"), F.isnotnull("user_id")
     return (

@@ -10,9 +10,8 @@ from tillroll.operators.joins import unmatched_groups
 from tillroll.operators.normalize import typed_items, typed_rows
 from tillroll.operators.reshaping import stack_frames
 from tillroll.sources.documents import LANDED, documents, parse_lines
-from tillroll.sources.scratch import cached
+from tillroll.sources.scratch import cached, materialize
 from tillroll.sources.warehouse import Warehouse
-from tillroll.streaming.changelog import COHORT, first_batch, log_changes, with_batch_time
 from tillroll.streaming.runner import MIN_BATCHES, ExportStream
 
 __all__ = ["stream_receipt_ingest", "stream_dedupe_users"]
@@ -21,6 +20,7 @@ HEADERS = "ingested_receipts"
 ITEMS = "ingested_receipt_items"
 SKIPPED = "skipped_receipt_lines"
 ACCOUNTS = "new_accounts"
+ACCOUNT_UPDATES = "new_account_updates"
 
 ORIGIN = ("line_id", "file_name")
 
@@ -61,31 +61,38 @@ def stream_dedupe_users(
 ) -> DataFrame:
     """Register each arriving account that ``users`` lacks exactly once, by its earliest line.
 
-    ``new_accounts`` has one row per id after every batch, with its number of deliveries. It is
-    partitioned by the batch that first saw the id, and only touched partitions are rewritten.
+    ``new_accounts`` gets one row per id, in the batch that first has it. When an id comes again,
+    its new count, and any earlier line that was late, go to ``new_account_updates``. A batch thus
+    writes only its own ids, and the result is each account with its latest update.
     """
     stream = ExportStream(spark, USER_EXPORT, data_dir, output_dir, min_batches)
-    columns = [*USERS.columns, "first_line_id", "n_deliveries"]
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        unregistered = unmatched_groups(changed, stream.source.read(USERS.name), "user_id")
-        log = log_changes(stream.target, "account_log", unregistered, batch_id)
-        current = keep_greatest(log, "user_id", ["batch_id"]).select(*columns, COHORT)
-        stream.target.replace_partitions(ACCOUNTS, current, COHORT)
+        changed = materialize(changed, "changed-accounts")
+        with cached(unmatched_groups(changed, stream.known_users(changed), "user_id")) as unknown:
+            for table, belongs in {ACCOUNT_UPDATES: "NOT is_new", ACCOUNTS: "is_new"}.items():
+                stream.target.put_batch(table, batch_id, unknown.where(belongs).drop("is_new"))
 
     stream.catch_up(ACCOUNTS, _first_deliveries, store, "update")
-    schema = USERS.schema.add("first_line_id", "long").add("n_deliveries", "long")
-    return stream.target.read(ACCOUNTS, schema).select(*columns)
+    versions = stream.target.read(ACCOUNTS).unionByName(stream.target.read(ACCOUNT_UPDATES))
+    return keep_greatest(versions.drop("batch_id"), "user_id", ["n_deliveries"])
 
 
 def _first_deliveries(lines: DataFrame) -> DataFrame:
+    """Each id's earliest line and count. It ``is_new`` while one batch has had all its lines."""
     accounts = typed_rows(documents(parse_lines(lines)), USERS.fields, ["line_id"])
     delivery = F.struct(F.col("line_id").alias("first_line_id"), *USERS.columns[1:])
     return (
-        with_batch_time(accounts.where(F.isnotnull("user_id")))
+        accounts.where(F.isnotnull("user_id"))
+        .withColumn("batch_time", F.current_timestamp())
         .groupBy("user_id")
-        .agg(F.min(delivery).alias("first"), F.count("*").alias("n_deliveries"), first_batch())
-        .select("user_id", "first.*", "n_deliveries", COHORT)
+        .agg(
+            F.min(delivery).alias("first"),
+            F.count("*").alias("n_deliveries"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
+        .select("user_id", "first.*", "n_deliveries", "is_new")
+        .select(*USERS.columns, "first_line_id", "n_deliveries", "is_new")
     )
 
 

@@ -18,8 +18,8 @@ from tillroll.operators.normalize import typed_items, typed_rows
 from tillroll.operators.ranking import top_k_per_month
 from tillroll.sources.documents import documents, parse_lines
 from tillroll.sources.scratch import cached
-from tillroll.streaming.changelog import first_batch, log_changes, with_batch_time
 from tillroll.streaming.first_sightings import first_sightings
+from tillroll.streaming.newest_values import newest_value_changes
 from tillroll.streaming.runner import MIN_BATCHES, ExportStream
 from tillroll.streaming.running_sums import running_sums
 
@@ -46,12 +46,12 @@ def stream_status_totals(
     stream = ExportStream(spark, RECEIPT_EXPORT, data_dir, output_dir, min_batches)
     target = stream.target
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        moves = _status_moves(log_changes(target, "receipt_state_log", changed, batch_id), batch_id)
+    def store(changes: DataFrame, batch_id: int) -> None:
+        moves = materialize(_status_moves(changes), "status-moves")
         sums = running_sums(target, TOTALS, moves, [STATUS], batch_id)
         target.replace(TOTALS, _with_figures(sums.where(F.col("n_receipts") > 0)))
 
-    stream.catch_up(TOTALS, _newest_states, store, "update")
+    stream.catch_up(TOTALS, _state_changes, store)
     figures = ("n_receipts", "average_spend", "total_num_purchased_items")
     return target.read(TOTALS).select(STATUS, *figures)
 
@@ -84,32 +84,18 @@ def stream_monthly_top_barcodes(
     return stream.target.read(RANKING)
 
 
-def _newest_states(lines: DataFrame) -> DataFrame:
+def _state_changes(lines: DataFrame) -> DataFrame:
     fields = (*RECEIPTS.pick("receipt_id", *STATE_COLUMNS), MODIFIED_AT)
     states = typed_rows(documents(parse_lines(lines)), fields, ["line_id"])
-    newest = F.max(F.struct("modified_at", "line_id", *STATE_COLUMNS))
-    return (
-        with_batch_time(states.where(F.isnotnull("receipt_id")))
-        .groupBy("receipt_id")
-        .agg(newest.alias("state"), first_batch())
-    )
+    version = F.expr("timestampdiff(MILLISECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', modified_at)")
+    identified = states.where(F.isnotnull("receipt_id"))
+    return newest_value_changes(identified, "receipt_id", version, F.struct(*STATE_COLUMNS))
 
 
-def _status_moves(log: DataFrame, batch_id: int) -> DataFrame:
+def _status_moves(changes: DataFrame) -> DataFrame:
     """Per status, how the batch changes each sum: its new states minus the ones they displace."""
-    batch = F.col("batch_id")
-    changes = log.groupBy("receipt_id").agg(
-        F.max(F.when(batch == batch_id, F.col("state"))).alias("new"),
-        F.max(F.when(batch < batch_id, F.col("state"))).alias("old"),
-    )
-    states = (
-        changes.where(F.isnotnull("new"))
-        .selectExpr("stack(2, 1, new, -1, old) AS (sign, state)")
-        .where(F.isnotnull("state"))
-        .select("sign", "state.*")
-    )
     sign = F.col("sign")
-    return states.groupBy(STATUS).agg(
+    return changes.groupBy(STATUS).agg(
         F.sum(sign).alias("n_receipts"),
         F.sum(sign * F.col("total_spent")).cast(MONEY_TOTAL).alias("spend"),
         F.sum(F.when(F.isnotnull("total_spent"), sign)).alias("n_spends"),

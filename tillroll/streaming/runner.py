@@ -5,9 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.errors import DataError
-from tillroll.model import LINES_SCHEMA, Export
+from tillroll.model import LINES_SCHEMA, USERS, Export
+from tillroll.operators.joins import balanced_join
 from tillroll.session import session_settings
-from tillroll.sizing import MAX_TASK_BYTES, estimated_bytes, shuffle_partitions, task_count
+from tillroll.sizing import MAX_TASK_BYTES, estimated_bytes, task_count
 from tillroll.sources.warehouse import Warehouse
 
 MIN_BATCHES = 3
@@ -57,8 +58,8 @@ class ExportStream:
         checkpoint = f"{self.target.root}/_checkpoints/{table}"
         if self.target.has(table) and not self.target.files.exists(checkpoint):
             raise DataError(f"{checkpoint} is gone, so lines would be added to {table} twice")
-        arriving, settings = self._open(table)
-        with session_settings(self._spark, settings):
+        arriving = self._open(f"{table}_inbox")
+        with session_settings(self._spark, STATE_SETTINGS):
             query = (
                 transform(arriving)
                 .writeStream.outputMode(output_mode)
@@ -75,32 +76,38 @@ class ExportStream:
             # Nothing has arrived yet. The first real batch takes this empty one's place.
             store(transform(self._spark.createDataFrame([], LINES_SCHEMA)), 0)
 
-    def _open(self, table: str) -> tuple[DataFrame, dict[str, str]]:
-        """The lines as a stream, and the session settings to start it with."""
+    def known_users(self, batch: DataFrame) -> DataFrame:
+        """The ``user_id`` of each users row that a stored batch mentions.
+
+        While the batch passes the broadcast size check, ``users`` is only scanned, never shuffled.
+        """
+        ids = self.source.read(USERS.name).select("user_id")
+        return balanced_join(ids, batch.select("user_id"), "user_id", "left_semi")
+
+    def _open(self, inbox: str) -> DataFrame:
+        """The lines as a stream. It reads whole files from a folder, so a lone file is cut up."""
         spark = self._spark
-        inbox, lines = self.source.path(self._lines_table), self.source.read(self._lines_table)
-        is_folder = self.source.files.is_folder(inbox)
+        folder, lines = self.source.path(self._lines_table), self.source.read(self._lines_table)
+        is_lone = not self.source.files.is_folder(folder)
+        is_too_coarse = not self._can_resume and len(lines.inputFiles()) < self._min_batches
+        if is_lone or is_too_coarse or self.target.has(inbox):
+            folder, lines = self.target.path(inbox), self._deliver(lines, inbox)
+
         reader = spark.readStream.schema(LINES_SCHEMA)
-        batch_bytes = estimated_bytes(lines) // self._min_batches
         most_bytes = MAX_TASKS_PER_CORE * spark.sparkContext.defaultParallelism * MAX_TASK_BYTES
-        if is_folder and batch_bytes > most_bytes:
-            return reader.option("maxBytesPerTrigger", most_bytes).parquet(inbox), STATE_SETTINGS
-
-        settings = STATE_SETTINGS
-        if not (is_folder and self._can_resume):
-            # Nothing more can arrive, so the state is sized to fit the input. A stream reads
-            # whole files from a folder, so too few files are first cut up in order of arrival.
-            n_tasks = task_count(spark, batch_bytes)
-            n_stores = min(n_tasks, shuffle_partitions(spark))
-            settings = settings | {"spark.sql.shuffle.partitions": str(n_stores)}
-            if not is_folder or len(lines.inputFiles()) < self._min_batches:
-                pieces = lines.repartitionByRange(n_tasks * self._min_batches, "line_id")
-                inbox, lines = self._store_once(f"{table}_inbox", pieces)
+        if estimated_bytes(lines) // self._min_batches > most_bytes:
+            return reader.option("maxBytesPerTrigger", most_bytes).parquet(folder)
         files_per_batch = max(1, len(lines.inputFiles()) // self._min_batches)
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox), settings
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
-    def _store_once(self, name: str, lines: DataFrame) -> tuple[str, DataFrame]:
-        """A checkpoint remembers files by name, so a rerun must find the same ones."""
-        if self.target.read_for_update(name, LINES_SCHEMA) is None:
-            self.target.replace(name, lines)
-        return self.target.path(name), self.target.read(name, LINES_SCHEMA)
+    def _deliver(self, lines: DataFrame, inbox: str) -> DataFrame:
+        """Add the lines that the table ``inbox`` lacks to it as new files, in order of arrival."""
+        n_tasks = task_count(self._spark, estimated_bytes(lines) // self._min_batches)
+        n_files = n_tasks * self._min_batches
+        delivered = self.target.read_for_update(inbox, LINES_SCHEMA)
+        if delivered is None:
+            return self.target.replace(inbox, lines.repartitionByRange(n_files, "line_id"))
+        new_lines = lines.join(delivered, "line_id", "left_anti")
+        if new_lines.isEmpty():
+            return delivered
+        return self.target.append(inbox, new_lines.repartitionByRange(n_files, "line_id"))
