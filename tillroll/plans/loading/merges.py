@@ -1,13 +1,16 @@
 """Merging the daily exports into the stored tables.
 
 A merge reads its table from ``output_dir`` if it is there, and otherwise starts from the one in
-``data_dir``. The two folders may be the same. The merged table takes the old one's place only once
-it is complete, and merging the same export again changes no row, so a stopped run is just rerun.
+``data_dir``. The two folders may be the same. Only the files that hold a changed id are rewritten,
+and they are exchanged once the new ones are complete. Merging the same export again changes no row
+and no outcome, so a stopped run is just rerun.
 
 Rejected lines and documents without an id are set aside in the export's landing table.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.model import (
@@ -22,39 +25,51 @@ from tillroll.model import (
     USERS,
     Table,
 )
-from tillroll.operators.checks import require_unique
+from tillroll.operators.checks import duplicate_keys, require_unique
 from tillroll.operators.choosing import keep_greatest, keep_smallest
-from tillroll.operators.joins import balanced_join
+from tillroll.operators.joins import balanced_join, distinct_keys, within_key_range
 from tillroll.operators.normalize import typed_items, typed_rows
 from tillroll.sources.documents import documents, land_export
+from tillroll.sources.scratch import materialize
 from tillroll.sources.warehouse import Warehouse
 
 __all__ = ["upsert_users", "upsert_receipts", "upsert_receipt_items", "enforce_unique_barcodes"]
 
+# What tells one delivered line from all others, in any export.
+LINE_KEY = ("line_id", "file_name", "staged_at")
+
 
 def upsert_users(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Merge the user export into ``users``, leaving each account one row: its latest login.
 
-    On a tie the later line wins, and any line beats a stored row. The result, also stored as
-    ``users_merged``, says whether each account was inserted, updated or kept.
+    On a tie the later line wins, and any line beats a stored row. The applied documents are stored
+    as ``user_changes``. The result says whether each account was inserted, updated or kept.
     """
     source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
     landed = documents(land_export(source, target, USER_EXPORT, require_id=True))
-    candidates = _stored(source, target, USERS).unionByName(
-        typed_rows(landed, USERS.fields, ["line_id"]), allowMissingColumns=True
-    )
+    delivered, stored = typed_rows(landed, USERS.fields, LINE_KEY), _stored(source, target, USERS)
+    repeated = duplicate_keys(stored, "user_id").select("user_id")
+    ids = materialize(distinct_keys(delivered.select("user_id").union(repeated), "user_id"), "ids")
+
     is_stored = F.isnull("line_id")
     winners = keep_greatest(
-        candidates.where(F.isnotnull("user_id")),
+        _rows_of(stored, ids, "user_id").unionByName(delivered, allowMissingColumns=True),
         "user_id",
         ["last_login", "line_id"],
         F.bool_or(is_stored).alias("was_stored"),
     )
-    outcome = F.when(is_stored, "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
-    merged = winners.select(*USERS.columns, outcome.alias("outcome"))
-    merged = target.replace("users_merged", merged)
-    target.replace(USERS.name, merged.drop("outcome"))
-    return merged
+    winners = materialize(winners, "current-accounts")
+    changes = _record_changes(target, "user_changes", winners.where(~is_stored), "user_id")
+    merged = _merge(
+        target,
+        USERS,
+        stored,
+        ids,
+        changes,
+        restored=winners.where(is_stored),
+        is_unwanted=F.isnull("user_id"),
+    )
+    return _with_outcomes(merged, changes, USERS)
 
 
 def upsert_receipts(
@@ -68,13 +83,10 @@ def upsert_receipts(
     source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
     landed = documents(land_export(source, target, RECEIPT_EXPORT, require_id=True))
     stored = _stored(source, target, RECEIPTS)
-    states = typed_rows(landed, (*RECEIPTS.fields, MODIFIED_AT), ["line_id"])
-    changes = target.replace("receipt_changes", _applying_states(states, stored))
-
-    kept = balanced_join(stored, changes.select("receipt_id"), "receipt_id", "left_anti")
-    merged = target.replace(RECEIPTS.name, kept.unionByName(changes.select(*RECEIPTS.columns)))
-    outcomes = changes.select("receipt_id", "outcome")
-    return balanced_join(merged, outcomes, "receipt_id", "left").fillna({"outcome": "kept"})
+    states = typed_rows(landed, (*RECEIPTS.fields, MODIFIED_AT), LINE_KEY)
+    applying = _applying_states(states, stored)
+    changes = _record_changes(target, "receipt_changes", applying, "receipt_id")
+    return _with_outcomes(_merge(target, RECEIPTS, stored, changes, changes), changes, RECEIPTS)
 
 
 def upsert_receipt_items(
@@ -82,23 +94,19 @@ def upsert_receipt_items(
 ) -> DataFrame:
     """Keep ``receipt_items`` in step with changed receipts, replacing each one's items as a whole.
 
-    Items have no key, so they can't be merged one by one. The stored table gains the column
-    ``origin``: ``export`` for rows from this export, else ``stored``. The job gives the same rows
-    whether it runs before or after ``upsert_receipts``.
+    Items have no key, so they can't be merged one by one. The result is the merged table with each
+    row's ``origin``: ``export`` for rows from this export, else ``stored``. The job gives the same
+    rows whether it runs before or after ``upsert_receipts``.
     """
     source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
     landed = documents(land_export(source, target, RECEIPT_EXPORT, require_id=True))
     states = typed_rows(landed, (RECEIPT_ID, MODIFIED_AT), ["line_id"])
     applying = _applying_states(states, _stored(source, target, RECEIPTS))
-    changes = target.replace("receipt_item_changes", applying)
+    changes = target.replace("receipt_item_changes", applying.drop("was_stored"))
 
-    stored = _stored(source, target, RECEIPT_ITEMS)
-    kept = balanced_join(stored, changes.select("receipt_id"), "receipt_id", "left_anti")
     loaded = typed_items(landed.join(changes, "line_id", "left_semi"))
-    merged = kept.withColumn("origin", F.lit("stored")).unionByName(
-        loaded.withColumn("origin", F.lit("export"))
-    )
-    return target.replace(RECEIPT_ITEMS.name, merged, RECEIPT_ITEMS.schema.add("origin", "string"))
+    merged = _merge(target, RECEIPT_ITEMS, _stored(source, target, RECEIPT_ITEMS), changes, loaded)
+    return merged.selectExpr(*RECEIPT_ITEMS.columns, "if(is_added, 'export', 'stored') AS origin")
 
 
 def enforce_unique_barcodes(
@@ -143,12 +151,63 @@ def _stored(source: Warehouse, target: Warehouse, table: Table, kept_as: str = "
     return source.read(table.name) if merged is None else merged
 
 
+def _rows_of(stored: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The stored rows with one of the ids. Ids that fit a broadcast spare the table any shuffle."""
+    return balanced_join(within_key_range(stored, ids, key), ids.select(key), key, "left_semi")
+
+
 def _applying_states(states: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Each receipt's newest state and its ``outcome``, unless a stored row has a later day."""
+    """Each receipt's newest state and whether it ``was_stored``, unless a stored row is later."""
     newest = keep_greatest(states, "receipt_id", ["modified_at", "line_id"])
-    stored = receipts.groupBy("receipt_id").agg(
-        F.max("modify_date").alias("stored_day"), F.lit("updated").alias("outcome")
+    newest = materialize(newest, "newest-states")
+    rivals = _rows_of(receipts.select("receipt_id", "modify_date"), newest, "receipt_id")
+    stored = rivals.groupBy("receipt_id").agg(
+        F.max("modify_date").alias("stored_day"), F.lit(True).alias("was_stored")
     )
     is_current = F.isnull("stored_day") | (F.col("stored_day") <= F.to_date("modified_at"))
-    applying = newest.join(stored, "receipt_id", "left").where(is_current)
-    return applying.drop("stored_day").fillna({"outcome": "inserted"})
+    return newest.join(stored, "receipt_id", "left").where(is_current).drop("stored_day")
+
+
+def _record_changes(target: Warehouse, name: str, applying: DataFrame, key: str) -> DataFrame:
+    """Store the applying documents with their ``outcome``, before the table itself changes.
+
+    A line that the last run recorded keeps its outcome, although its id is stored by now.
+    """
+    outcome = F.when(F.col("was_stored"), "updated").otherwise("inserted")
+    if (earlier := target.read_for_update(name)) is not None:
+        joined = applying.join(earlier.select(key, *LINE_KEY, "outcome"), [key, *LINE_KEY], "left")
+        applying = joined.select(*applying.columns, "outcome")
+        outcome = F.coalesce("outcome", outcome)
+    return target.replace(name, applying.withColumn("outcome", outcome).drop("was_stored"))
+
+
+def _merge(
+    target: Warehouse,
+    table: Table,
+    stored: DataFrame,
+    ids: DataFrame,
+    added: DataFrame,
+    restored: DataFrame | None = None,
+    is_unwanted: Column | None = None,
+) -> DataFrame:
+    """Replace the stored rows of ``ids`` by ``added`` ones, and give the table with ``is_added``.
+
+    ``restored`` are stored rows of those ids that stay, and rows that are unwanted go in any case.
+    """
+    key, file_name, old_files = table.id_column, F.col("_metadata.file_name"), None
+    is_unwanted = F.lit(False) if is_unwanted is None else is_unwanted
+    if target.is_plain_folder(table.name):
+        located = stored.select(key, file_name)
+        touched = _rows_of(located, ids, key).union(located.where(is_unwanted))
+        names = [name for (name,) in touched.select("file_name").distinct().collect()]
+        stored, old_files = stored.where(file_name.isin(names)), list(map(unquote, names))
+
+    kept = balanced_join(stored.where(~is_unwanted), ids.select(key), key, "left_anti")
+    if restored is not None:
+        kept = kept.unionByName(restored.select(*table.columns))
+    return target.replace_files(table.name, old_files, kept, added.select(*table.columns))
+
+
+def _with_outcomes(merged: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
+    kept = merged.where("NOT is_added").select(*table.columns, F.lit("kept").alias("outcome"))
+    return kept.unionByName(changes.select(*kept.columns))

@@ -25,6 +25,12 @@ class FileSystem:
         entries = self._fs.listStatus(self._path(path))
         return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
+    def data_files(self, path: str) -> list[str]:
+        """The names of the files directly under ``path`` that Spark doesn't take for hidden."""
+        entries = self._fs.listStatus(self._path(path))
+        names = (entry.getPath().getName() for entry in entries if entry.isFile())
+        return [name for name in names if not name.startswith(("_", "."))]
+
     def qualified(self, path: str) -> str:
         """The path as Spark prints it: absolute, and with the scheme spelled out."""
         return self._fs.makeQualified(self._path(path)).toString()

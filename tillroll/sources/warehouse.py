@@ -8,6 +8,7 @@ from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.errors import SchemaMismatchError
@@ -20,6 +21,9 @@ log = logging.getLogger(__name__)
 # Landed documents are always read whole, so splitting them into columns would only cost time.
 WRITE_OPTIONS = {"spark.sql.variant.inferShreddingSchema": "false"}
 
+# In content that is ready to go in, this folder names the only files that it replaces.
+REPLACES = "_replaces"
+
 
 class Warehouse:
     """Reads, replaces and appends to the tables under ``root``. A table has one writer at a time.
@@ -93,6 +97,31 @@ class Warehouse:
             self._swap_in(name, f"{written}/{partition}", f"{self.path(name)}/{partition}")
         return self.read(name, rows.schema).select(*rows.columns)
 
+    def replace_files(
+        self, name: str, old_files: Sequence[str] | None, kept: DataFrame, added: DataFrame
+    ) -> DataFrame:
+        """Put ``kept`` and ``added`` rows in place of some files of a table, or of all if None.
+
+        The other files aren't touched. Readers may see the exchange half done, but once it has
+        begun, the table's next writer completes it. Returns the whole table as read back, with
+        ``is_added`` on each row.
+        """
+        written = self._write_aside(name, added)
+        added_files = self.files.data_files(written)
+        kept.select(*added.columns).write.mode("append").parquet(written)
+        if old_files is not None:
+            for marker in ("", *old_files):
+                self.files.make_folder(f"{written}/{REPLACES}/{marker}")
+        self._finish_replacement(name)
+        self.files.move(written, self._ready_path(name))
+        self._finish_replacement(name)
+        is_added = F.col("_metadata.file_name").isin(added_files)
+        return self.read(name, added.schema).withColumn("is_added", is_added)
+
+    def is_plain_folder(self, name: str) -> bool:
+        """Whether a table is a folder of files without partitions, as ``replace_files`` needs."""
+        return self.files.is_folder(self.path(name)) and not self.files.subfolders(self.path(name))
+
     def put_batch(self, name: str, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a micro-batch as partition ``batch_id``, so that a replay doubles nothing.
 
@@ -124,8 +153,17 @@ class Warehouse:
         return folder
 
     def _finish_replacement(self, name: str) -> None:
-        if self.files.exists(self._ready_path(name)):
-            self._swap_in(name, self._ready_path(name), self.path(name))
+        ready, table = self._ready_path(name), self.path(name)
+        if self.files.exists(f"{ready}/{REPLACES}"):
+            displaced = self._unused_path("_replaced", name)
+            old_files = set(self.files.subfolders(f"{ready}/{REPLACES}"))
+            for file in old_files.intersection(self.files.data_files(table)):
+                self.files.move(f"{table}/{file}", f"{displaced}/{file}")
+            for file in self.files.data_files(ready):
+                self.files.move(f"{ready}/{file}", f"{table}/{file}")
+            self.files.move(ready, f"{displaced}/_done")
+        elif self.files.exists(ready):
+            self._swap_in(name, ready, table)
 
     def _swap_in(self, name: str, source: str, target: str) -> None:
         if self.files.exists(target):
