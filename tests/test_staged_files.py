@@ -12,7 +12,7 @@ from tillroll.model import EXPORTS, TABLES
 from tillroll.plans.loading.staged_files import full_refresh, json_gzip_source, json_tar_source
 from tillroll.sources.documents import document_summary
 from tillroll.sources.staging import read_staged_lines
-from tillroll.sources.unpacking import read_lines
+from tillroll.sources.unpacking import read_blocks
 from tillroll.sources.warehouse import Warehouse
 from tillroll.statements import statement
 
@@ -147,10 +147,30 @@ def test_large_files_are_streamed_to_the_same_rows(spark, tmp_path):
 def test_byte_ranges_share_out_each_line_once(step):
     content = b"one\r\n\ntwo\nlast"
     ranges = range(0, len(content), step)
-    lines = [
-        line for start in ranges for line in read_lines(io.BytesIO(content), start, start + step)
+    blocks = [
+        block for start in ranges for block in read_blocks(io.BytesIO(content), start, start + step)
     ]
-    assert [line.text for line in lines] == [b"one", b"", b"two", b"last"]
+    assert [line for block in blocks for line in block.text.splitlines()] == content.splitlines()
+    assert b"".join(block.text for block in blocks) == content
+
+
+def test_lines_lose_their_ends_and_know_their_offsets(spark, tmp_path):
+    (tmp_path / "a").write_bytes(b"one\r\n\n\r\nt\rwo\nlast")
+    assert_rows(
+        read_staged_lines(spark, str(tmp_path)).select("byte_offset", "doc"),
+        [(0, "one"), (5, ""), (6, ""), (8, "t\rwo"), (13, "last")],
+    )
+
+
+@pytest.mark.parametrize("held_bytes", [10, 10**6])
+def test_only_the_wanted_kind_of_file_is_unpacked(monkeypatch, held_bytes):
+    monkeypatch.setattr("tillroll.sources.unpacking.HELD_BYTES", held_bytes)
+
+    def texts(archives: bool) -> list[bytes]:
+        files = map(io.BytesIO, (LINES, gzip.compress(LINES), tar_gz({"a.json": LINES})))
+        return [b"".join(b.text for b in read_blocks(file, 0, 10**6, archives)) for file in files]
+
+    assert (texts(archives=False), texts(archives=True)) == ([LINES, LINES, b""], [b"", b"", LINES])
 
 
 def _flip_a_checksum_bit(payload: bytes) -> bytes:
@@ -171,9 +191,9 @@ _ARCHIVE = tar_bytes({"a.json": b"{}\n", "b.json": LINES})
     ],
 )
 def test_a_damaged_file_gives_only_its_damage(payload):
-    (line,) = read_lines(io.BytesIO(payload), 0, len(payload))
-    assert line.damage and line.text is None
+    (block,) = read_blocks(io.BytesIO(payload), 0, len(payload))
+    assert block.damage and block.text is None
 
 
 def test_an_archive_without_members_is_empty_and_not_damaged():
-    assert list(read_lines(io.BytesIO(tar_gz({})), 0, 1)) == []
+    assert list(read_blocks(io.BytesIO(tar_gz({})), 0, 1)) == []

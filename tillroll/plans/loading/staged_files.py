@@ -4,7 +4,7 @@ Each job reads the folder ``staging_dir``. Without one, it first writes the uplo
 ``staged_files`` table to a new staging folder in scratch space.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import run_together
@@ -58,7 +58,7 @@ def json_gzip_source(
 
     They land in ``loose_files_landing``, which also reports damaged files and rejected lines.
     """
-    lines = _staged_lines(spark, data_dir, staging_dir).where(~_in_archive())
+    lines = _staged_lines(spark, data_dir, staging_dir, archives=False)
     target = Warehouse.for_output(spark, output_dir)
     landing = target.replace("loose_files_landing", lines, partition_by=["outcome"])
     return documents(landing).select("file_name", "export_name", *document_summary())
@@ -73,24 +73,22 @@ def json_tar_source(
 ) -> DataFrame:
     """The documents in the ``.json`` members of the gzipped tar archives.
 
-    They land in ``archives_landing``, which also reports rejected lines and every damaged file,
-    since what a damaged file held can't be told for sure.
+    They land in ``archives_landing``, which also reports rejected lines, damaged archives, and
+    files too damaged to tell what they are.
     """
-    lines = _staged_lines(spark, data_dir, staging_dir).where(_in_archive() | F.isnotnull("damage"))
+    lines = _staged_lines(spark, data_dir, staging_dir, archives=True)
     target = Warehouse.for_output(spark, output_dir)
     landing = target.replace("archives_landing", lines, partition_by=["outcome"])
     return documents(landing).select("file_name", "member_name", *document_summary())
 
 
-def _staged_lines(spark: SparkSession, data_dir: str, staging_dir: str | None) -> DataFrame:
+def _staged_lines(
+    spark: SparkSession, data_dir: str, staging_dir: str | None, archives: bool | None = None
+) -> DataFrame:
     if staging_dir is None:
         staging_dir = scratch_folder(spark, "staging")
         stage_files(read_table(spark, data_dir, "staged_files"), staging_dir)
-    return read_staged_lines(spark, staging_dir)
-
-
-def _in_archive() -> Column:
-    return F.isnotnull("member_name")
+    return read_staged_lines(spark, staging_dir, archives=archives)
 
 
 def _describe(table: Table, rows: DataFrame) -> DataFrame:

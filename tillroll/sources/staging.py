@@ -7,7 +7,9 @@ from itertools import chain
 from typing import BinaryIO
 from urllib.parse import quote, unquote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -15,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillroll.sizing import MIB, estimated_bytes, shuffle_partitions, spread, task_count
 from tillroll.sources.documents import parse_lines
 from tillroll.sources.filesystem import FileSystem, open_in_task
-from tillroll.sources.unpacking import READ_BYTES, read_lines
+from tillroll.sources.unpacking import READ_BYTES, read_blocks
 
 DAMAGED = "damaged"
 
@@ -23,7 +25,7 @@ DAMAGED = "damaged"
 LARGE_FILE_BOUNDS = (MIB, 64 * MIB)
 
 BATCH_BYTES = 8 * MIB
-BATCH_LINES = 50_000
+BATCH_BLOCKS = 10_000
 
 _LINE_SCHEMA = pa.schema(
     {
@@ -63,13 +65,18 @@ def stage_files(uploads: DataFrame, staging_dir: str) -> None:
 
 
 def read_staged_lines(
-    spark: SparkSession, staging_dir: str, *, large_file_bytes: int | None = None
+    spark: SparkSession,
+    staging_dir: str,
+    *,
+    archives: bool | None = None,
+    large_file_bytes: int | None = None,
 ) -> DataFrame:
     """Unpack and parse every line of the plain, gzip and gzipped tar files in a staging folder.
 
     Each row has ``export_name``, ``file_name``, ``member_name`` (null outside archives),
     ``byte_offset`` and the columns of ``parse_lines``. A file that can't be unpacked to its end
-    gives only one row, with the outcome ``damaged`` and the reason in ``damage``.
+    gives only one row, with the outcome ``damaged`` and the reason in ``damage``. With
+    ``archives`` true or false, only archives or only other files are unpacked.
     """
     root = FileSystem(spark, staging_dir).qualified(staging_dir)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
@@ -79,21 +86,24 @@ def read_staged_lines(
     large_file_bytes = large_file_bytes or min(max(total_bytes // tasks, least), most)
     is_large = F.col("length") > large_file_bytes
 
-    lines = _small_file_lines(files.where(~is_large).coalesce(tasks), root)
+    lines = _small_file_lines(files.where(~is_large).coalesce(tasks), root, archives)
     if files.where(is_large).coalesce(tasks).count():
-        large_lines = _large_file_lines(files.where(is_large), root, large_file_bytes)
+        large_lines = _large_file_lines(files.where(is_large), root, archives, large_file_bytes)
         lines = lines.unionByName(large_lines)
     parsed = parse_lines(lines.withColumn("doc", F.col("doc").cast("string")))
     is_damaged = F.col("damage").isNotNull()
     return parsed.withColumn("outcome", F.when(is_damaged, DAMAGED).otherwise(F.col("outcome")))
 
 
-def _small_file_lines(files: DataFrame, root: str) -> DataFrame:
+def _small_file_lines(files: DataFrame, root: str, archives: bool | None) -> DataFrame:
     """Spark reads small files whole, and their lines are parsed where they were unpacked."""
-    return _unpack(files.selectExpr("path", "0 AS start", "length AS stop", "content"), root)
+    whole = files.selectExpr("path", "0 AS start", "length AS stop", "content")
+    return _unpack(whole, root, archives)
 
 
-def _large_file_lines(files: DataFrame, root: str, range_bytes: int) -> DataFrame:
+def _large_file_lines(
+    files: DataFrame, root: str, archives: bool | None, range_bytes: int
+) -> DataFrame:
     """Large files are streamed, a byte range to a task.
 
     One task has to inflate a whole gzip file, so the lines are dealt out again before the far
@@ -103,30 +113,48 @@ def _large_file_lines(files: DataFrame, root: str, range_bytes: int) -> DataFram
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))
     ranges = files.select("path", F.explode(starts).alias("start"))
     ranges = ranges.withColumn("stop", F.col("start") + range_bytes).repartition(tasks)
-    return _unpack(ranges, root).repartition(tasks, "file_name", "member_name", "byte_offset")
+    lines = _unpack(ranges, root, archives)
+    return lines.repartition(tasks, "file_name", "member_name", "byte_offset")
 
 
-def _unpack(ranges: DataFrame, root: str) -> DataFrame:
+def _unpack(ranges: DataFrame, root: str, archives: bool | None) -> DataFrame:
     """The lines of each byte range of a file under ``root``, passed on in bounded batches."""
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, n_bytes = [], 0
+        blocks, n_bytes = [], 0
         for piece in chain.from_iterable(batch.to_pylist() for batch in batches):
             names = _export_and_file_name(piece["path"].removeprefix(f"{root}/"))
             with _open(piece["path"], piece.get("content")) as file:
-                for line in read_lines(file, piece["start"], piece["stop"]):
-                    rows.append((*names, *line))
-                    n_bytes += len(line.text or b"")
-                    if n_bytes >= BATCH_BYTES or len(rows) >= BATCH_LINES:
-                        yield _to_batch(rows)
-                        rows, n_bytes = [], 0
-        yield _to_batch(rows)
+                for block in read_blocks(file, piece["start"], piece["stop"], archives):
+                    blocks.append((*names, *block))
+                    n_bytes += len(block.text or b"")
+                    if n_bytes >= BATCH_BYTES or len(blocks) >= BATCH_BLOCKS:
+                        yield _split_lines(blocks)
+                        blocks, n_bytes = [], 0
+        if blocks:
+            yield _split_lines(blocks)
 
     return ranges.mapInArrow(unpack, from_arrow_schema(_LINE_SCHEMA))
 
 
-def _to_batch(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_LINE_SCHEMA)))
+def _split_lines(rows: list[tuple]) -> pa.RecordBatch:
+    """Turn rows that hold blocks into rows that hold lines, all at once and without line ends."""
+    blocks = pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_LINE_SCHEMA)))
+    pieces = pc.split_pattern(_without_suffix(blocks["doc"].fill_null(b""), b"\n"), b"\n")
+    texts, owners = pieces.flatten(), pieces.value_parent_indices().to_numpy()
+    sizes = pc.binary_length(texts).to_numpy() + 1
+    starts = np.cumsum(sizes) - sizes
+    in_block = starts - starts[pieces.offsets.to_numpy()[owners]]
+
+    lines = blocks.drop_columns("doc").take(owners)
+    columns = dict(zip(lines.column_names, lines.columns))
+    columns["byte_offset"] = pc.add(lines["byte_offset"], in_block)
+    columns["doc"] = pc.if_else(lines["damage"].is_null(), _without_suffix(texts, b"\r"), None)
+    return pa.record_batch(columns, schema=_LINE_SCHEMA)
+
+
+def _without_suffix(texts: pa.Array, byte: bytes) -> pa.Array:
+    return pc.if_else(pc.ends_with(texts, byte), pc.binary_slice(texts, 0, -1), texts)
 
 
 def _open(path: str, content: bytes | None) -> BinaryIO:

@@ -1,9 +1,10 @@
-"""Unpacks one export file inside a task, in constant memory.
+"""Unpacks one export file inside a task, in bounded memory and in blocks of whole lines.
 
 The content decides the format, because tar archives arrive named like gzipped JSON.
 """
 
 import gzip
+import math
 import tarfile
 import zlib
 from collections.abc import Iterator
@@ -13,9 +14,12 @@ GZIP_MAGIC = b"\x1f\x8b"
 READ_BYTES = 1024 * 1024
 DAMAGE = (EOFError, gzip.BadGzipFile, zlib.error, tarfile.TarError)
 
+# Up to this much text is held until a packed file has proved whole. More is unpacked a second time.
+HELD_BYTES = 64 * READ_BYTES
 
-class Line(NamedTuple):
-    """A line without its line end, or, with only ``damage`` set, why a file gave no lines."""
+
+class Block(NamedTuple):
+    """Whole lines and where they begin, or, with only ``damage`` set, why a file gave none."""
 
     member_name: str | None = None
     byte_offset: int | None = None
@@ -36,50 +40,49 @@ class _StrictHeader(tarfile.TarInfo):
             raise tarfile.ReadError(str(error)) from error
 
 
-def read_lines(file: BinaryIO, start: int, end: int) -> Iterator[Line]:
+def read_blocks(
+    file: BinaryIO, start: int, end: int, archives: bool | None = None
+) -> Iterator[Block]:
     """The lines that belong to the bytes from ``start`` up to ``end`` of a seekable file.
 
     A line of a plain file belongs to the range in which it begins. Gzip can't be entered midway,
-    so all of its lines belong to the first range.
+    so all of its lines belong to the first range. With ``archives`` true or false, only archives or
+    only other files are read, and the rest are left after their first block.
     """
-    if file.read(len(GZIP_MAGIC)) != GZIP_MAGIC:
-        yield from _plain_lines(file, start, end)
-    elif start == 0:
-        yield from _packed_lines(file)
-
-
-def _plain_lines(file: BinaryIO, start: int, end: int) -> Iterator[Line]:
-    file.seek(max(start - 1, 0))
-    if start > 0:
-        file.readline()
-    for line in _split(file, None, file.tell()):
-        if line.byte_offset >= end:
-            return
-        yield line
-
-
-def _packed_lines(file: BinaryIO) -> Iterator[Line]:
-    # A damaged file must give no lines at all, so it is unpacked once just to reach its end.
+    if file.read(len(GZIP_MAGIC)) == GZIP_MAGIC:
+        if start == 0:
+            yield from _packed_blocks(file, archives)
+    elif not archives:
+        file.seek(max(start - 1, 0))
+        if start > 0:
+            file.readline()
+        yield from _split(file, None, file.tell(), end)
+
+
+def _packed_blocks(file: BinaryIO, archives: bool | None) -> Iterator[Block]:
+    """A damaged file must give no lines at all, so none is passed on before its end is reached."""
+    held, n_bytes = [], 0
     try:
-        for _ in _streams(file):
-            pass
+        for block in _inflate(file, archives):
+            n_bytes += len(block.text)
+            if n_bytes <= HELD_BYTES:
+                held.append(block)
     except DAMAGE as error:
-        yield Line(damage=str(error))
-        return
-    for member_name, stream in _streams(file):
-        yield from _split(stream, member_name)
+        yield Block(damage=str(error))
+    else:
+        yield from held if n_bytes <= HELD_BYTES else _inflate(file, archives)
 
 
-def _streams(file: BinaryIO) -> Iterator[tuple[str | None, BinaryIO]]:
-    """The JSON members of a gzipped archive by name, or the one nameless stream of other gzip."""
+def _inflate(file: BinaryIO, archives: bool | None) -> Iterator[Block]:
+    """The blocks of the JSON members of a gzipped archive, or of the content of other gzip."""
     file.seek(0)
     with gzip.GzipFile(fileobj=file, mode="rb") as unpacked:
         is_archive = _is_tar_header(unpacked.read(tarfile.BLOCKSIZE))
+        if archives not in (None, is_archive):
+            return
         unpacked.seek(0)
-        if is_archive:
-            yield from _json_members(unpacked)
-        else:
-            yield None, unpacked
+        for member_name, stream in _json_members(unpacked) if is_archive else [(None, unpacked)]:
+            yield from _split(stream, member_name)
         while unpacked.read(READ_BYTES):
             pass
 
@@ -102,7 +105,11 @@ def _is_tar_header(block: bytes) -> bool:
     return True
 
 
-def _split(stream: BinaryIO, member_name: str | None, offset: int = 0) -> Iterator[Line]:
-    for raw in stream:
-        yield Line(member_name, offset, raw.removesuffix(b"\n").removesuffix(b"\r"))
-        offset += len(raw)
+def _split(
+    stream: BinaryIO, member_name: str | None, offset: int = 0, end: float = math.inf
+) -> Iterator[Block]:
+    while offset < end and (text := stream.read(min(READ_BYTES, end - offset))):
+        if not text.endswith(b"\n"):
+            text += stream.readline()
+        yield Block(member_name, offset, text)
+        offset += len(text)
