@@ -31,6 +31,9 @@ OUTCOMES = {
     '{"a": 1},5]': "rejected",
     '{"a": 1,}': "rejected",
     '{"a": NaN}': "rejected",
+    '{"a": [1, 1e400]}': "landed",
+    '{"a": 01e400}': "rejected",
+    '{"a": 1, 1e400: 2}': "rejected",
     "{'a': 1}": "rejected",
 }
 
@@ -41,12 +44,19 @@ CONVERSIONS = {
         '" a "': " a ",
         '""': "",
         "12345678901234567890123": "12345678901234567890123",
+        "9" * 40: "9" * 40,
+        "-1e400": "-1e400",
+        f'"\\" :{"9" * 40},"': f'" :{"9" * 40},',
     },
     FLAG: {"true": True, '"false"': False, '"yes"': None, '"TRUE"': None, "1": None},
     MONEY: {
         "2.675": Decimal("2.68"),
         '"-0.005"': Decimal("-0.01"),
         "1e2": Decimal("100.00"),
+        '"1e00002"': Decimal("100.00"),
+        "1e-99999999999": Decimal("0.00"),
+        "1e99999999999": None,
+        "0.004" + "9" * 40: Decimal("0.00"),
         '"9999999999999999.99"': Decimal("9999999999999999.99"),
         '"9999999999999999.995"': None,
         '"12,50"': None,
@@ -110,6 +120,15 @@ def test_landing_keeps_whole_documents_and_sets_other_lines_aside(spark, make_da
     )
 
 
+def test_an_oversized_number_lands_with_all_its_digits_and_its_line(spark, make_data, output_dir):
+    line = f'{{"a":[1.5,{"7" * 40}],"b":"x,1e400]","c":1e400}}'
+    json_landing(spark, make_data(brand_docs=export_lines(line)), output_dir=output_dir)
+    assert_rows(
+        Warehouse(spark, output_dir).read("brands_landing").selectExpr("doc", "to_json(document)"),
+        [(line, f'{{"a":[1.5,"{"7" * 40}"],"b":"x,1e400]","c":"1e400"}}')],
+    )
+
+
 def test_a_strict_load_fails_before_it_touches_the_landing_tables(spark, make_data, output_dir):
     clean = make_data(user_docs=export_lines(document("u"), ""))
     json_landing(spark, clean, output_dir=output_dir, strict=True)

@@ -7,6 +7,9 @@ The expressions are SQL text because a load projects dozens of them at once, and
 text far faster than Python can assemble the same columns call by call.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -14,7 +17,18 @@ from pyspark.sql.types import DataType
 from tillroll.model import COUNT, DAY, FLAG, MOMENT, MONEY, TEXT
 
 # ASCII digits with an optional sign, fraction and exponent. No padding, currency or commas.
-NUMBER_PATTERN = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]{1,3})?\z"
+_MANTISSA = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+NUMBER_PATTERN = _MANTISSA + r"(?:[eE][+-]?0*[0-9]{1,3})?\z"
+
+# A decimal would spell out all the zeros of such a number, so it is read through a double.
+VAST_EXPONENT_PATTERN = _MANTISSA + r"[eE][+-]?[0-9]+\z"
+
+# A bare JSON number in the place of a value.
+_BARE_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=\s*+[,}\]])"
+
+# How a bare number begins that a variant would round or overflow: it has over 38 digits, or it has
+# an exponent and more digits or range than a double.
+_OVERSIZED = r"-?(?:(?:\.?[0-9]){39}|[0-9.]{16,}+[eE]|[0-9.]++[eE][+-]?[0-9]{3})"
 
 # The epoch milliseconds of the years 1 to 9999, which dates and timestamps can hold.
 FIRST_MILLISECOND = -62_135_596_800_000
@@ -52,7 +66,11 @@ def convert(text: str, data_type: DataType, money_scale: int = MONEY.scale) -> s
 
 def _decimal(text: str, precision: int, scale: int) -> str:
     number = f"try_cast({text} AS decimal({precision}, {scale}))"
-    return f"CASE WHEN {text} RLIKE r'{NUMBER_PATTERN}' THEN {number} END"
+    extreme = f"try_cast(try_cast({text} AS double) AS decimal({precision}, {scale}))"
+    return (
+        f"CASE WHEN {text} RLIKE r'{NUMBER_PATTERN}' THEN {number} "
+        f"WHEN {text} RLIKE r'{VAST_EXPONENT_PATTERN}' THEN {extreme} END"
+    )
 
 
 def _whole_number(text: str) -> str:
@@ -67,6 +85,19 @@ def _epoch_timestamp(text: str) -> str:
     )
 
 
+def quote_oversized_numbers(json: str) -> Column:
+    """JSON text with quotes around the numbers that a variant can't hold; null if it has none."""
+    other_tokens = rf'(?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!{_OVERSIZED})[-+.0-9eE]++)*+'
+    quoted = F.regexp_replace(json, rf"\G({other_tokens})({_BARE_NUMBER})", '$1"$2"')
+    return F.when(F.col(json).rlike(rf"[:,\[]\s*+{_OVERSIZED}"), F.nullif(quoted, F.col(json)))
+
+
+def quote_numbers_of(json: str, keys: Sequence[str]) -> Column:
+    """JSON text with quotes around the bare numbers of ``keys``, which keeps them as written."""
+    names = "|".join(map(re.escape, keys))
+    return F.regexp_replace(json, rf'("(?:{names})"\s*+:\s*+)({_BARE_NUMBER})', '$1"$2"')
+
+
 def members(document: str) -> Column:
     """An object's keys and values as a map; null if the value is no object."""
     return F.try_variant_get(document, "$", "map<string,variant>")

@@ -70,9 +70,9 @@ def recent_month_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def items_with_brand_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line with the greatest name that the catalogue has for its barcode, or null."""
+    """Each line beside every distinct name that the catalogue has for its barcode, or null."""
     items, brands = read_tables(spark, data_dir, "receipt_items", "brands")
-    names = brands.groupBy("barcode").agg(F.max("name").alias("brand_name"))
+    names = brands.selectExpr("barcode", "name AS brand_name").dropna().distinct()
     named = balanced_join(items.select(*LINE_COLUMNS), names, "barcode", "left")
     return named.select(*LINE_COLUMNS, "brand_name")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.json_values import json_type, key_count
+from tillroll.functions.json_values import json_type, key_count, quote_numbers_of
 from tillroll.model import (
     BRAND_EXPORT,
     BRANDS,
@@ -17,7 +17,8 @@ from tillroll.model import (
     Field,
 )
 from tillroll.operators.normalize import flatten_items, typed_rows
-from tillroll.sources.documents import read_documents
+from tillroll.sizing import spread
+from tillroll.sources.documents import LANDED, parse_lines, read_documents
 from tillroll.sources.warehouse import Warehouse
 
 __all__ = [
@@ -32,7 +33,7 @@ __all__ = [
 
 def item_list_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each element of each exported item list, with its JSON type and number of keys."""
-    documents = read_documents(Warehouse(spark, data_dir), RECEIPT_EXPORT)
+    documents = read_documents(Warehouse(spark, data_dir), RECEIPT_EXPORT, keep_digits=False)
     return flatten_items(documents, ["line_id"]).select(
         "line_id",
         "receipt_id",
@@ -58,8 +59,10 @@ def receipt_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receipt_totals_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exported receipt's spend and item count as loaded, beside the text they came from."""
-    documents = read_documents(Warehouse(spark, data_dir), RECEIPT_EXPORT)
     typed = RECEIPTS.pick("total_spent", "purchased_item_count")
+    lines = spread(Warehouse(spark, data_dir).read(RECEIPT_EXPORT.lines_table))
+    quoted = lines.withColumn("doc", quote_numbers_of("doc", [field.path for field in typed]))
+    documents = parse_lines(quoted).where(F.col("outcome") == LANDED)
     written = (Field(f"{field.name}_as_written", field.path) for field in typed)
     return typed_rows(documents, (*typed, *written), ["line_id"])
 

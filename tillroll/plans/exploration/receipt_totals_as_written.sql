@@ -1,11 +1,15 @@
--- Spark writes a bare number without the zeros at the end of its fraction.
+-- A bare number is put in quotes first, because parsing it would lose how it was written.
 SELECT
     line_id,
     total_spent,
     purchased_item_count,
-    regexp_replace(document -> '$.totalSpent', '\.0$', '') ->> '$' AS total_spent_as_written,
-    regexp_replace(document -> '$.purchasedItemCount', '\.0$', '') ->> '$'
-        AS purchased_item_count_as_written
+    quoted ->> '$.totalSpent' AS total_spent_as_written,
+    quoted ->> '$.purchasedItemCount' AS purchased_item_count_as_written
 FROM typed_receipts
-JOIN export_lines USING (line_id)
-WHERE export_name = 'receipts'
+JOIN (
+    SELECT line_id, regexp_replace(
+        document, '("(?:totalSpent|purchasedItemCount)"\s*:\s*)(-?[0-9][^\s,}]*)', '\1"\2"', 'g'
+    ) AS quoted
+    FROM export_lines
+    WHERE export_name = 'receipts'
+) USING (line_id)

@@ -17,7 +17,10 @@ __all__ = ["json_key_profile", "json_cast_failures"]
 def json_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types in each export and in the item lists, and which keys are loaded."""
     source = Warehouse(spark, data_dir)
-    profiles = (_key_profile(read_documents(source, export), export) for export in EXPORTS)
+    profiles = (
+        _key_profile(read_documents(source, export, keep_digits=False), export)
+        for export in EXPORTS
+    )
     return reduce(DataFrame.unionByName, profiles)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.errors import RejectedLineError
-from tillroll.functions.json_values import key_count, text_at
+from tillroll.functions.json_values import key_count, quote_oversized_numbers, text_at
 from tillroll.functions.text import has_text
 from tillroll.model import ID_PATH, Export
 from tillroll.sizing import spread
@@ -19,26 +19,32 @@ WITHOUT_ID = "without_id"
 # The line is therefore parsed inside an array, ahead of its own checksum: only if the checksum
 # comes out as the second element was the line exactly one value. The explode keeps Spark from
 # copying the parse into every later filter.
-_PARSE = "explode(array(try_parse_json(concat('[', doc, ',', xxhash64(doc), ']'))))"
+_PARSE = """explode(array(
+    try_parse_json(concat('[', coalesce(_quoted, doc), ',', xxhash64(doc), ']'))))"""
 _DOCUMENT = r"""
     CASE WHEN try_variant_get(_parsed, '$[1]', 'bigint') = xxhash64(doc)
           AND doc RLIKE r'\A\s*\{' AND is_valid_utf8(doc)
          THEN try_variant_get(_parsed, '$[0]') END"""
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, keep_digits: bool = True) -> DataFrame:
     """Parse the text column ``doc`` of a batch or a stream, adding ``document`` and ``outcome``.
 
     A line that is one well-formed JSON object is ``landed`` and moves to the variant column
     ``document``. Any other line keeps its text in ``doc`` and is ``blank`` or ``rejected``.
+
+    A number too large for a variant lands as the string of its digits, and its line keeps its text
+    as well. Without ``keep_digits`` it stays a number and is rounded.
     """
     is_document = F.col("document").isNotNull()
     outcome = F.when(is_document, LANDED).when(has_text("doc"), REJECTED).otherwise(BLANK)
+    text = F.when(~is_document | F.isnotnull("_quoted"), F.make_valid_utf8("doc"))
     return (
-        lines.withColumn("_parsed", F.expr(_PARSE))
+        lines.withColumn("_quoted", F.when(F.lit(keep_digits), quote_oversized_numbers("doc")))
+        .withColumn("_parsed", F.expr(_PARSE))
         .withColumn("document", F.expr(_DOCUMENT))
-        .withColumns({"outcome": outcome, "doc": F.when(~is_document, F.make_valid_utf8("doc"))})
-        .drop("_parsed")
+        .withColumns({"outcome": outcome, "doc": text})
+        .drop("_quoted", "_parsed")
     )
 
 
@@ -53,9 +59,9 @@ def document_summary() -> list[Column]:
     return [doc_id.alias("doc_id"), key_count("document").alias("n_keys")]
 
 
-def read_documents(source: Warehouse, export: Export) -> DataFrame:
+def read_documents(source: Warehouse, export: Export, keep_digits: bool = True) -> DataFrame:
     """An export's documents, parsed on the fly for jobs that only look at them."""
-    return documents(parse_lines(spread(source.read(export.lines_table))))
+    return documents(parse_lines(spread(source.read(export.lines_table)), keep_digits))
 
 
 def require_no_rejected_lines(source: Warehouse, export: Export) -> None:
