@@ -233,6 +233,16 @@ def test_misreads_abbreviations_and_generic_words_are_no_brands(spark, make_data
     assert_rows(discover_brand_names(spark, data), [("zorbo farms", 12, 2, "zorbo farms mint")])
 
 
+def test_a_brand_may_be_short_or_long_or_begin_with_a_digit(spark, make_data):
+    planted, names = ["7up", "3m", "jo", "mo", "old mill creek farms"], ["Acme", "Bolt"]
+    data = make_data(
+        brands=[{"barcode": name, "name": name} for name in names],
+        receipt_items=[{"barcode": name, "description": f"{name} mint tea"} for name in names]
+        + [{"description": f"{name} {word}"} for name in planted for word in ("mint", "tea")] * 2,
+    )
+    assert_rows(discover_brand_names(spark, data), [(n, 4, 2, f"{n} mint") for n in planted])
+
+
 @pytest.mark.parametrize(
     "job",
     [

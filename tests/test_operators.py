@@ -128,6 +128,12 @@ def test_a_month_is_cut_to_its_leaders_before_the_shuffle(spark):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_a_month_can_have_thousands_of_leaders(spark):
+    scores = spark.range(30_000).selectExpr("0 AS scan_month", "id", "id AS n")
+    leaders = top_k_per_month(scores, "id", "n", 2000).select("id", "rank")
+    assert_rows(leaders, [(30_000 - rank, rank) for rank in range(1, 2001)])
+
+
 @pytest.mark.parametrize("settings", [{}, FIXED_TASKS], ids=["one task", "many tasks"])
 def test_components_span_long_paths_and_stars(spark, settings):
     path = [f"p{n}" for n in Random(1).sample(range(300), 300)]

@@ -6,10 +6,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.sizing import shuffle_partitions
 from tillroll.sources.scratch import materialize
 
 # Up to this rank Spark cuts each group to its leaders in every task, before the shuffle.
-MAX_LEADERS = 1000
+EARLY_CUT_RANK = 1000
 
 # monotonically_increasing_id holds the partition above this bit, and the position in it below.
 POSITION_BITS = 33
@@ -27,10 +28,17 @@ def top_k(rows: DataFrame, measure: str, k: int, tiebreak: str) -> DataFrame:
 
 def top_k_per_month(scores: DataFrame, key: str, measure: str, k: int) -> DataFrame:
     """The ``k`` best rows of each ``scan_month``, numbered from 1 in the column ``rank``."""
-    if not 0 < k <= MAX_LEADERS:
-        raise ValueError(f"k must be from 1 to {MAX_LEADERS}, not {k}")
-    month = Window.partitionBy("scan_month").orderBy(*best_first(measure, key))
-    leaders = scores.withColumn("rank", F.row_number().over(month)).where(F.col("rank") <= k)
+    if k < 1:
+        raise ValueError(f"k must be positive, not {k}")
+
+    def cut(rows: DataFrame, *groups: Column | str) -> DataFrame:
+        group = Window.partitionBy(*groups).orderBy(*best_first(measure, key))
+        return rows.withColumn("rank", F.row_number().over(group)).where(F.col("rank") <= k)
+
+    if k > EARLY_CUT_RANK:
+        salt = F.pmod(F.xxhash64(key), F.lit(shuffle_partitions(scores.sparkSession)))
+        scores = cut(scores, "scan_month", salt)
+    leaders = cut(scores, "scan_month")
     return leaders.withColumn("rank", F.col("rank").cast("bigint"))
 
 

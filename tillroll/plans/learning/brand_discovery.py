@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import cleaned, has_text, words
 from tillroll.operators.choosing import most_voted
 from tillroll.operators.joins import balanced_join, unmatched_groups
-from tillroll.operators.name_matching import MAX_NAME_WORDS
 from tillroll.plans.cleansing.item_brands import (
     catalogue_names,
     counted_descriptions,
@@ -23,8 +22,8 @@ MIN_BRANDS_PER_GENERIC_WORD = 2
 # A name is a misread if a name one typing error away is on this many times more items.
 MISREAD_FACTOR = 3
 
-# What a name may look like: it starts with a letter and has 3 to 60 characters.
-NAME_PATTERN = r"(?s)\A\p{L}.{2,59}\z"
+# Shorter remains of two names are equal by chance too often to show that one is a misread.
+MIN_TELLING_FORM = 3
 
 
 def discover_brand_names(
@@ -33,9 +32,10 @@ def discover_brand_names(
     """Brand names that neither catalogue nor dictionary has, proposed from unmatched items.
 
     A description is a brand name followed by product words, and the catalogued items show which
-    words those are. So the one to three words ahead of an unmatched item's first product word are
-    taken for a name. Misreads and abbreviations of commoner names are weeded out, as are bare
-    endings like "farms". ``n_items``, ``n_descriptions`` and an example help to confirm the rest.
+    words those are. So all words ahead of an unmatched item's first product word are taken for a
+    name, whatever their number or shape. Names with too little evidence are weeded out, as are
+    misreads and abbreviations of commoner names and bare endings like "farms". ``n_items``,
+    ``n_descriptions`` and an example help to confirm the rest.
     """
     items, brands, dictionary = read_tables(
         spark, data_dir, "receipt_items", "brands", "brand_dictionary"
@@ -78,16 +78,17 @@ def _generic_words(named: DataFrame, used_words: Column) -> DataFrame:
 
 def _leading_names(unmatched: DataFrame, product_words: DataFrame) -> DataFrame:
     """The words ahead of the first product word, as ``name``, with the evidence for each."""
-    opening = F.posexplode(F.slice(words("text"), 1, MAX_NAME_WORDS + 1)).alias("place", "word")
-    openings = unmatched.select("text", "n_items", opening)
+    # A digest stands for the text, which would otherwise be copied for each of its words.
+    texts = unmatched.select("text", "n_items", F.unhex(F.md5("text")).alias("digest"))
+    placed = texts.select("digest", F.posexplode(words("text")).alias("place", "word"))
     name_lengths = (
-        balanced_join(openings, product_words, "word")
-        .groupBy("text", "n_items")
+        balanced_join(placed, product_words, "word")
+        .groupBy("digest")
         .agg(F.min("place").alias("n_words"))
     )
     return (
-        name_lengths.withColumn("name", F.expr("substring_index(text, ' ', n_words)"))
-        .where(F.col("name").rlike(NAME_PATTERN))
+        texts.join(name_lengths.where("n_words > 0"), "digest")
+        .withColumn("name", F.expr("substring_index(text, ' ', n_words)"))
         .groupBy("name")
         .agg(
             F.sum("n_items").alias("n_items"),
@@ -112,8 +113,7 @@ def _misreads(sightings: DataFrame) -> DataFrame:
     those shortened forms finds each name's commonest neighbor without comparing any pairs.
     """
     forms = (
-        sightings.where(F.col("name").rlike(NAME_PATTERN))
-        .groupBy("name")
+        sightings.groupBy("name")
         .agg(F.sum("n_items").alias("n_items"))
         .withColumn("form", _shortened_forms("name"))
     )
@@ -123,7 +123,12 @@ def _misreads(sightings: DataFrame) -> DataFrame:
 
 
 def _shortened_forms(name: str) -> Column:
-    """A generator of the name itself, and of it without each one letter or all inner vowels."""
+    """A generator of hashes: of the name, and of it without each one letter or all inner vowels."""
+
+    def telling(form: Column) -> Column:
+        return F.when(F.length(form) >= MIN_TELLING_FORM, F.xxhash64(form))
+
     places = F.sequence(F.lit(1), F.length(name) + 1)
-    one_less = F.transform(places, lambda place: F.overlay(name, F.lit(""), place, 1))
-    return F.explode(F.array_append(one_less, F.regexp_replace(name, "(?<=[^ ])[aeiou]", "")))
+    one_less = F.transform(places, lambda place: telling(F.overlay(name, F.lit(""), place, 1)))
+    without_vowels = telling(F.regexp_replace(name, "(?<=[^ ])[aeiou]", ""))
+    return F.explode(F.array_append(one_less, without_vowels))
