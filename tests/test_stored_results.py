@@ -2,14 +2,26 @@
 
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_rows, bag, document, export_lines, read_rows, stopping_at
+from tests import market
+from tests.support import (
+    arrow_table,
+    assert_rows,
+    bag,
+    document,
+    export_lines,
+    read_rows,
+    stopping_at,
+)
 from tillroll.model import TABLES
 from tillroll.plans.cleansing.catalogue import expand_brand_catalogue
 from tillroll.plans.cleansing.descriptions import standardize_descriptions
 from tillroll.plans.cleansing.duplicates import dedupe_users
+from tillroll.plans.cleansing.remediation import remediate_warehouse
 from tillroll.plans.loading.end_to_end import export_to_report
 from tillroll.plans.loading.merges import (
     enforce_unique_barcodes,
@@ -30,12 +42,49 @@ from tillroll.sources.warehouse import read_table
     ],
 )
 def test_a_merge_in_place_survives_a_stop_and_a_rerun(spark, awkward_dir, awkward_copy, job, table):
-    expected = bag(job(spark, awkward_dir).drop("outcome", "origin"))
+    smooth = job(spark, awkward_dir)
     with stopping_at(table), pytest.raises(OSError, match="stopped"):
         job(spark, awkward_copy, output_dir=awkward_copy)
     for _ in range(2):
-        job(spark, awkward_copy, output_dir=awkward_copy)
-        assert bag(read_table(spark, awkward_copy, table)) == expected
+        assert_rows(job(spark, awkward_copy, output_dir=awkward_copy), smooth)
+        assert bag(read_table(spark, awkward_copy, table)) == bag(smooth.drop("outcome", "origin"))
+
+
+def test_a_merge_rewrites_only_the_files_that_it_touches(spark, make_data, output_dir):
+    table = Path(output_dir, "receipts.parquet")
+    table.mkdir(parents=True)
+    for name, ids in {"old.parquet": ["a", None], "new 100%.parquet": ["b", "b", "c"]}.items():
+        pq.write_table(arrow_table("receipts", [{"receipt_id": i} for i in ids]), table / name)
+    data = make_data(receipt_docs=export_lines(document("b"), document("d")))
+    with stopping_at("receipts"), pytest.raises(OSError, match="stopped"):
+        upsert_receipts(spark, data, output_dir=output_dir)
+
+    assert_rows(
+        upsert_receipts(spark, data, output_dir=output_dir).select("receipt_id", "outcome"),
+        [("a", "kept"), (None, "kept"), ("b", "updated"), ("c", "kept"), ("d", "inserted")],
+    )
+    assert (table / "old.parquet").exists() and not (table / "new 100%.parquet").exists()
+
+
+def test_a_stopped_repair_is_completed_and_explains_what_it_holds(spark, make_data, output_dir):
+    data = make_data(**market.TABLES)
+    with pytest.raises(ValueError, match="must differ"):
+        remediate_warehouse(spark, data, output_dir=f"{data}/")
+    with stopping_at("receipts"), pytest.raises(OSError, match="stopped"):
+        remediate_warehouse(spark, data, output_dir=output_dir)
+    remediate_warehouse(spark, data, output_dir=output_dir)
+
+    assert {row["receipt_id"]: row["reason"] for row in read_rows(output_dir, "receipts_held")} == {
+        "r2": "spend_mismatch",
+        "r3": "count_mismatch",
+        "r4": "unknown_user",
+        None: "no_receipt_id,unknown_user",
+    }
+    before, after = (
+        {row["check_name"] for row in read_rows(f"{output_dir}/audit_{when}", "quality_alerts")}
+        for when in ("before", "after")
+    )
+    assert {"duplicate_user_id", "duplicate_barcode", "unknown_user"} <= before - after
 
 
 def test_items_merge_the_same_after_their_headers(spark, awkward_dir, output_dir):
@@ -106,6 +155,15 @@ def test_auditing_a_month_again_replaces_only_that_month(spark, make_data, outpu
     )
 
 
+def test_a_month_that_has_left_the_receipts_is_kept_but_not_shown(spark, make_data, output_dir):
+    receipts = [{"date_scanned": day} for day in ("2024-01-31", "2024-02-29")]
+    monthly_quality_trend(spark, make_data(receipts=receipts), output_dir=output_dir)
+    later = make_data(receipts=receipts[1:])
+    trend = monthly_quality_trend(spark, later, output_dir=output_dir, months="2024-02")
+    assert_rows(trend.select("scan_month", "previous_rate"), [(date(2024, 2, 1), None)] * 4)
+    assert len(read_rows(output_dir, "quality_history")) == 8
+
+
 def test_every_receipt_is_either_queued_or_passed(spark, awkward_dir, output_dir):
     queued = receipt_review_queue(spark, awkward_dir, output_dir=output_dir)
     passed = read_table(spark, output_dir, "receipts_passed")

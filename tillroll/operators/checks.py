@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tillroll.errors import DuplicateKeyError
 from tillroll.functions.numbers import ratio, sum_or_zero
+from tillroll.operators.choosing import most_voted
 from tillroll.operators.joins import balanced_join, distinct_keys, unmatched_groups
 from tillroll.operators.percentiles import above_percentile
+from tillroll.operators.reshaping import stack_columns
 
 
 def null_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -22,6 +24,28 @@ def null_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def missing_by_key(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """One row per column: how many rows miss it, and how those spread over the non-null keys.
+
+    ``keys_affected`` miss it on some row and ``keys_without_value`` on all. ``top_key`` misses it
+    most often, on ``top_key_rows`` rows; ties go to the smallest.
+    """
+    gaps = (F.count_if(F.isnull(column)).alias(column) for column in columns)
+    per_key = rows.groupBy(key).agg(F.count("*").alias("_n_rows"), *gaps)
+
+    def figures(column: str) -> dict[str, Column]:
+        n_gaps = F.when(F.isnotnull(key), F.col(column))
+        return {
+            "missing_rows": sum_or_zero(column),
+            "keys_affected": F.count_if(n_gaps > 0),
+            "keys_without_value": F.count_if(n_gaps == F.col("_n_rows")),
+            "top_key": F.when(F.max(n_gaps) > 0, most_voted(key, column)),
+            "top_key_rows": F.coalesce(F.max(n_gaps), F.lit(0)),
+        }
+
+    return per_key.select(stack_columns("column_name", {name: figures(name) for name in columns}))
+
+
 def null_rate(rows: DataFrame, column: str) -> DataFrame:
     """One row: ``pct``, the fraction of rows that lack the value; null for an empty table."""
     return rows.agg(ratio(F.count_if(F.isnull(column)), F.count("*")).alias("pct"))

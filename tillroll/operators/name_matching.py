@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import leading_words
+from tillroll.functions.text import leading_words, words
 from tillroll.operators.joins import balanced_join
 from tillroll.sizing import fits_broadcast
 from tillroll.sources.scratch import materialize
@@ -12,26 +12,35 @@ MAX_NAME_WORDS = 3
 
 
 def with_leading_name(
-    rows: DataFrame, text: str, names: DataFrame, output: str, max_words: int = MAX_NAME_WORDS
+    rows: DataFrame,
+    text: str,
+    names: DataFrame,
+    output: str,
+    max_words: int | None = MAX_NAME_WORDS,
 ) -> DataFrame:
     """Add ``output``: the longest name that equals the first whole words of ``text``, or null.
 
     ``text`` is a cleaned column, and ``names`` has distinct cleaned values in ``name``. Names of
-    more than ``max_words`` words never match. A dictionary too large to broadcast is matched
-    with the distinct beginnings first, so that the rows are shuffled once, not once per length.
+    more than ``max_words`` words never match, unless that is None. A dictionary too large to
+    broadcast is matched with the distinct beginnings first, so that the rows are shuffled once,
+    not once per length.
     """
-    rows = rows.withColumn("_lead", leading_words(text, max_words))
+    if max_words is None:
+        lengths = [n for (n,) in names.select(F.size(words("name"))).distinct().collect()]
+    else:
+        lengths = list(range(1, max_words + 1))
+    rows = rows.withColumn("_lead", leading_words(text, max(lengths, default=1)))
     if fits_broadcast(names):
-        return _match(rows, names, output, max_words).drop("_lead")
+        return _match(rows, names, output, lengths).drop("_lead")
     leads = materialize(rows.select("_lead").distinct(), "leading-words")
-    matched = _match(leads, names, output, max_words).where(F.isnotnull(output))
+    matched = _match(leads, names, output, lengths).where(F.isnotnull(output))
     return balanced_join(rows, matched, "_lead", "left").drop("_lead")
 
 
-def _match(rows: DataFrame, names: DataFrame, output: str, max_words: int) -> DataFrame:
+def _match(rows: DataFrame, names: DataFrame, output: str, lengths: list[int]) -> DataFrame:
     lookup = names.select(F.col("name").alias("_words"), F.col("name").alias("_name"))
     matched = rows.withColumn(output, F.lit(None).cast("string"))
-    for n_words in range(max_words, 0, -1):
+    for n_words in sorted(lengths, reverse=True):
         beginning = leading_words("_lead", n_words).alias("_words")
         keyed = matched.select("*", beginning)
         joined = balanced_join(keyed, lookup, "_words", "left", keys_from=rows.select(beginning))

@@ -13,15 +13,20 @@ from tillroll.functions.text import cleaned, has_text
 from tillroll.operators.choosing import most_frequent
 from tillroll.operators.graphs import follow_chains
 from tillroll.operators.joins import balanced_join, mark_matches, unmatched_groups
+from tillroll.options import text_list
 from tillroll.sources.warehouse import read_table, read_tables
 
 __all__ = [
     "placeholder_barcodes",
+    "detect_placeholder_barcodes",
     "repair_barcode_formats",
     "recover_item_barcodes",
     "barcode_correction_chains",
 ]
 
+# What tills print for a line that they can't identify.
+UNKNOWN_MARKERS = ("item not found", "unknown product")
+
 
 def placeholder_barcodes(
     spark: SparkSession, data_dir: str, *, placeholders: Sequence[str] = PLACEHOLDERS
@@ -34,7 +39,7 @@ def placeholder_barcodes(
     items, brands = read_tables(spark, data_dir, "receipt_items", "brands")
     status = (
         F.when(F.isnull("barcode"), "missing")
-        .when(F.col("barcode").isin(*placeholders), "placeholder")
+        .when(F.col("barcode").isin(text_list(placeholders)), "placeholder")
         .when(F.col("catalogued"), "catalogued")
         .otherwise("uncatalogued")
     )
@@ -42,6 +47,35 @@ def placeholder_barcodes(
     return marked.select(*items.columns, status.alias("barcode_status"))
 
 
+def detect_placeholder_barcodes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    markers: Sequence[str] = UNKNOWN_MARKERS,
+    threshold: float = 0.5,
+    min_receipts: int = 5,
+) -> DataFrame:
+    """The barcodes that stand for no product, found from their items' descriptions alone.
+
+    Such a barcode is on at least ``min_receipts`` receipts, and more than ``threshold`` of its
+    items have no description or one of the ``markers``, in any case and spacing.
+    """
+    items = read_table(spark, data_dir, "receipt_items").where(F.isnotnull("barcode"))
+    marked = [" ".join(marker.lower().split()) for marker in text_list(markers)]
+    return (
+        items.withColumn("text", cleaned("description"))
+        .groupBy("barcode")
+        .agg(
+            F.count("*").alias("n_items"),
+            F.count_distinct("receipt_id").alias("n_receipts"),
+            F.count_if(F.isnull("text")).alias("n_undescribed"),
+            F.count_if(F.col("text").isin(marked)).alias("n_marked"),
+        )
+        .withColumn("unnamed_share", F.expr("(n_undescribed + n_marked) / n_items"))
+        .where((F.col("unnamed_share") > threshold) & (F.col("n_receipts") >= min_receipts))
+    )
+
+
 def repair_barcode_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unmatched barcodes that are catalogued ones with padding added or leading zeros lost.
 

@@ -4,18 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.barcodes import is_real
-from tillroll.functions.text import cleaned
+from tillroll.functions.text import cleaned, words
 from tillroll.model import BRANDS, MONEY_TOTAL
 from tillroll.operators.choosing import most_frequent, most_voted
 from tillroll.operators.joins import balanced_join, distinct_keys, unmatched_groups
-from tillroll.operators.name_matching import with_leading_name
+from tillroll.operators.name_matching import MAX_NAME_WORDS, with_leading_name
 from tillroll.operators.ranking import best_first, number_rows
 from tillroll.plans.cleansing.item_brands import counted_descriptions, dictionary_names
 from tillroll.sizing import fits_broadcast
 from tillroll.sources.scratch import materialize
 from tillroll.sources.warehouse import Warehouse, read_table, read_tables
 
-__all__ = ["brand_labeling_worklist", "expand_brand_catalogue", "category_code_backfill"]
+__all__ = [
+    "brand_labeling_worklist",
+    "expand_brand_catalogue",
+    "category_code_backfill",
+    "shared_barcode_owners",
+]
 
 
 def brand_labeling_worklist(
@@ -54,15 +59,8 @@ def expand_brand_catalogue(
     items, brands, dictionary = read_tables(
         spark, data_dir, "receipt_items", "brands", "brand_dictionary"
     )
-    catalogued = distinct_keys(brands, "barcode").withColumn("catalogued", F.lit(True))
-    unknown = counted_descriptions(items.where(is_real()), catalogued).where(F.isnull("catalogued"))
-    votes = with_leading_name(unknown, "text", dictionary_names(dictionary), "name")
-    winners = most_frequent(votes, "barcode", "name", "n_items").where(F.isnotnull("name"))
-
     target = Warehouse.for_output(spark, output_dir)
-    additions = target.replace(
-        "brand_additions", winners.selectExpr("barcode", "name", "n_votes", "n_rows AS n_items")
-    )
+    additions = target.replace("brand_additions", catalogue_additions(items, brands, dictionary))
     expanded = brands.unionByName(additions.select("barcode", "name"), allowMissingColumns=True)
     target.replace("brands_expanded", expanded, BRANDS.schema)
     return additions
@@ -85,3 +83,69 @@ def category_code_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         "coalesce(category_code, usual_code) AS category_code",
         "category_code IS NULL AND usual_code IS NOT NULL AS was_filled",
     )
+
+
+def shared_barcode_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the brands that claim one barcode its items' descriptions speak for.
+
+    Each item supports the longest claimant that its description begins with. The claimant with
+    most items is the ``owner`` and the rest are ``misattributed``; on a tie all are ``undecided``.
+    """
+    brands, items = read_tables(spark, data_dir, "brands", "receipt_items")
+    claims = brands.select("barcode", cleaned("name").alias("brand")).dropna().distinct()
+    lengths = F.collect_set(F.size(words("brand"))).alias("name_lengths")
+    shared = claims.groupBy("barcode").agg(F.count("*").alias("n"), lengths).where("n > 1")
+    shared = materialize(shared.drop("n"), "shared-barcodes")
+    claims = materialize(balanced_join(claims, shared, "barcode", "left_semi"), "claims")
+
+    support = _support(items, claims, shared)
+    tallies = claims.join(support, ["barcode", "brand"], "left").fillna({"n_items": 0})
+    tallies = materialize(tallies, "claim-tallies")
+    levels = tallies.groupBy("barcode", "n_items").count()
+    tops = levels.groupBy("barcode").agg(F.max(F.struct("n_items", "count")).alias("top"))
+    verdict = (
+        F.when(F.col("top.count") > 1, "undecided")
+        .when(F.col("n_items") == F.col("top.n_items"), "owner")
+        .otherwise("misattributed")
+    )
+    judged = balanced_join(tallies, tops, "barcode")
+    return judged.select(*tallies.columns, verdict.alias("verdict"))
+
+
+def catalogue_additions(
+    items: DataFrame,
+    brands: DataFrame,
+    dictionary: DataFrame,
+    max_words: int | None = MAX_NAME_WORDS,
+) -> DataFrame:
+    """Each real, uncatalogued barcode with the dictionary name that begins most of its items."""
+    catalogued = distinct_keys(brands, "barcode").withColumn("catalogued", F.lit(True))
+    unknown = counted_descriptions(items.where(is_real()), catalogued).where(F.isnull("catalogued"))
+    votes = with_leading_name(unknown, "text", dictionary_names(dictionary), "name", max_words)
+    winners = most_frequent(votes, "barcode", "name", "n_items").where(F.isnotnull("name"))
+    return winners.selectExpr("barcode", "name", "n_votes", "n_rows AS n_items")
+
+
+def _support(items: DataFrame, claims: DataFrame, shared: DataFrame) -> DataFrame:
+    """``n_items`` and ``total_spend`` of each claim that has any.
+
+    Each spelling looks its own beginnings up, so items are never paired with all claimants.
+    """
+    lines = items.select("barcode", "description", "final_price")
+    spellings = (
+        balanced_join(lines, shared, "barcode")
+        .groupBy("barcode", "description", "name_lengths")
+        .agg(F.count("*").alias("n"), F.sum("final_price").alias("spend"))
+        .withColumn("text", cleaned("description"))
+        .withColumn("n_words", F.explode("name_lengths"))
+        .withColumn("brand", F.expr("substring_index(text, ' ', n_words)"))
+    )
+    claim = F.struct("barcode", "brand").alias("claim")
+    beginnings = spellings.select(claim, "description", "n", "spend")
+    return (
+        balanced_join(beginnings, claims.select(claim), "claim", "left_semi")
+        .groupBy("claim.barcode", "description", "n", "spend")
+        .agg(F.max("claim.brand").alias("brand"))
+        .groupBy("barcode", "brand")
+        .agg(F.sum("n").alias("n_items"), F.sum("spend").cast(MONEY_TOTAL).alias("total_spend"))
+    )

@@ -12,6 +12,7 @@ from tillroll.model import MONEY_TOTAL, STATUS
 from tillroll.operators.checks import all_null, surplus_rows
 from tillroll.operators.joins import balanced_join, distinct_keys, within_key_range
 from tillroll.operators.reshaping import stack_columns, stack_frames
+from tillroll.options import text_list
 from tillroll.plans.quality.findings import receipt_findings
 from tillroll.plans.quality.missing_values import PRODUCT_AND_PRICE, is_processed
 from tillroll.sources.scratch import cached
@@ -69,13 +70,15 @@ def monthly_quality_trend(
     """Four failure rates of receipts for every scan month, beside those of the month before.
 
     Results are kept in ``quality_history``, one partition per month. ``months``, written like
-    ``2024-03``, audits only those again and leaves the rest of the history as it is.
+    ``2024-03``, audits only those again and leaves the rest of the history as it is. A month that
+    receipts no longer has stays in the history, but is neither returned nor compared with.
     """
     users, receipts, items = read_tables(spark, data_dir, "users", "receipts", "receipt_items")
     scan_month = month_start("date_scanned")
     receipts = receipts.where(F.isnotnull("date_scanned"))
+    current_months = receipts.select(scan_month.alias("scan_month")).distinct()
     if months:
-        first_days = [date.fromisoformat(f"{month}-01") for month in months]
+        first_days = [date.fromisoformat(f"{month}-01") for month in text_list(months)]
         span = F.col("date_scanned").between(min(first_days), F.last_day(F.lit(max(first_days))))
         receipts = receipts.where(span & scan_month.isin(first_days))
         items = within_key_range(items, receipts, "receipt_id")
@@ -93,7 +96,8 @@ def monthly_quality_trend(
     target = Warehouse.for_output(spark, output_dir)
     history = target.replace_partitions("quality_history", results, "scan_month")
 
-    # A check has one row per calendar month, so its window stays small.
+    # There is one row per calendar month, so the broadcast and each check's window stay small.
+    history = history.join(F.broadcast(current_months), "scan_month", "left_semi")
     by_month = Window.partitionBy("check_name").orderBy("scan_month")
     follows_on = F.lag("scan_month").over(by_month) == F.add_months("scan_month", -1)
     return history.withColumn("previous_rate", F.when(follows_on, F.lag("rate").over(by_month)))

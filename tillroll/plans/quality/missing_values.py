@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.model import BRANDS, STATUS, WAITING
+from tillroll.model import BRANDS, STATUS, USERS, WAITING
 from tillroll.operators import checks
 from tillroll.operators.joins import mark_matches
 from tillroll.sources.warehouse import read_table, read_tables
 
 __all__ = [
     "users_null_profile",
+    "missing_values_by_account",
     "brands_null_profile",
     "category_code_null_rate",
     "receipts_completeness",
@@ -27,6 +28,19 @@ def users_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.null_profile(read_table(spark, data_dir, "users"), PROFILED_USER_COLUMNS)
 
 
+def missing_values_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values of users by row and by account, to show when many gaps are one user's."""
+    gaps = checks.missing_by_key(read_table(spark, data_dir, "users"), "user_id", USERS.columns[1:])
+    return gaps.selectExpr(
+        "column_name",
+        "missing_rows",
+        "keys_affected AS accounts_affected",
+        "keys_without_value AS accounts_without_value",
+        "top_key AS top_user_id",
+        "top_key_rows AS top_user_rows",
+    )
+
+
 def brands_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Present and missing values in every column of brands."""
     return checks.null_profile(read_table(spark, data_dir, "brands"), BRANDS.columns)

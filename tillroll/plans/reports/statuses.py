@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import mean_to_cents
 from tillroll.model import ACCEPTED, REJECTED, STATUS
+from tillroll.options import text_list
 from tillroll.sources.warehouse import read_table
 
 __all__ = ["avg_spend_by_status", "items_purchased_by_status"]
@@ -32,7 +33,7 @@ def items_purchased_by_status(
 
 def status_totals(receipts: DataFrame, statuses: Sequence[str] = DECIDED) -> DataFrame:
     """Per listed status that occurs: ``average_spend`` and ``total_num_purchased_items``."""
-    chosen = receipts.where(F.col(STATUS).isin(*statuses))
+    chosen = receipts.where(F.col(STATUS).isin(text_list(statuses)))
     return chosen.groupBy(STATUS).agg(
         mean_to_cents("total_spent").alias("average_spend"),
         F.sum("purchased_item_count").alias("total_num_purchased_items"),
