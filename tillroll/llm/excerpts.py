@@ -54,7 +54,8 @@ def shared_excerpts(texts: DataFrame, window: int, anchor_words: int) -> DataFra
     shared = balanced_join(runs, homes, "anchor").withColumn("is_home", section == F.col("home"))
     own_runs = F.collect_set(F.struct("first", "n_windows", "home", "owner", "is_home"))
     wanted = shared.groupBy(*TEXT_KEY).agg(F.sort_array(own_runs).alias("runs"))
-    marked = texts.join(materialize(wanted, "shared-runs"), TEXT_KEY)
+    # A hash join spares the texts a sort. The runs grow with the corpus, so aren't broadcast.
+    marked = texts.join(materialize(wanted, "shared-runs").hint("shuffle_hash"), TEXT_KEY)
     return marked.mapInArrow(partial(_cut, window), _EXCERPTS_SCHEMA)
 
 

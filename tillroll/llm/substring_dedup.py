@@ -65,7 +65,8 @@ def remove_repeated_passages(
     texts = docs.select(*key, whole_text()).toDF(*TEXT_KEY, "text")
     with session_settings(docs.sparkSession, EAGER_SHUFFLE_CLEANUP):
         spans = _repeated_spans(texts, min_words, shard_words, broadcast_words)
-        spans = materialize(spans, "repeated-spans")
+        # A hash join spares the texts a sort. The spans grow with the corpus, so aren't broadcast.
+        spans = materialize(spans, "repeated-spans").hint("shuffle_hash")
 
     *key_names, found = names = [unused_name(docs, name) for name in spans.columns]
     rows = docs.withColumns(dict(zip(key_names, key))).join(spans.toDF(*names), key_names, "left")
@@ -118,16 +119,15 @@ def _assign_roles(passages: DataFrame, min_words: int, shard_words: int) -> Data
     homes = passages.groupBy("home").agg(
         (F.sum("n_words") > shard_words).alias("is_crowded"), F.max("doc_id").alias("latest")
     )
-    homes, n_crowded = materialize_counting(homes, "home-sizes", F.count_if("is_crowded"))
     passages = balanced_join(passages.drop("digest"), homes, "home").where("owner < latest")
+    passages, n_crowded = materialize_counting(passages, "rival-passages", F.count_if("is_crowded"))
 
     roles = ["home", *TEXT_KEY, "offset", "n_words", "text", "doc_id > owner AS is_streamed"]
     pieces = passages.where("NOT is_crowded").withColumn("offset", F.lit(0))
     pieces = pieces.selectExpr(*roles, "doc_id < latest AS is_stored")
     if not n_crowded:
         return pieces
-    crowded = materialize(passages.where("is_crowded"), "crowded-passages")
-    recut = shared_excerpts(crowded, min_words, anchor_words=min_words)
+    recut = shared_excerpts(passages.where("is_crowded"), min_words, anchor_words=min_words)
     return pieces.unionByName(recut.selectExpr(*roles, "is_home AS is_stored"))
 
 
