@@ -1,6 +1,7 @@
 """Running a ``tokenizers`` vocabulary over a task's texts, without encoding a word twice."""
 
 import os
+import re
 import string
 from array import array
 from functools import cached_property
@@ -12,12 +13,13 @@ from tokenizers import Tokenizer
 
 from tillroll.llm.words import WHITE_SPACE, Words, blobs, byte_ranges, flat_bytes
 
-# With its table, a Python dictionary of this many pieces takes about 90 MB.
-MAX_CACHED_PIECES = 690_000
+# With its table, a Python dictionary of this many pieces takes about 180 MB.
+MAX_CACHED_PIECES = 1_390_000
 
 # A piece ends at white space, and where one of these marks follows an ASCII letter.
 MARKS = ".,;:!?"
 
+_LATIN_LETTERS = [char for char in map(chr, range(0x250)) if char.isalpha()]
 _TEXTS_PER_CALL = 1024
 
 
@@ -60,6 +62,26 @@ class TextEncoder:
         trials = [f"It's{m}{s} a1 é{s}of{m}x" for m in MARKS for s in WHITE_SPACE.decode()]
         return self._encode_by_pieces(pa.array(trials)).to_pylist() == self._encode_each(trials)
 
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        """How each Latin letter reaches the model, if a run of them reaches it as one word.
+
+        Such words can skip the normalizer and pre-tokenizer, which cost more than the model itself.
+        """
+        normalizer, pre_tokenizer = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        if normalizer is None or pre_tokenizer is None or any(t.content.isalpha() for t in added):
+            return {}
+
+        def prepared(text: str) -> list[str]:
+            parts = pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(text))
+            return [part for part, _ in parts]
+
+        alone = {letter: prepared(letter) for letter in _LATIN_LETTERS}
+        spelling = {ord(letter): parts[0] for letter, parts in alone.items() if len(parts) == 1}
+        trial = 2 * "".join(map(chr, spelling))
+        return spelling if prepared(trial) == [trial.translate(spelling)] else {}
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids, as the bytes of an array of ``id_type``."""
         if self.is_word_level:
@@ -92,6 +114,20 @@ class TextEncoder:
         if len(self._known) + len(missing) > MAX_CACHED_PIECES:
             # Common pieces are met early, so the older half is the one worth keeping.
             self._known = dict(islice(self._known.items(), MAX_CACHED_PIECES // 2))
-        for n, ids in zip(missing, self._encode_each([pieces[n].decode() for n in missing])):
+        for n, ids in zip(missing, self._encode_new([pieces[n].decode() for n in missing])):
             found[n] = self._known[pieces[n]] = ids
         return found
+
+    def _encode_new(self, pieces: list[str]) -> list[bytes]:
+        spelling, type_code = self._spelling, self.id_type.char
+        if not spelling:
+            return self._encode_each(pieces)
+        is_plain = list(map(re.compile(f"[{''.join(map(chr, spelling))}]+").fullmatch, pieces))
+        others = iter(self._encode_each([p for p, plain in zip(pieces, is_plain) if not plain]))
+        tokenize = self.tokenizer.model.tokenize
+        return [
+            array(type_code, [token.id for token in tokenize(piece.translate(spelling))]).tobytes()
+            if plain
+            else next(others)
+            for piece, plain in zip(pieces, is_plain)
+        ]
