@@ -7,17 +7,19 @@ from tillroll.functions.dates import month_start
 from tillroll.functions.numbers import divide_to_cents
 from tillroll.model import (
     BRANDS,
+    COUNT,
     MODIFIED_AT,
     MONEY_TOTAL,
     RECEIPT_EXPORT,
     RECEIPT_ITEMS,
     RECEIPTS,
     STATUS,
+    Field,
 )
 from tillroll.operators.normalize import typed_items, typed_rows
 from tillroll.operators.ranking import top_k_per_month
 from tillroll.sources.documents import documents, parse_lines
-from tillroll.sources.scratch import cached
+from tillroll.sources.scratch import cached, materialize
 from tillroll.streaming.first_sightings import first_sightings
 from tillroll.streaming.newest_values import newest_value_changes
 from tillroll.streaming.runner import MIN_BATCHES, ExportStream
@@ -85,9 +87,10 @@ def stream_monthly_top_barcodes(
 
 
 def _state_changes(lines: DataFrame) -> DataFrame:
-    fields = (*RECEIPTS.pick("receipt_id", *STATE_COLUMNS), MODIFIED_AT)
+    epoch_millis = Field("modified_ms", MODIFIED_AT.path, COUNT)
+    fields = (*RECEIPTS.pick("receipt_id", *STATE_COLUMNS), MODIFIED_AT, epoch_millis)
     states = typed_rows(documents(parse_lines(lines)), fields, ["line_id"])
-    version = F.expr("timestampdiff(MILLISECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', modified_at)")
+    version = F.when(F.isnotnull("modified_at"), F.col("modified_ms"))
     identified = states.where(F.isnotnull("receipt_id"))
     return newest_value_changes(identified, "receipt_id", version, F.struct(*STATE_COLUMNS))
 

@@ -13,7 +13,7 @@ _LOWEST_VERSION = -(2**63)
 
 
 def newest_value_changes(stream: DataFrame, key: str, version: Column, value: Column) -> DataFrame:
-    """Whenever a key gets a newer struct ``value``: its fields with ``sign`` 1, the old ones with -1.
+    """When a key gets a newer struct ``value``: its fields with ``sign`` 1, the old ones with -1.
 
     The newest row has the greatest bigint ``version``, null being lowest, and then ``line_id``. A
     batch touches only the state of its own keys, and each task first drops the rows that it can
