@@ -76,7 +76,8 @@ def test_long_runs_take_linear_time():
 def test_reliabilities_are_recovered_from_agreement_alone():
     rng, true = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.65])
     truth = rng.choice([-1, 1], (40_000, 1))
-    votes = truth * np.where(rng.random((40_000, 4)) < true, 1, -1) * (rng.random((40_000, 4)) < 0.7)
+    votes = truth * np.where(rng.random((40_000, 4)) < true, 1, -1)
+    votes *= rng.random(votes.shape) < 0.7
     found = estimate_reliabilities(*np.unique(votes, axis=0, return_counts=True))
     assert found == pytest.approx(true, abs=0.02)
 
@@ -87,7 +88,7 @@ def test_the_classifier_adds_what_patterns_miss(spark):
         "write to jo (at) example (dot) com": "write to <email>",
         "Ask Dr. Quentin Zarkov or call 555-010-4477.": "Ask Dr. <name> or call <phone>.",
         "Then Maria García, born 12.03.1980, left": "Then <name>, born <birth_date>, left",
-        "lives at 12 Elm Tree Road with SSN 123-45-6789": "lives at <address> with SSN <national_id>",
+        "lives at 12 Elm Tree Road, SSN 123-45-6789": "lives at <address>, SSN <national_id>",
         "account DE89 3704 0044 0532 0130 00": "account <iban>",
         "pay +4242 4242 4242 today": "pay <phone> today",
     }

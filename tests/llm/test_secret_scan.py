@@ -57,7 +57,8 @@ def test_the_job_reports_the_planted_secrets_and_nothing_else(spark, sample_dir)
 
 def test_pattern_spans_agree_with_a_plain_search(spark):
     rng = random.Random(0)
-    parts = ["token", "SeCreT", "api_key", "=", ": ", '"', " ", "😀", "\n", "AKIA", "Q7" * 6, "0f" * 8]
+    parts = ["token", "SeCreT", "api_key", "=", ": ", '"', " ", "😀", "\n"]
+    parts += ["AKIA", "Q7" * 6, "0f" * 8]
     texts = ["".join(rng.choices(parts, k=rng.randrange(120))) for _ in range(300)]
     texts += ["token=secret: abcdefghij", "é " + "password=hunter2hunter2 " * 3000]
     found = [[span for span in own if span[0] != "entropy"] for own in scan(spark, texts)]
@@ -71,7 +72,7 @@ def test_sliding_entropy_agrees_with_counting_each_window(spark):
     rng = random.Random(1)
     runs = ["".join(rng.choices("abcdef", [9, 5, 3, 1, 1, 1], k=n)) for n in range(1, 60)]
     found = documents(spark, runs).select("doc_id", peak_entropy(F.col("text"), "abcdef", 8))
-    peaks = [max((entropy(run[i : i + 8]) for i in range(len(run) - 7)), default=None) for run in runs]
+    peaks = [max((entropy(r[i : i + 8]) for i in range(len(r) - 7)), default=None) for r in runs]
     assert [peak for _, peak in sorted(found.collect())] == pytest.approx(peaks, abs=1e-9)
 
 

@@ -77,7 +77,8 @@ def test_no_near_pair_escapes_every_ball(max_distance, n_segments):
 
 
 def test_odd_rows_are_grouped_like_any_other(odd_docs):
-    found = [(doc_id, value & BITS, group) for doc_id, value, group in simhash_groups(odd_docs).collect()]
+    rows = simhash_groups(odd_docs).collect()
+    found = [(doc_id, value & BITS, group) for doc_id, value, group in rows]
     assert_rows(found, expected_groups(odd_rows()))
 
 

@@ -45,7 +45,8 @@ def test_matching_statistics_agree_with_searching_every_suffix(seed):
     for doc_id in range(5):
         earlier = "|".join(passages[:doc_id])
         expected = [
-            max(n for n in range(end + 1) if query[end - n : end] in earlier) for end in range(1, 41)
+            max(n for n in range(end + 1) if query[end - n : end] in earlier)
+            for end in range(1, 41)
         ]
         assert list(automaton.matching_statistics(doc_id, map(str.encode, query))) == expected
 

@@ -34,7 +34,7 @@ def test_the_job_reads_back_what_the_tokenizer_gives(spark, data_root):
     starts = accumulate((len(own) // 4 for own in ids), initial=0)
     assert_rows(
         token_file_index(spark, folder),
-        [(d["doc_id"], at, len(own) // 4, zlib.crc32(own)) for d, at, own in zip(docs, starts, ids)],
+        [(d["doc_id"], at, len(b) // 4, zlib.crc32(b)) for d, at, b in zip(docs, starts, ids)],
     )
 
 
@@ -48,7 +48,8 @@ def test_encoding_by_pieces_changes_no_id(name, monkeypatch):
     encoder = tokenizing.TextEncoder(library.to_str())
     assert encoder.is_word_level == name.startswith("word")
     for some in (texts[:250], texts[250:], [""]):
-        found = [np.frombuffer(ids, "u2").tolist() for ids in encoder.encode(pa.array(some)).tolist()]
+        encoded = encoder.encode(pa.array(some)).tolist()
+        found = [np.frombuffer(ids, "u2").tolist() for ids in encoded]
         assert found == [library.encode(text, add_special_tokens=False).ids for text in some]
 
 

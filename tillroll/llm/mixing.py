@@ -74,7 +74,8 @@ def mix_sources(
     source = _source_key(F.col("source")).alias("source")
     draw = F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
     rows = docs.select(source, draw, F.struct("*").alias("row"))
-    lookup = rates.select(source, "target_weight", "rate", _lowest_mass(F.col("rate")).alias("mass"))
+    mass = _lowest_mass(F.col("rate")).alias("mass")
+    lookup = rates.select(source, "target_weight", "rate", mass)
     lookup, top_rate = materialize_counting(lookup, "source-rates", F.max("rate"))
     n_copies = poisson_quantile(_uniform(F.col("draw")), F.col("rate"), F.col("mass"))
     counted = balanced_join(rows, lookup, "source").withColumn("n_copies", n_copies)
