@@ -58,11 +58,10 @@ class ExportStream:
         checkpoint = f"{self.target.root}/_checkpoints/{table}"
         if self.target.has(table) and not self.target.files.exists(checkpoint):
             raise DataError(f"{checkpoint} is gone, so lines would be added to {table} twice")
-        arriving = self._open(f"{table}_inbox")
+        arriving = transform(self._open(f"{table}_inbox"))
         with session_settings(self._spark, STATE_SETTINGS):
             query = (
-                transform(arriving)
-                .writeStream.outputMode(output_mode)
+                arriving.writeStream.outputMode(output_mode)
                 .option("checkpointLocation", checkpoint)
                 .trigger(availableNow=True)
                 .foreachBatch(store)
@@ -74,7 +73,7 @@ class ExportStream:
             query.stop()
         if not self.target.has(table):
             # Nothing has arrived yet. The first real batch takes this empty one's place.
-            store(transform(self._spark.createDataFrame([], LINES_SCHEMA)), 0)
+            store(self._spark.createDataFrame([], arriving.schema), 0)
 
     def known_users(self, batch: DataFrame) -> DataFrame:
         """The ``user_id`` of each users row that a stored batch mentions.
