@@ -5,10 +5,11 @@ import pytest
 import xxhash
 
 from tests.llm.corpus import odd_rows, prose
-from tests.support import NO_BROADCASTS, assert_rows, read_rows
+from tests.support import NO_BROADCASTS, assert_rows, physical_plan, read_rows
 from tillroll.llm.jobs import near_duplicate_groups
 from tillroll.llm.simhash import drop_near_duplicates, hamming_links, plan_segments, simhash_groups
 from tillroll.session import session_settings
+from tillroll.sources.warehouse import read_table
 
 BITS = 2**64 - 1
 
@@ -90,5 +91,17 @@ def test_one_row_of_each_group_stays(odd_docs):
     assert [row.text for row in rows if row.doc_id is None] == [prose(90, seed=4)]
 
 
+def test_texts_are_not_shuffled_to_drop_a_few(spark, sample_dir):
+    rows = [(row["doc_id"], row["text"]) for row in read_rows(sample_dir, "documents")]
+    leaders = {group for *_, group in expected_groups(rows)}
+    expected = [row for row in rows if row[0] in leaders]
+    kept = drop_near_duplicates(read_table(spark, sample_dir, "documents"))
+    assert "Exchange hashpartitioning" not in physical_plan(kept)
+    assert_rows(kept.select("doc_id", "text"), expected)
+    with session_settings(spark, NO_BROADCASTS):
+        assert_rows(kept.select("doc_id", "text"), expected)
+
+
 def test_an_empty_table_has_no_groups(no_docs):
     assert simhash_groups(no_docs).collect() == []
+    assert drop_near_duplicates(no_docs).collect() == []

@@ -36,6 +36,9 @@ MAX_FOR_THREE_SEGMENTS = 2**32
 
 _SHINGLES_PER_PIECE = 65_535
 
+# A row is known by its id and a hash of its text, as ids alone may repeat.
+_ROW_KEY = ["id", "text_hash"]
+
 
 class Segment(NamedTuple):
     shift: int
@@ -69,18 +72,24 @@ def drop_near_duplicates(
 
     It is the one with the smallest id. Among rows that share this id, hashes of their content
     decide, so a repeated row stays once. All texts without a word are one group.
+
+    Only the keys of the rows that go are joined with the texts. These stay where they are if the
+    keys pass Spark's size check for a broadcast and no row is repeated, and else are shuffled once.
     """
     identity = [id_order().alias("id"), F.xxhash64("text").alias("text_hash")]
     prints = materialize(docs.select(*identity, fingerprint(shingle_words)), "fingerprints")
-    leaders = _group_leaders(prints, F.struct("id", "text_hash"), max_distance)
-    kept = materialize(leaders.select("leader.*").distinct(), "group-leaders")
+    leaders = _group_leaders(prints, F.struct(*_ROW_KEY), max_distance)
+    surplus, n_repeated = materialize_counting(
+        _surplus_keys(prints, leaders), "surplus-keys", F.count_if("is_repeated")
+    )
 
     rows = docs.select(*identity, F.struct("*").alias("row"))
-    other_columns = F.xxhash64(F.col("row").dropFields("text").cast("string"))
-    copies = Window.partitionBy("id", "text_hash").orderBy(other_columns)
-    # Each task drops its own repeats of a row before the shuffle, which the join then reuses.
-    once = rows.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
-    return once.join(kept, ["id", "text_hash"]).select("row.*")
+    if n_repeated:
+        other_columns = F.xxhash64(F.col("row").dropFields("text").cast("string"))
+        copies = Window.partitionBy(*_ROW_KEY).orderBy(other_columns)
+        # Each task drops its own repeats of a row before the shuffle, which the join then reuses.
+        rows = rows.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+    return rows.join(surplus, _ROW_KEY, "left").where("leads IS NOT FALSE").select("row.*")
 
 
 def fingerprint(shingle_words: int = 4) -> Column:
@@ -126,6 +135,16 @@ def _group_leaders(prints: DataFrame, order: Column, max_distance: int) -> DataF
     return led.unionByName(alone).drop("component")
 
 
+def _surplus_keys(prints: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The keys that lose a row, with whether the key ``leads`` its group and ``is_repeated``."""
+    members = prints.select(*_ROW_KEY, F.lit(False).alias("leads"))
+    marks = members.unionByName(leaders.select("leader.*", F.lit(True).alias("leads")))
+    keys = marks.groupBy(*_ROW_KEY).agg(
+        F.bool_or("leads").alias("leads"), (F.count_if(~F.col("leads")) > 1).alias("is_repeated")
+    )
+    return keys.where("is_repeated OR NOT leads")
+
+
 def hamming_links(
     prints: DataFrame, max_distance: int, n_segments: int = 3, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
