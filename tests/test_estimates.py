@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from tests.support import duck, read_rows
+from tests.support import assert_rows, duck, physical_plan, read_rows
 from tillroll.model import TABLES
 from tillroll.plans.quality.outliers import MEASURES, approx_outlier_thresholds
 from tillroll.plans.quality.value_profiles import approx_column_profile
@@ -44,6 +44,25 @@ def test_monthly_barcode_receipts(spark, data_dir):
         assert estimates[row[:2]] == pytest.approx(row[2:], rel=0.03)
 
 
+@pytest.mark.parametrize(("n_users", "is_reduced_first"), [(2, False), (40, True)])
+def test_repeats_and_nulls_add_nothing_to_reach(spark, make_data, n_users, is_reduced_first):
+    scans = [("r1", f"u{n}", "2024-03-05") for n in range(n_users)] * 2
+    scans += [("r1", None, "2024-04-01"), ("r2", "u0", "2024-03-31"), ("r3", "u0", None)]
+    scans += [(None, "u0", "2024-03-05"), ("", "", "2024-05-01")]
+    lines = [("r1", "7"), ("r1", "7"), ("r2", "7"), ("r2", None), ("r3", "8")]
+    lines += [(None, "9"), ("", "")]
+    data_dir = make_data(
+        receipts=[dict(zip(("receipt_id", "user_id", "date_scanned"), row)) for row in scans],
+        receipt_items=[dict(zip(("receipt_id", "barcode"), row)) for row in lines],
+    )
+    reach = approx_monthly_barcode_receipts(spark, data_dir)
+    assert ("hll_union_agg" in physical_plan(reach)) == is_reduced_first
+    assert_rows(
+        [(row.scan_month.month, *row[1:]) for row in reach.collect()],
+        [(3, "7", 2, n_users), (3, None, 1, 1), (4, "7", 1, 0), (5, "", 1, 1)],
+    )
+
+
 def test_outlier_thresholds(spark, data_dir):
     values = defaultdict(list)
     for receipt in read_rows(data_dir, "receipts"):

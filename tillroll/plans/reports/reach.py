@@ -10,21 +10,46 @@ from tillroll.sources.warehouse import read_tables
 
 __all__ = ["approx_monthly_barcode_receipts"]
 
+# Up to this many headers of one id, pairing its items with each is cheaper than reducing both.
+FEW_HEADERS = 8
+
 
 def approx_monthly_barcode_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct receipts and estimated shoppers of every barcode in every scan month.
+    """The estimated distinct receipts and shoppers of every barcode in every scan month.
 
-    Items are reduced to one row per receipt and barcode, and headers to one sketch of users per
-    receipt and month, so a much repeated id multiplies nothing. That leaves the receipts exact.
-    The standard error of the shoppers is under 1%.
+    The standard error is under 1%, and small counts are near exact. Repeats add nothing to a
+    sketch, so they are removed beforehand only if an id has enough headers to multiply the join.
     """
     receipts, items = read_tables(spark, data_dir, "receipts", "receipt_items")
-    scans = (
-        receipts.dropna(subset=["receipt_id", "date_scanned"])
-        .groupBy("receipt_id", month_start("date_scanned").alias("scan_month"))
-        .agg(distinct_sketch("user_id").alias("users"))
+    month = month_start("date_scanned").alias("scan_month")
+    dated = receipts.dropna(subset=["receipt_id", "date_scanned"])
+    headers = dated.select("receipt_id", month, "user_id")
+    sizes = headers.groupBy(F.xxhash64("receipt_id")).count()
+    n_crowded = sizes.where(F.col("count") > FEW_HEADERS).count()
+    estimate = _unite_sketches if n_crowded else _sketch_pairs
+    return estimate(headers, items.select("receipt_id", "barcode"))
+
+
+def _sketch_pairs(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Sketch both ids straight after the join, so that only sketches are shuffled again."""
+    # Tasks sort their rows by the grouping columns. A leading hash settles most comparisons.
+    group = F.xxhash64("scan_month", "barcode").alias("group")
+    return (
+        balanced_join(lines, headers, "receipt_id")
+        .groupBy(group, "scan_month", "barcode")
+        .agg(
+            F.hll_sketch_estimate(distinct_sketch("receipt_id")).alias("approx_receipts"),
+            F.hll_sketch_estimate(distinct_sketch("user_id")).alias("approx_users"),
+        )
+        .drop("group")
+    )
+
+
+def _unite_sketches(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Join distinct lines with one sketch of users per receipt and month. Receipts stay exact."""
+    scans = headers.groupBy("receipt_id", "scan_month").agg(
+        distinct_sketch("user_id").alias("users")
     )
-    lines = items.select("receipt_id", "barcode")
     return (
         balanced_join(lines.distinct(), scans, "receipt_id", keys_from=lines)
         .groupBy("scan_month", "barcode")
