@@ -4,6 +4,7 @@ import re
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 from random import Random
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,18 @@ def test_a_task_that_reads_its_rows_in_another_order_sends_them_to_the_same_plac
         assert_rows(placed(rows.sortWithinPartitions(F.desc("id"))), placed(rows))
 
 
+def test_each_key_of_a_table_is_probed_once(spark, awkward_copy):
+    items = read_table(spark, awkward_copy, "receipt_items")
+    frame = type(items)
+    counting = mock.patch.object(frame, "collect", autospec=True, side_effect=frame.collect)
+    with session_settings(spark, NO_BROADCASTS), counting as collect:
+        for key in ("barcode", "receipt_id"):
+            lookup = items.select(key).distinct()
+            balanced_join(items.select(key, "description"), lookup, key)
+            balanced_join(items.select("final_price", key), lookup, key, "left")
+    assert collect.call_count == 2
+
+
 def test_the_range_of_wanted_keys_reaches_the_scan(spark, sample_dir):
     items = read_table(spark, sample_dir, "receipt_items")
     wanted = spark.sql("SELECT explode(array('65', NULL, '66')) AS receipt_id")

@@ -1,12 +1,14 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 import math
+from dataclasses import dataclass, field
+from functools import lru_cache
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sizing import MIB, estimated_bytes, fits_broadcast, shuffle_partitions
+from tillroll.sizing import MIB, estimated_bytes, fits_broadcast, plan_hash, shuffle_partitions
 
 JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
@@ -15,6 +17,7 @@ SLOTS_PER_TASK = 16
 MAX_SLOTS = 65_536
 NULL_SLOT = -1
 MIN_PROBED_SHARE = 0.01
+REMEMBERED_PROBES = 16
 
 # As fractions of one task's fair share of the rows: where a slot is hot, and what it is cut into.
 HOT_SIZE = 1 / 4
@@ -68,10 +71,28 @@ def balanced_join(
     return rows.withColumn("_salt", salt).join(copied, [key, "_salt"], how).drop("_salt")
 
 
+@dataclass(frozen=True)
+class _Probe:
+    """A sample of keys. It equals another of the same plan over as many bytes."""
+
+    plan: int
+    n_bytes: int
+    sample: DataFrame = field(compare=False)
+
+
 def _rows_per_slot(keys: DataFrame, slot: Column) -> dict[int, int]:
-    """Count a sample. It decides only where rows go, never which rows are joined."""
+    """Count a sample, once for all joins on this key of this table.
+
+    The counts decide only where rows go, never which rows are joined.
+    """
     share = min(1.0, max(MIN_PROBED_SHARE, MIB / (estimated_bytes(keys) + 1)))
-    return dict(keys.sample(share, seed=0).groupBy(slot).count().collect())
+    slots, sample = keys.select(slot), keys.sample(share, seed=0).select(slot.alias("slot"))
+    return dict(_count_slots(_Probe(plan_hash(slots), estimated_bytes(slots), sample)))
+
+
+@lru_cache(maxsize=REMEMBERED_PROBES)
+def _count_slots(probe: _Probe) -> tuple[tuple[int, int], ...]:
+    return tuple(map(tuple, probe.sample.groupBy("slot").count().collect()))
 
 
 def _slices_of_hot_slots(counts: dict[int, int], n_tasks: int) -> dict[int, int]:

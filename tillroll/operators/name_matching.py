@@ -17,24 +17,29 @@ def with_leading_name(
     names: DataFrame,
     output: str,
     max_words: int | None = MAX_NAME_WORDS,
+    *,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``output``: the longest name that equals the first whole words of ``text``, or null.
 
     ``text`` is a cleaned column, and ``names`` has distinct cleaned values in ``name``. Names of
     more than ``max_words`` words never match, unless that is None. A dictionary too large to
     broadcast is matched with the distinct beginnings first, so that the rows are shuffled once,
-    not once per length.
+    not once per length. ``keys_from`` may name a cheaper table with such a ``text`` column, in
+    which that shuffle's hot beginnings are looked for.
     """
     if max_words is None:
         lengths = [n for (n,) in names.select(F.size(words("name"))).distinct().collect()]
     else:
         lengths = list(range(1, max_words + 1))
-    rows = rows.withColumn("_lead", leading_words(text, max(lengths, default=1)))
+    lead = leading_words(text, max(lengths, default=1))
+    rows = rows.withColumn("_lead", lead)
     if fits_broadcast(names):
         return _match(rows, names, output, lengths).drop("_lead")
     leads = materialize(rows.select("_lead").distinct(), "leading-words")
     matched = _match(leads, names, output, lengths).where(F.isnotnull(output))
-    return balanced_join(rows, matched, "_lead", "left").drop("_lead")
+    keys = rows if keys_from is None else keys_from.withColumn("_lead", lead)
+    return balanced_join(rows, matched, "_lead", "left", keys_from=keys).drop("_lead")
 
 
 def _match(rows: DataFrame, names: DataFrame, output: str, lengths: list[int]) -> DataFrame:

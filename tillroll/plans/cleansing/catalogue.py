@@ -120,8 +120,10 @@ def catalogue_additions(
 ) -> DataFrame:
     """Each real, uncatalogued barcode with the dictionary name that begins most of its items."""
     catalogued = distinct_keys(brands, "barcode").withColumn("catalogued", F.lit(True))
-    unknown = counted_descriptions(items.where(is_real()), catalogued).where(F.isnull("catalogued"))
-    votes = with_leading_name(unknown, "text", dictionary_names(dictionary), "name", max_words)
+    products, names = items.where(is_real()), dictionary_names(dictionary)
+    unknown = counted_descriptions(products, catalogued).where(F.isnull("catalogued"))
+    texts = products.select(cleaned("description").alias("text"))
+    votes = with_leading_name(unknown, "text", names, "name", max_words, keys_from=texts)
     winners = most_frequent(votes, "barcode", "name", "n_items").where(F.isnotnull("name"))
     return winners.selectExpr("barcode", "name", "n_votes", "n_rows AS n_items")
 

@@ -25,12 +25,11 @@ def resolve_brands(
     The source is ``catalogue``, ``description`` or ``none``. ``keys_from`` is as in
     ``balanced_join``.
     """
-    described = items.withColumn("_text", cleaned("description"))
-    named = with_leading_name(described, "_text", dictionary_names(dictionary), "_named")
-    barcodes = items if keys_from is None else keys_from
-    labeled = balanced_join(
-        named.drop("_text"), catalogue_names(brands), "barcode", "left", keys_from=barcodes
-    )
+    text = cleaned("description")
+    keys = (items if keys_from is None else keys_from).withColumn("_text", text)
+    described, names = items.withColumn("_text", text), dictionary_names(dictionary)
+    named = with_leading_name(described, "_text", names, "_named", keys_from=keys).drop("_text")
+    labeled = balanced_join(named, catalogue_names(brands), "barcode", "left", keys_from=keys)
     source = (
         F.when(F.isnotnull("name"), "catalogue")
         .when(F.isnotnull("_named"), "description")

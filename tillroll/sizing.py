@@ -14,6 +14,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def plan_hash(rows: DataFrame) -> int:
+    """A hash that is equal for DataFrames that Spark optimizes to the same plan."""
+    return rows._jdf.queryExecution().optimizedPlan().semanticHash()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
