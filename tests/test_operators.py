@@ -40,6 +40,16 @@ def test_a_balanced_join_equals_a_plain_join(spark, how):
         assert_rows(joined, rows.join(lookup, "k", how))
 
 
+def test_a_balanced_join_carries_maps_variants_and_awkward_names(spark):
+    extras = ["named_struct('tags', map('n', id)) AS meta", "parse_json(string(id)) AS `a.b`"]
+    rows = spark.range(300).selectExpr("if(id % 2 = 0, 7, id) AS k", *extras)
+    lookup, as_text = spark.range(100).toDF("k"), "to_json(struct(*))"
+    with session_settings(spark, NO_BROADCASTS):
+        joined = balanced_join(rows, lookup, "k")
+        assert "_salt" in physical_plan(joined)
+        assert_rows(joined.selectExpr(as_text), rows.join(lookup, "k").selectExpr(as_text))
+
+
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
 @pytest.mark.parametrize("payload", ["id", "0"], ids=["distinct rows", "exact copies"])
 def test_a_key_with_half_the_rows_is_shared_by_many_tasks(spark, hot_key, payload):

@@ -67,10 +67,16 @@ def balanced_join(
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_slices - 1)))
     # Unlike a random salt, this one sends a row to the same place when its task is retried. The
     # partition number is what splits exact copies of one row.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_slices).cast("int")
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *_hashable(rows)), n_slices).cast("int")
     return rows.withColumn("_salt", salt).join(copied, [key, "_salt"], how).drop("_salt")
 
 
+def _hashable(rows: DataFrame) -> list[Column]:
+    """All columns, with those that hold a map or a variant, which Spark won't hash, as text."""
+    columns = ((F.col(f"`{name.replace('`', '``')}`"), kind) for name, kind in rows.dtypes)
+    return [c.cast("string") if "map<" in kind or "variant" in kind else c for c, kind in columns]
+
+
 @dataclass(frozen=True)
 class _Probe:
     """A sample of keys. It equals another of the same plan over as many bytes."""
