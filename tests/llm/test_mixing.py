@@ -66,6 +66,13 @@ def test_odd_rows_are_copied_unchanged(odd_docs, no_docs):
     assert mix_sources(odd_docs, source_rates(odd_docs, {})).collect() == []
 
 
+def test_a_hot_source_keeps_its_metadata_maps(spark, skewed):
+    docs = skewed.withColumn("meta", F.create_map(F.lit("id"), "doc_id"))
+    with session_settings(spark, NO_BROADCASTS):
+        rows = mix_sources(docs, source_rates(docs, epochs=0.1)).collect()
+    assert rows and all(row.meta == {"id": row.doc_id} for row in rows)
+
+
 def test_negative_weights_are_refused(skewed):
     with pytest.raises(ValueError, match="not negative"):
         source_rates(skewed, {"web": -1})
