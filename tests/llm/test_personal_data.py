@@ -113,3 +113,9 @@ def test_a_model_of_nothing_keeps_the_base_spans(spark, no_docs):
     assert find_personal_data(no_docs, model).collect() == []
     found = find_personal_data(documents(spark, ["John Smith at 10.0.0.1"]), model)
     assert found.first().masked_text == "John Smith at <ip>"
+
+
+def test_a_match_without_letters_or_digits_is_a_span_like_any_other(spark):
+    docs = documents(spark, ["a rose --@--.-- for you", "_@-.-"])
+    rows = sorted(find_personal_data(docs, fit_span_model(docs)).collect())
+    assert [row.masked_text for row in rows] == ["a rose <email> for you", "<email>"]

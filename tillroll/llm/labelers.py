@@ -118,7 +118,9 @@ def _candidate(text: str, kind: str, start: int, end: int, is_base: bool = False
     value = text[start:end]
     before = _WORD.findall(text[max(0, start - CONTEXT_CHARS) : start].lower())[-CONTEXT_WORDS:]
     after = _WORD.findall(text[end : end + CONTEXT_CHARS].lower())[:CONTEXT_WORDS]
-    return Candidate(kind, start, end, value, is_base, _WORD.findall(value.lower()), before, after)
+    # Line art such as "--@--.--" has the shape of an email address, but no word.
+    words = _WORD.findall(value.lower()) or [""]
+    return Candidate(kind, start, end, value, is_base, words, before, after)
 
 
 def _is_network_address(value: str) -> bool:
