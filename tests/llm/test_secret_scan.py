@@ -1,5 +1,6 @@
 """All credentials in this module are made up for the tests."""
 
+import base64
 import math
 import random
 import re
@@ -76,6 +77,24 @@ def test_sliding_entropy_agrees_with_counting_each_window(spark):
     assert [peak for _, peak in sorted(found.collect())] == pytest.approx(peaks, abs=1e-9)
 
 
+def test_stopping_early_gives_the_same_verdict(spark):
+    rng = random.Random(3)
+    runs = ["".join(rng.choices("abcdef", [9, 5, 3, 1, 1, 1], k=30)) for _ in range(200)]
+    peaks = [peak_entropy(F.col("text"), "abcdef", 8, enough) for enough in (2.1, math.inf)]
+    verdicts = documents(spark, runs).select(*(peak >= 2.1 for peak in peaks))
+    assert set(map(tuple, verdicts.collect())) == {(True, True), (False, False)}
+
+
+def test_each_line_of_a_long_attachment_is_reported_once(spark):
+    lines = base64.encodebytes(random.Random(4).randbytes(57 * 3000)).decode().split()
+    text = "".join(f"{'token=' if n % 3 else 'line: '}{line}\n" for n, line in enumerate(lines))
+    found = [span for span in scan(spark, [text], allow_list=[])[0] if span[0] != "access"]
+    assert found == [
+        ("assign", 83 * n, 83 * n + 82) if n % 3 else ("entropy", 83 * n + 6, 83 * n + 82)
+        for n in range(len(lines))
+    ]
+
+
 def test_random_keys_of_each_class_are_found(spark):
     rng = random.Random(2)
     alphabets = ["0123456789ABCDEF", string.ascii_uppercase + "234567", string.printable[:62]]

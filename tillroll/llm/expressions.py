@@ -1,6 +1,7 @@
 """Building blocks for text operators that use Spark's built-in functions only."""
 
 from collections.abc import Callable
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,20 +17,36 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def running_sums(numbers: Column) -> Column:
-    """The prefix sums of an array of integers, by a logarithmic number of shifted additions."""
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The sum or maximum of each prefix of non-negative integers, in logarithmically many passes.
 
-    def add_shifted(sums: Column, level: Column) -> Column:
-        shift = F.pow(F.lit(2), level).cast("int")
-        return F.transform(sums, lambda x, i: x + F.coalesce(F.get(sums, i - shift), F.lit(0)))
+    Appending to an array copies it, so a single pass would cost the square of the length.
+    """
+
+    def combine_shifted(done: Column, shift: Column) -> Column:
+        return F.transform(done, lambda x, i: combine(x, F.coalesce(F.get(done, i - shift), zero)))
 
     def scan(values: Column) -> Column:
-        top_level = F.floor(F.log2(F.size(values) + 1))
-        return F.aggregate(F.sequence(F.lit(0), top_level), values, add_shifted)
+        levels = F.sequence(zero, F.floor(F.log2(F.size(values) + 1)))
+        shifts = F.transform(levels, lambda level: F.pow(F.lit(2), level).cast("int"))
+        return F.aggregate(shifts, values, combine_shifted)
 
+    zero = F.lit(0)
     return let(numbers.cast("array<int>"), scan)
 
 
+def reaching_further(spans: Column) -> Column:
+    """Of spans in order of start, those that lie within no earlier one, as their ``end`` shows."""
+
+    def choose(bound: Column) -> Column:
+        def beyond(reach: Column) -> Column:
+            return F.filter(bound, lambda span, i: (i == 0) | (span["end"] > F.get(reach, i - 1)))
+
+        return let(running(bound["end"], F.greatest), beyond)
+
+    return let(spans, choose)
+
+
 def regex_matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches as ``start``, ``end`` and ``value``.
 
@@ -43,7 +60,7 @@ def regex_matches(text: Column, pattern: str) -> Column:
     def locate(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
         steps = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
-        placed = F.zip_with(values, running_sums(steps), place)
+        placed = F.zip_with(values, running(steps, add), place)
         return F.when(F.size(values) > 0, placed).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)

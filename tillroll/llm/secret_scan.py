@@ -4,7 +4,7 @@ import math
 import re
 import string
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 from typing import NamedTuple
 
@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.expressions import let, named_struct, regex_matches
+from tillroll.llm.expressions import let, named_struct, reaching_further, regex_matches
 from tillroll.llm.frames import whole_text
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -86,14 +86,18 @@ def scan_secrets(
     return docs.withColumn("secrets", let(whole_text(), scan))
 
 
-def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
+def peak_entropy(run: Column, alphabet: str, window: int, enough: float = math.inf) -> Column:
     """The greatest Shannon entropy, in bits a character, of any ``window`` characters of ``run``.
 
     The window slides a character at a time. Only the counts of the characters that enter and leave
     change, and with them two terms of the sum that gives the entropy. A shorter run gives null.
+    The window stops at the first entropy that is ``enough``, which makes long random runs cheap.
     """
     gains = F.lit(np.diff([round(_SCALE * n * math.log2(max(n, 1))) for n in range(window + 2)]))
 
+    def entropy(total: Column) -> Column:
+        return math.log2(window) - total / float(_SCALE * window)
+
     def slide(state: Column, move: Column) -> Column:
         counts, enters, leaves = state["counts"], move["enters"], move["leaves"]
         lost = F.when(leaves >= 0, gains[counts[leaves] - 1]).otherwise(0)
@@ -105,20 +109,24 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
         least = F.when(move["is_full"], F.least(state["least"], total))
         return named_struct(counts=F.transform(counts, update), total=total, least=least)
 
-    def slide_over(symbols: Column) -> Column:
-        def move_to(symbol: Column, at: Column) -> Column:
-            leaves = F.coalesce(F.get(symbols, at - window), F.lit(-1))
-            return named_struct(enters=symbol, leaves=leaves, is_full=at >= window - 1)
+    def slide_over(chars: Column) -> Column:
+        def symbol(at: Column) -> Column:
+            return F.coalesce(F.position(F.get(chars, at), F.lit(alphabet)), F.lit(0)) - 1
+
+        def step(state: Column, at: Column) -> Column:
+            is_full = at >= window - 1
+            move = named_struct(enters=symbol(at), leaves=symbol(at - window), is_full=is_full)
+            moved = let(move, partial(slide, state))
+            return F.when(entropy(state["least"]) >= enough, state).otherwise(moved)
 
         empty = named_struct(
             counts=F.array_repeat(F.lit(0), len(alphabet)),
             total=F.lit(0).cast("bigint"),
             least=F.lit(None).cast("bigint"),
         )
-        return F.aggregate(F.transform(symbols, move_to), empty, slide)["least"]
+        return F.aggregate(F.transform(chars, lambda _, at: at), empty, step)["least"]
 
-    symbols = F.transform(F.split(run, ""), lambda char: F.position(char, F.lit(alphabet)) - 1)
-    return math.log2(window) - let(symbols, slide_over) / float(_SCALE * window)
+    return entropy(let(F.split(run, ""), slide_over))
 
 
 def _pattern_spans(text: Column) -> Column:
@@ -141,7 +149,7 @@ def _random_spans(
 ) -> Column:
     def looks_random(value: Column, alphabet: str, window: int, min_bits: float) -> Column:
         runs = F.regexp_extract_all(value, F.lit(f"[{re.escape(alphabet)}]{{{window},}}"), 0)
-        return F.exists(runs, lambda run: peak_entropy(run, alphabet, window) >= min_bits)
+        return F.exists(runs, lambda run: peak_entropy(run, alphabet, window, min_bits) >= min_bits)
 
     def is_secret(match: Column) -> Column:
         value = match["value"]
@@ -153,15 +161,14 @@ def _random_spans(
 
 
 def _uncovered(random_spans: Column, known: Column) -> Column:
-    """Those ``random_spans`` that lie within none of the ``known`` ones, found in one sweep."""
+    """Those ``random_spans`` that lie within none of the ``known`` ones."""
 
-    def sweep(state: Column, span: Column) -> Column:
-        is_new = (span["kind_no"] == KINDS.index("entropy")) & (span["end"] > state["reach"])
-        kept = F.when(is_new, F.concat(state["kept"], F.array(span))).otherwise(state["kept"])
-        return named_struct(kept=kept, reach=F.greatest(state["reach"], span["end"]))
+    def sweep(spans: Column) -> Column:
+        outer = reaching_further(F.sort_array(F.concat(known, spans)))
+        own = F.filter(outer, lambda span: span["kind_no"] == KINDS.index("entropy"))
+        return F.when((F.size(spans) > 0) & (F.size(known) > 0), own).otherwise(spans)
 
-    start = named_struct(kept=F.slice(known, 1, 0), reach=F.lit(0))
-    return F.aggregate(F.sort_array(F.concat(known, random_spans)), start, sweep)["kept"]
+    return let(random_spans, sweep)
 
 
 def _spans(matches: Column, kind: str) -> Column:
