@@ -1,11 +1,13 @@
 import random
 import re
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import assert_passes_through, documents, prose
 from tests.support import assert_matches_statement, assert_rows
+from tillroll.llm import decontamination
 from tillroll.llm.decontamination import drop_contaminated, find_contamination, longest_matches
 from tillroll.llm.jobs import benchmark_contamination
 from tillroll.llm.suffix_array import SuffixArray
@@ -67,6 +69,22 @@ def test_findings_agree_with_brute_force(spark, benchmark_bytes):
     assert [(row.n_words, row.n_hit, row.item_ids) for row in rows] == expected
 
 
+def test_a_benchmark_in_bounded_parts_gives_the_matches_of_the_whole(spark):
+    rng = random.Random(4)
+    docs = documents(spark, [babble(rng, n_words) for n_words in (0, 30, 300, 30_000)])
+    items = [(n, babble(rng, rng.randrange(2, 12))) for n in range(16)] + [(99, babble(rng, 400))]
+    benchmark = spark.createDataFrame(items, ITEM_TYPES).coalesce(1)
+    with mock.patch.object(decontamination, "share", wraps=decontamination.share) as share:
+        in_parts = find_contamination(docs, benchmark, window=3, benchmark_bytes=160)
+    whole = find_contamination(docs, benchmark, window=3)
+    assert sorted(in_parts.collect()) == sorted(whole.collect())
+
+    n_bytes = {str(item_id): len(f"{item_id}{text}".encode()) for item_id, text in items}
+    parts = [call.args[1].item_ids.to_pylist() for call in share.call_args_list]
+    assert sorted(sum(parts, [])) == sorted(n_bytes)
+    assert all(sum(sorted(map(n_bytes.get, part))[:-1]) <= 160 for part in parts)
+
+
 def test_every_suffix_gets_its_longest_match_and_first_location(spark):
     docs = documents(spark, ["x b c", "c d. b c d", "A b c", "b c d"])
     benchmark = spark.createDataFrame([(7, "a b c d e")], ITEM_TYPES).coalesce(1)

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.expressions import let, named_struct
+from tillroll.llm.expressions import let, named_struct, reaching_further
 from tillroll.llm.frames import (
     LAST_ID,
     id_order,
@@ -33,7 +33,8 @@ from tillroll.sources.scratch import materialize
 
 SHARD_BYTES = 4 * MIB
 
-# The most benchmark text that is broadcast at once. A larger benchmark is searched part by part.
+# The most benchmark text that is broadcast at once, besides one item of any length. A larger
+# benchmark is searched part by part.
 BENCHMARK_BYTES = 16 * MIB
 
 FINDINGS_TYPE = (
@@ -99,13 +100,21 @@ def longest_matches(
 
 
 def _benchmark_parts(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
-    """The distinct items, dealt by hash into parts of about ``max_bytes`` at most."""
+    """The distinct items in parts of at most ``max_bytes``, not counting a part's longest item.
+
+    Items are dealt by hash, so the parts are measured, and dealt anew into more while one is over.
+    """
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
     items = benchmark.select(item_id.alias("item_id"), whole_text().alias("text")).distinct()
-    n_bytes = items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id"))).first()[0]
-    n_parts = math.ceil((n_bytes or 1) / max_bytes)
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
-    return [items.where(part == n) for n in range(n_parts)]
+    item_bytes = F.octet_length("text") + F.octet_length("item_id")
+    n_parts = 1
+    while True:
+        part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
+        sizes = items.groupBy(part).agg((F.sum(item_bytes) - F.max(item_bytes)).alias("n_bytes"))
+        largest = sizes.agg(F.max("n_bytes")).first()[0] or 0
+        if largest <= max_bytes:
+            return [items.where(part == n) for n in range(n_parts)]
+        n_parts = math.ceil(n_parts * largest / max_bytes)
 
 
 def _share(items: DataFrame) -> Broadcast:
@@ -142,16 +151,19 @@ def _with_findings(
 
 def _merge_findings(more: Column, found: Column) -> Column:
     def both(name: str) -> Column:
-        return F.sort_array(F.array_union(found[name], F.coalesce(more[name], F.array())))
+        return F.concat(found[name], F.coalesce(more[name], F.array()))
 
     def outermost(matches: Column) -> Column:
-        def is_inside(a: Column, b: Column) -> Column:
-            return (a != b) & (b["start"] <= a["start"]) & (a["end"] <= b["end"])
+        def mirrored(match: Column) -> Column:
+            return match.withField("end", -match["end"])
 
-        return F.filter(matches, lambda a: ~F.exists(matches, lambda b: is_inside(a, b)))
+        longest_first = F.sort_array(F.transform(matches, mirrored))
+        return reaching_further(F.transform(longest_first, mirrored))
 
     return named_struct(
-        n_words=found["n_words"], matches=let(both("matches"), outermost), item_ids=both("item_ids")
+        n_words=found["n_words"],
+        matches=outermost(both("matches")),
+        item_ids=F.sort_array(F.array_distinct(both("item_ids"))),
     )
 
 
