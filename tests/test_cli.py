@@ -37,3 +37,11 @@ def test_bad_data_gives_a_message_and_a_failing_status(make_data, capsys):
 def test_mistakes_are_refused_before_spark_starts(arguments):
     with pytest.raises(SystemExit, match="2"):
         main(["run", *arguments, "--data", "anywhere"])
+
+
+def test_another_program_offers_only_its_own_jobs(capsys):
+    own = {"empty_items": all_jobs()["empty_items"]}
+    assert main(["describe", "empty_items"], jobs=own, program="other") == 0
+    with pytest.raises(SystemExit, match="2"):
+        main(["describe", "quality_audit"], jobs=own, program="other")
+    assert "'other list'" in capsys.readouterr().err

@@ -18,16 +18,24 @@ from tillroll.sources.warehouse import Warehouse
 CELL_WIDTH = 48
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status: 1 if data is absent or breaks a rule."""
-    jobs = all_jobs()
-    parser = _parser()
+def main(
+    argv: Sequence[str] | None = None,
+    *,
+    jobs: dict[str, Job] | None = None,
+    program: str = "tillroll",
+) -> int:
+    """Run one command and return the exit status: 1 if data is absent or breaks a rule.
+
+    Another ``program`` may offer its own ``jobs`` in place of the receipt jobs.
+    """
+    jobs = jobs or all_jobs()
+    parser = _parser(program)
     args = parser.parse_args(argv)
     if args.command == "list":
         sys.stdout.write(_listing(jobs))
         return 0
     if args.job not in jobs:
-        parser.error(f"no job is named {args.job!r}; 'tillroll list' shows them all")
+        parser.error(f"no job is named {args.job!r}; '{program} list' shows them all")
     job = jobs[args.job]
     if args.command == "describe":
         sys.stdout.write(_description(job))
@@ -44,8 +52,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("tillroll", description="Receipt analytics on Apache Spark.")
+def _parser(program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(program, description="List, describe and run Spark jobs.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
     commands.add_parser("describe", help="explain a job and its options").add_argument("job")
