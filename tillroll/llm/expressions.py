@@ -48,14 +48,14 @@ def reaching_further(spans: Column) -> Column:
 
 
 def regex_matches(text: Column, pattern: str) -> Column:
-    """The leftmost non-overlapping matches as ``start``, ``end`` and ``value``.
+    """The leftmost non-overlapping matches as ``start``, ``value`` and ``end``.
 
     Positions count code points from 0, and ``end`` is exclusive. They follow from the lengths of
     the matches and of the gaps between them. The pattern must not match the empty text.
     """
 
     def place(value: Column, end: Column) -> Column:
-        return named_struct(start=end - F.length(value), end=end, value=value)
+        return named_struct(start=end - F.length(value), value=value, end=end)
 
     def locate(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))

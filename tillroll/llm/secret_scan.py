@@ -79,7 +79,8 @@ def scan_secrets(
 
     def scan(text: Column) -> Column:
         def add_random(known: Column) -> Column:
-            return F.concat(known, _uncovered(_random_spans(text, classes, allow_list), known))
+            candidates = _uncovered(regex_matches(text, CANDIDATE), known)
+            return F.concat(known, _random_spans(candidates, classes, allow_list))
 
         return F.transform(F.sort_array(let(_pattern_spans(text), add_random)), _name_kind)
 
@@ -93,42 +94,46 @@ def peak_entropy(run: Column, alphabet: str, window: int, enough: float = math.i
     change, and with them two terms of the sum that gives the entropy. A shorter run gives null.
     The window stops at the first entropy that is ``enough``, which makes long random runs cheap.
     """
-    gains = F.lit(np.diff([round(_SCALE * n * math.log2(max(n, 1))) for n in range(window + 2)]))
+    terms = [round(_SCALE * n * math.log2(max(n, 1))) for n in range(window + 1)]
+    gains = F.lit(np.diff(terms))
 
     def entropy(total: Column) -> Column:
         return math.log2(window) - total / float(_SCALE * window)
 
-    def slide(state: Column, move: Column) -> Column:
-        counts, enters, leaves = state["counts"], move["enters"], move["leaves"]
-        lost = F.when(leaves >= 0, gains[counts[leaves] - 1]).otherwise(0)
-        total = state["total"] + F.when(enters != leaves, gains[counts[enters]] - lost).otherwise(0)
-
-        def update(count: Column, symbol: Column) -> Column:
-            return count + (symbol == enters).cast("int") - (symbol == leaves).cast("int")
-
-        least = F.when(move["is_full"], F.least(state["least"], total))
-        return named_struct(counts=F.transform(counts, update), total=total, least=least)
-
     def slide_over(chars: Column) -> Column:
         def symbol(at: Column) -> Column:
-            return F.coalesce(F.position(F.get(chars, at), F.lit(alphabet)), F.lit(0)) - 1
+            return F.coalesce(F.position(F.get(chars, at), F.lit(alphabet)), F.lit(0))
+
+        def slide(state: Column, at: Column) -> Column:
+            enters, leaves = symbol(at), symbol(at - window)
+
+            def admit(counts: Column) -> Column:
+                total = state["total"] - gains[counts[leaves]] + gains[counts[enters]]
+                least = F.when(at >= window - 1, F.least(state["least"], total))
+                return named_struct(counts=_add_at(counts, enters, 1), total=total, least=least)
 
-        def step(state: Column, at: Column) -> Column:
-            is_full = at >= window - 1
-            move = named_struct(enters=symbol(at), leaves=symbol(at - window), is_full=is_full)
-            moved = let(move, partial(slide, state))
+            moved = let(_add_at(state["counts"], leaves, -1), admit)
             return F.when(entropy(state["least"]) >= enough, state).otherwise(moved)
 
-        empty = named_struct(
-            counts=F.array_repeat(F.lit(0), len(alphabet)),
-            total=F.lit(0).cast("bigint"),
+        # The window starts before the run, filled with a blank whose symbol is 0.
+        blank = named_struct(
+            counts=F.lit([window] + [0] * len(alphabet)),
+            total=F.lit(terms[window]).cast("bigint"),
             least=F.lit(None).cast("bigint"),
         )
-        return F.aggregate(F.transform(chars, lambda _, at: at), empty, step)["least"]
+        return F.aggregate(F.transform(chars, lambda _, at: at), blank, slide)["least"]
 
     return entropy(let(F.split(run, ""), slide_over))
 
 
+def _add_at(counts: Column, place: Column, amount: int) -> Column:
+    def add(at: Column) -> Column:
+        later = F.slice(counts, at + 2, F.size(counts))
+        return F.concat(F.slice(counts, 1, at), F.array(counts[at] + amount), later)
+
+    return let(place, add)
+
+
 def _pattern_spans(text: Column) -> Column:
     def matches_if(may_match: Column, pattern: str) -> Column:
         return F.when(may_match, regex_matches(text, pattern)).otherwise(F.array())
@@ -145,7 +150,7 @@ def _pattern_spans(text: Column) -> Column:
 
 
 def _random_spans(
-    text: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str]
+    candidates: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str]
 ) -> Column:
     def looks_random(value: Column, alphabet: str, window: int, min_bits: float) -> Column:
         runs = F.regexp_extract_all(value, F.lit(f"[{re.escape(alphabet)}]{{{window},}}"), 0)
@@ -157,18 +162,22 @@ def _random_spans(
         is_random = reduce(or_, (looks_random(value, *kind) for kind in classes), F.lit(False))
         return ~is_allowed & is_random
 
-    return _spans(F.filter(regex_matches(text, CANDIDATE), is_secret), "entropy")
+    return _spans(F.filter(candidates, is_secret), "entropy")
+
 
+def _uncovered(candidates: Column, known: Column) -> Column:
+    """Those ``candidates`` that lie within none of the ``known`` spans."""
 
-def _uncovered(random_spans: Column, known: Column) -> Column:
-    """Those ``random_spans`` that lie within none of the ``known`` ones."""
+    def as_match(span: Column) -> Column:
+        # Having no value, a known span sorts ahead of a candidate with the same start.
+        return named_struct(start=span["start"], value=F.lit(None).cast("string"), end=span["end"])
 
-    def sweep(spans: Column) -> Column:
-        outer = reaching_further(F.sort_array(F.concat(known, spans)))
-        own = F.filter(outer, lambda span: span["kind_no"] == KINDS.index("entropy"))
-        return F.when((F.size(spans) > 0) & (F.size(known) > 0), own).otherwise(spans)
+    def sweep(matches: Column) -> Column:
+        outer = reaching_further(F.sort_array(F.concat(F.transform(known, as_match), matches)))
+        own = F.filter(outer, lambda match: match["value"].isNotNull())
+        return F.when((F.size(matches) > 0) & (F.size(known) > 0), own).otherwise(matches)
 
-    return let(random_spans, sweep)
+    return let(candidates, sweep)
 
 
 def _spans(matches: Column, kind: str) -> Column:
