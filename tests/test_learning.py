@@ -5,9 +5,11 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import NO_BROADCASTS, assert_rows, read_rows
+from tillroll.operators.minhash import trigram_signatures
 from tillroll.operators.similarity import bucket_members, with_signatures
 from tillroll.plans.learning.brand_discovery import discover_brand_names
 from tillroll.plans.learning.item_labels import learn_item_brand, learn_item_category
@@ -17,6 +19,7 @@ from tillroll.plans.learning.receipt_risk import (
 )
 from tillroll.plans.learning.similar_descriptions import match_similar_descriptions
 from tillroll.session import session_settings
+from tillroll.sources import scratch
 
 OTHER_LAYOUT = NO_BROADCASTS | {
     "spark.sql.shuffle.partitions": "3",
@@ -154,6 +157,44 @@ def test_a_shared_template_is_matched_without_comparing_all_its_pairs(spark, mak
     assert n_comparisons < 600 * 600 / 2
 
 
+def share_a_band(*texts: str) -> bool:
+    one, other = trigram_signatures(list(texts), n_bands=34, band_size=8).to_pylist()
+    return any(a == b for a, b in zip(one["buckets"], other["buckets"]))
+
+
+def test_long_texts_of_one_vocabulary_leave_few_pairs_to_measure(
+    spark, make_data, tmp_path, monkeypatch
+):
+    # Made-up texts that list the same words after a code, mostly somewhat short of the threshold.
+    random, letters = Random(0), "abcdefghijklmnopqrstuvwxyz"
+    words = " ".join("".join(random.choices(letters, k=6)) for _ in range(21))
+    codes = ["".join(random.choices(letters, k=36 if n % 10 else 17)) for n in range(120)]
+    data = make_data(
+        brands=[{"barcode": "1"}],
+        receipt_items=[
+            {"description": f"{code} {words}", "barcode": "1" if n < 60 else None}
+            for n, code in enumerate(codes)
+        ],
+    )
+    monkeypatch.setattr(scratch, "scratch_folder", lambda _, label: str(tmp_path / label))
+    expected = similar_by_brute_force(data, 0.8)
+    banded = [pair for pair in expected if share_a_band(*pair[:2])]
+    assert (len(expected), len(banded)) == (36, 35)
+    assert_rows(match_similar_descriptions(spark, data), banded)
+    assert pq.read_table(tmp_path / "candidates").num_rows < 2 * len(expected)
+
+
+def test_pairs_at_the_threshold_are_kept_whatever_their_lengths(spark, make_data):
+    # Made-up texts without a repeated character, each with a beginning of 4/5 of its trigrams.
+    sizes, items = (5, 60, 65, 80, 85, 125, 130, 160, 165, 1000), []
+    for n, size in enumerate(sizes):
+        text = "".join(chr(0x4E00 + 1100 * n + place) for place in range(size + 2))
+        items += [{"description": text, "barcode": "1"}, {"description": text[: size // 5 * 4 + 2]}]
+    data = make_data(brands=[{"barcode": "1"}], receipt_items=items)
+    found = match_similar_descriptions(spark, data).collect()
+    assert [row.similarity for row in found] == [0.8] * len(sizes)
+
+
 def test_review_scores_separate_refused_from_accepted_receipts(spark, large_dir, output_dir):
     rows = learn_receipt_review_score(spark, large_dir, output_dir=output_dir).collect()
     accepted = sorted(row.score for row in rows if row.label == 0)

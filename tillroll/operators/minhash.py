@@ -1,18 +1,29 @@
 """MinHash signatures of character trigrams, computed for a batch of texts inside a task."""
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 
 # Hashing this many texts at a time keeps the arrays within the processor's cache.
 TEXTS_PER_CHUNK = 2048
 
+# The many differences of two long texts cancel out in 64 bits, so such texts get wider parities.
+# By name: how many 64-bit words each has, and above how many trigrams a text gets it.
+WIDE_PARITIES = {"parity_256": (4, 64), "parity_1024": (16, 128)}
+
+SIGNATURE_SCHEMA = "grams array<bigint>, size int, parity bigint, buckets array<int>, " + ", ".join(
+    f"{name} array<bigint>" for name in WIDE_PARITIES
+)
+
 
 def trigram_signatures(texts: list[str], n_bands: int, band_size: int) -> pa.Array:
     """Per text, a struct of what finds, weeds out and measures its likely near copies.
 
     ``grams`` has its distinct trigrams, each packed without loss into one number, and ``size``
     counts them. ``parity`` has 64 bits, of which each trigram flips one. ``buckets`` has a key for
-    each band, or none if the text is too short to have a trigram.
+    each band, or none if the text is too short to have a trigram. Each of ``WIDE_PARITIES`` is
+    null unless the text is long enough to need it.
     """
     multipliers = _mix(np.arange(1, n_bands * band_size + 1, dtype=np.uint64)).astype(np.uint32) | 1
     starts = range(0, max(len(texts), 1), TEXTS_PER_CHUNK)
@@ -20,6 +31,21 @@ def trigram_signatures(texts: list[str], n_bands: int, band_size: int) -> pa.Arr
     return pa.concat_arrays([_sign(chunk, multipliers.reshape(n_bands, -1)) for chunk in chunks])
 
 
+def trigram_similarities(texts: list[str], others: list[str]) -> pa.Array:
+    """The exact Jaccard similarity of each text's trigrams to those of the other in its place."""
+
+    @lru_cache(maxsize=TEXTS_PER_CHUNK)
+    def trigrams(text: str) -> np.ndarray:
+        grams = np.sort(_packed_trigrams(text))
+        return np.concatenate([grams[:1], grams[1:][grams[1:] != grams[:-1]]])
+
+    def similarity(grams: np.ndarray, other_grams: np.ndarray) -> float:
+        n_shared = len(np.intersect1d(grams, other_grams, assume_unique=True))
+        return n_shared / max(len(grams) + len(other_grams) - n_shared, 1)
+
+    return pa.array(map(similarity, map(trigrams, texts), map(trigrams, others)), pa.float64())
+
+
 def _sign(texts: list[str], multipliers: np.ndarray) -> pa.StructArray:
     grams, sizes = _distinct_trigrams(texts)
     hashes = _mix(grams).astype(np.uint32)
@@ -29,29 +55,41 @@ def _sign(texts: list[str], multipliers: np.ndarray) -> pa.StructArray:
     parity = np.zeros(len(texts), dtype=np.uint64)
     parity[has_grams] = np.bitwise_xor.reduceat(np.uint64(1) << (hashes & 63), starts)
 
-    keys = np.empty((len(starts), len(multipliers)), dtype=np.uint64)
+    keys = np.empty((len(starts), len(multipliers)), dtype=np.uint32)
     for band, band_multipliers in enumerate(multipliers):
         key = np.uint64(band << 32)
         for multiplier in band_multipliers:
             key = _mix(key ^ np.minimum.reduceat(hashes * multiplier, starts))
-        keys[:, band] = key
+        keys[:, band] = key >> 32
 
     columns = {
-        "grams": _lists(grams, sizes),
+        "grams": _lists(grams.view(np.int64), sizes),
         "size": sizes.astype(np.int32),
         "parity": parity.view(np.int64),
-        "buckets": _lists(keys.ravel(), has_grams * len(multipliers)),
+        "buckets": _lists(keys.ravel().view(np.int32), has_grams * len(multipliers)),
     }
+    for name, (n_words, above_size) in WIDE_PARITIES.items():
+        columns[name] = _wide_parities(hashes, sizes, n_words, sizes > above_size)
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
+def _wide_parities(
+    hashes: np.ndarray, sizes: np.ndarray, n_words: int, is_long: np.ndarray
+) -> pa.ListArray:
+    """For each long text ``n_words`` words, in which each trigram flips one bit; else null."""
+    hashes = hashes[np.repeat(is_long, sizes)]
+    words = np.zeros(is_long.sum() * n_words, dtype=np.uint64)
+    first_words = np.repeat(np.arange(0, len(words), n_words), sizes[is_long])
+    np.bitwise_xor.at(words, first_words + (hashes >> 6) % n_words, np.uint64(1) << (hashes & 63))
+    return _lists(words.view(np.int64), is_long * n_words, pa.array(~is_long))
+
+
 def _distinct_trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """All texts' distinct trigrams, text by text, and how many each text has."""
-    points = np.frombuffer("".join(texts).encode("utf-32-le"), dtype="<u4").astype(np.uint64)
     lengths = np.array([len(text) for text in texts], dtype=np.int64)
     owners = np.repeat(np.arange(len(texts), dtype=np.uint16), lengths)
     in_one_text = owners[:-2] == owners[2:]
-    grams = (points[:-2] << 42 | points[1:-1] << 21 | points[2:])[in_one_text]
+    grams = _packed_trigrams("".join(texts))[in_one_text]
     owners = owners[:-2][in_one_text]
 
     order = np.lexsort((grams, owners))
@@ -61,8 +99,13 @@ def _distinct_trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return grams[is_first], np.bincount(owners[is_first], minlength=len(texts))
 
 
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]), values.view(np.int64))
+def _packed_trigrams(text: str) -> np.ndarray:
+    points = np.frombuffer(text.encode("utf-32-le"), dtype="<u4").astype(np.uint64)
+    return points[:-2] << 42 | points[1:-1] << 21 | points[2:]
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray, is_null: pa.Array | None = None) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]), values, mask=is_null)
 
 
 def _mix(values: np.ndarray) -> np.ndarray:

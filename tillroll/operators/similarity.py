@@ -3,7 +3,8 @@
 1. MinHash banding (Broder, 1997) puts similar texts into common buckets.
 2. Crowded buckets, such as those of a shared template, are split by their texts' rarest trigrams
    (Bayardo, Ma and Srikant, "Scaling up all pairs similarity search", 2007).
-3. Bucket mates whose sizes or parity bits differ too much are ruled out inside the join.
+3. Bucket mates whose sizes or parity bits differ too much are ruled out inside the join. Longer
+   texts have more such bits, so that few pairs but the true ones are ever shuffled.
 4. The remaining pairs are measured exactly, on the whole texts.
 
 Only the first step can lose a true pair, and only by chance. No bucket or partner list is capped.
@@ -16,7 +17,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import balanced_join
-from tillroll.operators.minhash import trigram_signatures
+from tillroll.operators.minhash import (
+    SIGNATURE_SCHEMA,
+    WIDE_PARITIES,
+    trigram_signatures,
+    trigram_similarities,
+)
 from tillroll.sizing import shuffle_partitions, spread
 from tillroll.sources.scratch import materialize, materialize_counting
 
@@ -29,6 +35,13 @@ MISS_RATE = 0.002
 CROWD = 100
 PROBED_SHARE = 0.1
 
+# What goes with a text into each of its buckets. Columns that vary little stand together, which
+# lets the shuffle compress them as one.
+MEMBER_COLUMNS = ("parity", "id", "is_tagged", "size", *WIDE_PARITIES)
+
+# Keeps rounding from ruling out a pair that lies exactly at the threshold.
+ROUNDING_MARGIN = 1e-9
+
 
 def near_copies(texts: DataFrame, threshold: float) -> DataFrame:
     """Pair each untagged text with every tagged one whose similarity reaches ``threshold``.
@@ -41,17 +54,17 @@ def near_copies(texts: DataFrame, threshold: float) -> DataFrame:
     candidates = _candidates(bucket_members(signed, threshold), threshold)
     candidates = materialize(candidates, "candidates")
 
-    untagged = signed.where("NOT is_tagged").select("id", "text", "grams")
-    tagged = signed.where("is_tagged").selectExpr(
-        "id AS tagged_id", "text AS tagged_text", "grams AS tagged_grams", "tag"
-    )
-    # Should two texts share an id, both are measured, so the result stays exact.
+    @F.arrow_udf("double")
+    def measure(batch: pa.Array, others: pa.Array) -> pa.Array:
+        return trigram_similarities(batch.to_pylist(), others.to_pylist())
+
+    # A text is far smaller than the list of its trigrams, and the result needs it anyway.
+    untagged = signed.where("NOT is_tagged").select("id", "text")
+    tagged = signed.where("is_tagged").selectExpr("id AS tagged_id", "text AS tagged_text", "tag")
     pairs = balanced_join(spread(candidates), untagged, "id")
     pairs = balanced_join(pairs, tagged, "tagged_id", keys_from=candidates)
-    # Going through a generator keeps Spark from intersecting again for each use.
-    pairs = pairs.selectExpr("*", "explode(array(size(array_intersect(grams, tagged_grams)))) AS n")
-    n_shared = F.col("n")
-    similarity = n_shared / (F.size("grams") + F.size("tagged_grams") - n_shared)
+    # The mark keeps Spark from measuring once for the filter and again for the result.
+    similarity = measure.asNondeterministic()("text", "tagged_text")
     measured = pairs.select("text", "tagged_text", "tag", similarity.alias("similarity"))
     return measured.where(F.col("similarity") >= threshold)
 
@@ -63,25 +76,25 @@ def with_signatures(texts: DataFrame, threshold: float) -> DataFrame:
     band_size = max(1, round(math.log(BAND_MATCH_RATE) / math.log(threshold)))
     n_bands = math.ceil(math.log(MISS_RATE) / math.log1p(-(threshold**band_size)))
 
-    @F.arrow_udf("grams array<bigint>, size int, parity bigint, buckets array<bigint>")
+    @F.arrow_udf(SIGNATURE_SCHEMA)
     def signature(batch: pa.Array) -> pa.Array:
         return trigram_signatures(batch.to_pylist(), n_bands, band_size)
 
     # Hashing costs far more than Spark would guess from the rows' size, so it gets all tasks.
     dealt = texts.repartition(shuffle_partitions(texts.sparkSession), "text")
     signed = dealt.withColumn("signature", signature("text"))
-    columns = ("text", "tag", "xxhash64(text) AS id", "tag IS NOT NULL AS is_tagged", "signature.*")
+    # Serial numbers compress where hashes don't. They are stored before anything refers to them.
+    signed = signed.withColumn("id", F.monotonically_increasing_id())
+    columns = ("text", "tag", "id", "tag IS NOT NULL AS is_tagged", "signature.*")
     return materialize(signed.selectExpr(*columns), "signatures")
 
 
 def bucket_members(signed: DataFrame, threshold: float) -> DataFrame:
     """One narrow row per text and ``bucket``, with crowded buckets split into small ones."""
-    columns = ("id", "is_tagged", "size", "parity", "explode(buckets) AS bucket")
-    members = signed.selectExpr(*columns)
+    members = _band_members(signed)
     # The sample only picks the buckets to split, which changes no result.
     sides = (
-        signed.sample(PROBED_SHARE, seed=0)
-        .selectExpr(*columns)
+        _band_members(signed.sample(PROBED_SHARE, seed=0))
         .groupBy("bucket")
         .agg(F.expr("least(count_if(is_tagged), count_if(NOT is_tagged))").alias("n"))
     )
@@ -90,22 +103,40 @@ def bucket_members(signed: DataFrame, threshold: float) -> DataFrame:
     if n_crowded == 0:
         return members
 
-    in_crowd = balanced_join(members, crowded, "bucket", "left_semi")
-    keys = _rare_trigram_keys(signed.join(in_crowd, "id", "left_semi"), threshold)
-    split = in_crowd.join(materialize(keys, "rare-trigrams"), ["id", "is_tagged"])
-    split = split.withColumn("bucket", F.xxhash64("bucket", "key")).drop("key")
+    # Each step is stored, so that it runs once and is joined by its true size, mostly a small one.
+    in_crowd = balanced_join(members.select("bucket", "id"), crowded, "bucket", "left_semi")
+    crowds = in_crowd.groupBy("id").agg(F.collect_list("bucket").alias("crowds"))
+    texts = signed.select(*MEMBER_COLUMNS, "grams").join(materialize(crowds, "crowds"), "id")
+    texts = materialize(texts, "crowded-texts")
+    keys = materialize(_rare_trigram_keys(texts, threshold), "rare-trigrams")
+    split = (
+        spread(texts.drop("grams"))
+        .join(keys, ["id", "is_tagged"])
+        .withColumn("crowd", F.explode("crowds"))
+        .withColumn("key", F.explode("keys"))
+        .select(F.xxhash64("crowd", "key").alias("bucket"), *MEMBER_COLUMNS)
+    )
     return balanced_join(members, crowded, "bucket", "left_anti").unionByName(split)
 
 
+def _band_members(signed: DataFrame) -> DataFrame:
+    """One row per text and band. Its ``bucket`` is the band's key together with its number."""
+    bands = signed.selectExpr(*MEMBER_COLUMNS, "posexplode(buckets) AS (band, key)")
+    return bands.selectExpr("shiftleft(bigint(key), 32) | band AS bucket", *MEMBER_COLUMNS)
+
+
 def _rare_trigram_keys(texts: DataFrame, threshold: float) -> DataFrame:
-    """Keys for each text, of which every similar pair of an untagged and a tagged one shares one.
+    """Each text's ``keys``, of which every similar pair of an untagged and a tagged one shares one.
 
     Only so many of a text's trigrams can be missing from a similar text, and fewer still if it is
     the smaller of the two. The pair's rarest common trigram must therefore be among each one's
     rarest few. A key is such a trigram, together with which side is taken to be the smaller.
     """
-    grams = texts.select("id", "is_tagged", "size", F.explode("grams").alias("gram"))
-    counted = balanced_join(grams, grams.groupBy("gram").count(), "gram")
+    columns = ("id", "is_tagged", "size", F.explode("grams").alias("gram"))
+    counts = materialize(texts.select(*columns).groupBy("gram").count(), "trigram-counts")
+    # While the counts can be broadcast, dealing out whole texts spares a shuffle of each trigram.
+    grams = texts.repartition(shuffle_partitions(texts.sparkSession), "id").select(*columns)
+    counted = balanced_join(grams, counts, "gram", keys_from=texts.select(*columns))
     rarest_first = Window.partitionBy("id", "is_tagged").orderBy("count", "gram")
     placed = counted.withColumn("n_rarer", F.row_number().over(rarest_first) - 1)
 
@@ -115,7 +146,8 @@ def _rare_trigram_keys(texts: DataFrame, threshold: float) -> DataFrame:
         most_shared / (2 * size - most_shared) >= threshold, F.xxhash64("gram", "is_tagged")
     )
     key = F.explode(F.array(as_larger, as_smaller)).alias("key")
-    return placed.select("id", "is_tagged", key).where(F.isnotnull("key"))
+    keyed = placed.select("id", "is_tagged", key).where(F.isnotnull("key"))
+    return keyed.groupBy("id", "is_tagged").agg(F.collect_list("key").alias("keys"))
 
 
 def _candidates(members: DataFrame, threshold: float) -> DataFrame:
@@ -124,11 +156,15 @@ def _candidates(members: DataFrame, threshold: float) -> DataFrame:
     At least as many trigrams are in only one of the texts as their sizes differ by, and as their
     parities have unequal bits. That bounds the similarity from above without reading either text.
     """
-    tagged = members.where("is_tagged").selectExpr(
-        "bucket", "id AS tagged_id", "size AS tagged_size", "parity AS tagged_parity"
-    )
-    n_unshared = F.expr("greatest(abs(size - tagged_size), bit_count(parity ^ tagged_parity))")
+    renamed = (f"{column} AS tagged_{column}" for column in MEMBER_COLUMNS)
+    tagged = members.where("is_tagged").selectExpr("bucket", *renamed)
+    bounds = ["abs(size - tagged_size)", "bit_count(parity ^ tagged_parity)"]
+    for name, (n_words, _) in WIDE_PARITIES.items():
+        words = (f"bit_count({name}[{n}] ^ tagged_{name}[{n}])" for n in range(n_words))
+        bounds.append(f"coalesce({' + '.join(words)}, 0)")
     n_all = F.col("size") + F.col("tagged_size")
-    is_possible = (n_all - n_unshared) / (n_all + n_unshared) >= threshold
-    sharing = balanced_join(members.where("NOT is_tagged"), tagged, "bucket").where(is_possible)
+    most_unshared = n_all * ((1 - threshold) / (1 + threshold) + ROUNDING_MARGIN)
+    sharing = balanced_join(members.where("NOT is_tagged"), tagged, "bucket")
+    for n_unshared in bounds:
+        sharing = sharing.where(F.expr(n_unshared) <= most_unshared)
     return sharing.select("id", "tagged_id").distinct()
