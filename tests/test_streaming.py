@@ -1,8 +1,10 @@
 """Batch boundaries, arrival order and restarts don't change what the streams store."""
 
 import re
+from decimal import Decimal
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -23,6 +25,7 @@ from tillroll.jobs import all_jobs
 from tillroll.model import DECLARED_SCHEMAS, USER_EXPORT
 from tillroll.sizing import shuffle_partitions
 from tillroll.sources.scratch import materialize
+from tillroll.streaming import newest_values
 from tillroll.streaming.runner import ExportStream
 
 # Each job, the lines that it reads, and the table that it stores last in a batch.
@@ -111,6 +114,44 @@ def test_late_repeats_make_a_batch_write_only_its_own_accounts(spark, make_data,
     assert written == [6, 3] and not Path(output_dir, "_replaced").exists()
 
 
+def test_status_totals_follow_moves_without_python_state_for_each_receipt(spark, output_dir):
+    def state(receipt_id: str, millis: int | None, status: str | None, spent: str | None) -> dict:
+        values = {"rewardsReceiptStatus": status, "totalSpent": spent, "purchasedItemCount": spent}
+        return document(receipt_id, modifyDate={"$date": millis}, **values)
+
+    # Made-up receipts: a moves on and comes again stale, b ties, c has no date at first, d is hot.
+    batches = [
+        [state("a", 1, "PENDING", "1"), state("b", 5, "FLAGGED", "9"), state("c", None, "X", "3")],
+        [state("a", 3, "FINISHED", "4"), state("b", 5, "FINISHED", "7"), state("c", 0, None, None)],
+        [state("a", 2, "REJECTED", "8"), state("c", None, "X", "3")],
+    ]
+    data = Path(output_dir, "data")
+    (inbox := data / "receipt_docs.parquet").mkdir(parents=True)
+    for n, batch in enumerate(batches):
+        hot = [state("d", 12_000 * n + step, "SUBMITTED", "2") for step in range(12_000)]
+        lines = export_lines(*batch, *hot, first_id=20_000 * n)
+        pq.write_table(arrow_table("receipt_docs", lines), inbox / f"{n}.parquet")
+
+    totals = all_jobs()["stream_status_totals"](spark, str(data), output_dir=output_dir)
+    expected = [("FINISHED", 2, Decimal("5.5"), 11), ("SUBMITTED", 1, 2, 2), (None, 1, None, None)]
+    assert_rows(totals, expected)
+    checkpoint = f"{output_dir}/_checkpoints/status_totals"
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    assert_rows(operators.select("operatorName", "maxBatchId"), [("stateStoreSave", 2)])
+
+
+def test_a_task_passes_on_only_the_newest_row_of_a_hot_key(monkeypatch):
+    table = pa.table({"key": ["hot"] * 99 + ["rare"], "version": [7] * 100, "line_id": range(100)})
+
+    def passed_on() -> list[int]:
+        kept = newest_values._without_outdated(table.to_batches(max_chunksize=40))
+        return sorted(pa.Table.from_batches(kept)["line_id"].to_pylist())
+
+    assert passed_on() == [98, 99]
+    monkeypatch.setattr(newest_values, "COMPARED_BYTES", 1)
+    assert passed_on() == [39, 79, 98, 99]
+
+
 def test_a_table_without_its_checkpoint_is_not_added_to(spark, empty_dir, output_dir):
     Path(output_dir, "status_totals.parquet").mkdir(parents=True)
     with pytest.raises(DataError, match="added to status_totals twice"):

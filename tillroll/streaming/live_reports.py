@@ -53,7 +53,7 @@ def stream_status_totals(
         sums = running_sums(target, TOTALS, moves, [STATUS], batch_id)
         target.replace(TOTALS, _with_figures(sums.where(F.col("n_receipts") > 0)))
 
-    stream.catch_up(TOTALS, _state_changes, store)
+    stream.catch_up(TOTALS, _state_changes, store, "update")
     figures = ("n_receipts", "average_spend", "total_num_purchased_items")
     return target.read(TOTALS).select(STATUS, *figures)
 

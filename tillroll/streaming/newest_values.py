@@ -3,57 +3,70 @@
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tillroll.sizing import MIB
 
 _LOWEST_VERSION = -(2**63)
 
+# A task looks for outdated rows among about this many bytes of rows at a time.
+COMPARED_BYTES = 32 * MIB
+
 
 def newest_value_changes(stream: DataFrame, key: str, version: Column, value: Column) -> DataFrame:
     """When a key gets a newer struct ``value``: its fields with ``sign`` 1, the old ones with -1.
 
     The newest row has the greatest bigint ``version``, null being lowest, and then ``line_id``. A
     batch touches only the state of its own keys, and each task first drops the rows that it can
-    see to be outdated, so a hot key's rows aren't all shuffled to one task.
+    see to be outdated, so a hot key's rows are neither all shuffled to one task nor all kept.
+
+    The result must be written in update mode. The state is a plain aggregation, which spares a
+    call of Python for each key. An aggregation doesn't tell what it held before, so it keeps the
+    rows that reach it, each with the time of its batch.
     """
     rows = stream.select(
         F.col(key).alias("key"),
         F.coalesce(version, F.lit(_LOWEST_VERSION)).alias("version"),
         "line_id",
-        # As text, decimals and nullable integers pass through pandas unharmed.
-        F.to_json(value).alias("value"),
+        value.alias("value"),
     )
-    changes = (
-        rows.mapInArrow(_newest_in_each, rows.schema)
+    # In a stream, Spark fixes this time for the whole of a batch, and again for its replay.
+    batch_time = F.current_timestamp()
+    arrival = F.struct(F.struct("version", "line_id", "value").alias("row"), "batch_time")
+    touched = (
+        rows.mapInArrow(_without_outdated, rows.schema)
+        .withColumn("batch_time", batch_time)
         .groupBy("key")
-        .applyInPandasWithState(
-            _displace,
-            outputStructType="sign int, value string",
-            stateStructType="version bigint, line_id bigint, value string",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
+        .agg(F.collect_list(arrival).alias("arrivals"))
+        .withColumn("now", batch_time)
+        .withColumn("earlier", F.expr("filter(arrivals, arrival -> arrival.batch_time != now)"))
+    )
+    return (
+        touched.selectExpr("array_max(arrivals.row) AS newest", "array_max(earlier.row) AS held")
+        .where("newest IS DISTINCT FROM held")
+        .selectExpr("stack(2, 1, newest.value, -1, held.value) AS (sign, value)")
+        .where(F.isnotnull("value"))
+        .select("sign", "value.*")
     )
-    value_type = stream.select(value).schema[0].dataType
-    return changes.withColumn("value", F.from_json("value", value_type)).select("sign", "value.*")
 
 
-def _newest_in_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _without_outdated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, n_bytes = [], 0
     for batch in batches:
-        ordered = batch.sort_by([("version", "descending"), ("line_id", "descending")])
-        _, firsts = np.unique(ordered["key"].dictionary_encode().indices, return_index=True)
-        yield ordered.take(firsts)
-
-
-def _displace(
-    _key: tuple, frames: Iterable[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    newest = max(row for own in frames for row in zip(own.version, own.line_id, own.value))
-    held = state.getOption
-    if held is None or newest > tuple(held):
-        state.update(newest)
-        values = [newest[2], held[2]] if held else [newest[2]]
-        yield pd.DataFrame({"sign": [1, -1][: len(values)], "value": values})
+        held.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= COMPARED_BYTES:
+            yield from _newest_per_key(held)
+            held, n_bytes = [], 0
+    if held:
+        yield from _newest_per_key(held)
+
+
+def _newest_per_key(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    rows = pa.Table.from_batches(batches)
+    ordered = rows.sort_by([("version", "descending"), ("line_id", "descending")])
+    keys = ordered["key"].combine_chunks().dictionary_encode()
+    _, firsts = np.unique(keys.indices, return_index=True)
+    return ordered.take(firsts).to_batches()
