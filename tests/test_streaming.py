@@ -1,6 +1,7 @@
 """Batch boundaries, arrival order and restarts don't change what the streams store."""
 
 import re
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from tests.support import (
     assert_matches_statement,
     assert_rows,
     document,
+    epoch,
     export_lines,
     physical_plan,
     read_rows,
@@ -23,10 +25,13 @@ from tillroll.concurrency import run_together
 from tillroll.errors import DataError
 from tillroll.jobs import all_jobs
 from tillroll.model import DECLARED_SCHEMAS, USER_EXPORT
+from tillroll.session import session_settings
 from tillroll.sizing import shuffle_partitions
+from tillroll.sources.documents import documents, parse_lines
 from tillroll.sources.scratch import materialize
-from tillroll.streaming import newest_values
-from tillroll.streaming.runner import ExportStream
+from tillroll.sources.warehouse import read_table
+from tillroll.streaming import live_reports, newest_values
+from tillroll.streaming.runner import STATE_SETTINGS, ExportStream
 
 # Each job, the lines that it reads, and the table that it stores last in a batch.
 STREAMS = {
@@ -152,6 +157,35 @@ def test_a_task_passes_on_only_the_newest_row_of_a_hot_key(monkeypatch):
     assert passed_on() == [39, 79, 98, 99]
 
 
+def test_counting_barcodes_extracts_a_document_no_more_often_than_parsing_does(spark, awkward_dir):
+    def extractions(rows) -> int:
+        return physical_plan(rows).count("$[0]")
+
+    lines = read_table(spark, awkward_dir, "receipt_docs")
+    counts = live_reports._monthly_barcode_counts(lines)
+    assert 0 < extractions(counts) <= extractions(documents(parse_lines(lines)))
+
+
+def test_receipts_without_id_or_date_reach_neither_ranking_nor_state(spark, make_data, output_dir):
+    def scan(receipt_id: str | None, scanned: object, *barcodes: str | None) -> dict:
+        items = [{"barcode": barcode} for barcode in barcodes]
+        return document(receipt_id, dateScanned=scanned, rewardsReceiptItemList=items)
+
+    # Made-up lines, some of them damaged on purpose. Each is delivered twice.
+    may = epoch("2024-05-31T23:59:59")
+    counted = [scan("a", may, "1", "1", None), scan("", may, None, ""), scan("b", may)]
+    ignored = [scan(None, may, "1"), scan("c", None, "1"), scan("d", {"$date": "x"}, "1"), '{"cut']
+    data = make_data(receipt_docs=export_lines(*(counted + ignored) * 2))
+
+    ranking = all_jobs()["stream_monthly_top_barcodes"](spark, data, output_dir=output_dir)
+    leaders = [(1, None, None, 2), (2, "", None, 1), (3, "1", None, 1)]
+    assert_rows(ranking, [(date(2024, 5, 1), *leader) for leader in leaders])
+    checkpoint = f"{output_dir}/_checkpoints/monthly_top_barcodes"
+    with session_settings(spark, STATE_SETTINGS):
+        seen = spark.read.format("statestore").option("operatorId", 1).load(checkpoint)
+        assert_rows(seen.select("key.receipt_id").distinct(), [("a",), ("",)])
+
+
 def test_a_table_without_its_checkpoint_is_not_added_to(spark, empty_dir, output_dir):
     Path(output_dir, "status_totals.parquet").mkdir(parents=True)
     with pytest.raises(DataError, match="added to status_totals twice"):

stream_monthly_top_barcodes: stop re-extracting documents to filter

Symptom: Over half of the job's JVM CPU went into the stage that parses the lines.
Evidence: Spark moved the filter on month and receipt id below the typing, where it checked and copied the whole document again for each use of either value. That stage took 14.1 of 26.3 JVM seconds on 100,000 lines.
Fix: first_sightings now drops the rows without a required value after its per-task pass, still ahead of the shuffle and the state. Results and state are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 918 -> 783 s, shuffle 0.14 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 1937 -> 1252 s, shuffle 0.73 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.47 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 204 -> 204 MB; with hot keys, at 1 GB of input CPU 961 -> 739 s, shuffle 0.14 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -1,18 +1,25 @@
 """Removing repeats from a stream without sending all copies of a row to one task."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
+def first_sightings(stream: DataFrame, required: Sequence[str] = ()) -> DataFrame:
     """Each distinct row of a stream once, in the batch that first has it.
 
     Unlike an aggregation, a stream's ``dropDuplicates`` shuffles every copy. So each task first
     drops the copies that it can see, which leaves of a hot row one in some thousands.
+
+    Rows with a null in a ``required`` column are left out, and reach neither shuffle nor state.
+    For columns typed from documents, this costs far less than filtering ``stream``: Spark moves
+    such a filter below the typing, where it extracts the document anew for each use of a value.
     """
-    return stream.mapInArrow(_distinct_in_each, stream.schema).dropDuplicates()
+    thinned = stream.mapInArrow(_distinct_in_each, stream.schema)
+    if required:
+        thinned = thinned.dropna(subset=list(required))
+    return thinned.dropDuplicates()
 
 
 def _distinct_in_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

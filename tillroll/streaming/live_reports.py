@@ -121,7 +121,7 @@ def _monthly_barcode_counts(lines: DataFrame) -> DataFrame:
     dated = dated.withColumn("scan_month", month_start("date_scanned"))
     scans = typed_items(dated, RECEIPT_ITEMS.pick("barcode"), ["scan_month"])
     return (
-        first_sightings(scans.dropna(subset=["scan_month", "receipt_id"]))
+        first_sightings(scans, required=["scan_month", "receipt_id"])
         .groupBy("scan_month", "barcode")
         .agg(F.count("*").alias("receipts_scanned"))
     )
