@@ -4,11 +4,13 @@ import re
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from tests.support import (
     arrow_table,
@@ -186,6 +188,21 @@ def test_receipts_without_id_or_date_reach_neither_ranking_nor_state(spark, make
         assert_rows(seen.select("key.receipt_id").distinct(), [("a",), ("",)])
 
 
+def test_a_batch_updates_each_barcode_count_once(spark, make_data):
+    items = [{"barcode": "1"}, {"barcode": "2"}, {}]
+    scan = document("a", dateScanned=epoch("2024-05-02"), rewardsReceiptItemList=items)
+    names = [("1", "Acme"), ("1", "Bolt"), ("1", "Bolt"), ("1", None), (None, "Dune")]
+    brands = [{"barcode": barcode, "name": name} for barcode, name in names]
+    data = make_data(receipt_docs=export_lines(scan, scan), brands=brands)
+
+    stop = StreamingQuery.stop
+    with mock.patch.object(StreamingQuery, "stop", autospec=True, side_effect=stop) as stopped:
+        ranking = all_jobs()["stream_monthly_top_barcodes"](spark, data, min_batches=1)
+    assert_rows(ranking.select("barcode", "brand_name"), [("1", "Bolt"), ("2", None), (None, None)])
+    (query,) = stopped.call_args.args
+    assert [state.numRowsUpdated for state in query.recentProgress[0].stateOperators] == [3, 3]
+
+
 def test_a_table_without_its_checkpoint_is_not_added_to(spark, empty_dir, output_dir):
     Path(output_dir, "status_totals.parquet").mkdir(parents=True)
     with pytest.raises(DataError, match="added to status_totals twice"):

stream_monthly_top_barcodes: count and rank each batch only once

Symptom: Every batch loaded, updated and committed the state of its barcode counts twice, and ranked them twice.
Evidence: One query used the cached leaders twice, and Spark found the cache for only one of the two. The event log showed the stateful counting stage 8 times for 4 batches.
Fix: The leaders' brand names, at most one row for each leader, are stored first, so that both steps read the cache. Existing checkpoints keep their layout.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 918 -> 783 s, shuffle 0.14 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 1937 -> 1252 s, shuffle 0.73 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.47 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 204 -> 204 MB; with hot keys, at 1 GB of input CPU 961 -> 739 s, shuffle 0.14 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -134,6 +134,8 @@ def _with_names(leaders: DataFrame, brands: DataFrame) -> DataFrame:
         .groupBy("barcode")
         .agg(F.max("name").alias("brand_name"))
     )
+    # If one query uses a cached batch twice, Spark computes the second use anew, state and all.
+    names = materialize(names, "leader-names")
     return leaders.join(F.broadcast(names), "barcode", "left").selectExpr(
         "scan_month", "rank AS barcode_rank", "barcode", "brand_name", "receipts_scanned"
     )
