@@ -3,6 +3,7 @@
 import gzip
 import io
 import json
+import re
 import tarfile
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
@@ -15,7 +16,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillroll.model import DAY, DECLARED_SCHEMAS, MOMENT, MONEY
@@ -167,5 +168,30 @@ def stopping_at(table: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def tables_read(spark: SparkSession) -> Iterator[list[set[str]]]:
+    """For each write or collect inside the block, the names of the stored tables that it reads."""
+    frame, reads = type(spark.range(0)), []
+    collect, parquet = frame.collect, DataFrameWriter.parquet
+
+    def note(rows: DataFrame) -> None:
+        tables = (re.search(r"/(\w+)\.parquet", file) for file in rows.inputFiles())
+        reads.append({table[1] for table in tables if table})
+
+    def note_and_collect(rows: DataFrame) -> list:
+        note(rows)
+        return collect(rows)
+
+    def note_and_write(writer: DataFrameWriter, *args: object, **options: object) -> None:
+        note(writer._df)
+        parquet(writer, *args, **options)
+
+    with (
+        mock.patch.object(frame, "collect", note_and_collect),
+        mock.patch.object(DataFrameWriter, "parquet", note_and_write),
+    ):
+        yield reads
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

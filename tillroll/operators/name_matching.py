@@ -34,20 +34,41 @@ def with_leading_name(
         lengths = list(range(1, max_words + 1))
     lead = leading_words(text, max(lengths, default=1))
     rows = rows.withColumn("_lead", lead)
-    if fits_broadcast(names):
+    if not lengths or is_small_dictionary(names):
         return _match(rows, names, output, lengths).drop("_lead")
     leads = materialize(rows.select("_lead").distinct(), "leading-words")
-    matched = _match(leads, names, output, lengths).where(F.isnotnull(output))
+    matched = _longest_names(leads, names, output, lengths)
     keys = rows if keys_from is None else keys_from.withColumn("_lead", lead)
     return balanced_join(rows, matched, "_lead", "left", keys_from=keys).drop("_lead")
 
 
+def is_small_dictionary(names: DataFrame) -> bool:
+    """Whether ``with_leading_name`` broadcasts these names, and so reads its rows only once."""
+    return fits_broadcast(_lookup(names))
+
+
+def _lookup(names: DataFrame) -> DataFrame:
+    return names.select(F.col("name").alias("_words"), F.col("name").alias("_name"))
+
+
 def _match(rows: DataFrame, names: DataFrame, output: str, lengths: list[int]) -> DataFrame:
-    lookup = names.select(F.col("name").alias("_words"), F.col("name").alias("_name"))
+    lookup = _lookup(names)
     matched = rows.withColumn(output, F.lit(None).cast("string"))
     for n_words in sorted(lengths, reverse=True):
-        beginning = leading_words("_lead", n_words).alias("_words")
-        keyed = matched.select("*", beginning)
-        joined = balanced_join(keyed, lookup, "_words", "left", keys_from=rows.select(beginning))
+        keyed = matched.withColumn("_words", leading_words("_lead", n_words))
+        joined = keyed.join(lookup, "_words", "left")
         matched = joined.select(*rows.columns, F.coalesce(output, "_name").alias(output))
     return matched
+
+
+def _longest_names(
+    leads: DataFrame, names: DataFrame, output: str, lengths: list[int]
+) -> DataFrame:
+    """One join for all lengths. Of the names that begin one text, the greatest is the longest."""
+    beginnings = F.array_distinct(F.array(*(leading_words("_lead", n) for n in lengths)))
+    candidates = leads.withColumn("name", F.explode(beginnings))
+    if not fits_broadcast(names):
+        # Each task then holds only its share of the names, and sorts none of the beginnings.
+        names = names.hint("shuffle_hash")
+    found = balanced_join(candidates, names, "name", "left_semi")
+    return found.groupBy("_lead").agg(F.max("name").alias(output))

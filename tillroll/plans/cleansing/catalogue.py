@@ -8,7 +8,7 @@ from tillroll.functions.text import cleaned, words
 from tillroll.model import BRANDS, MONEY_TOTAL
 from tillroll.operators.choosing import most_frequent, most_voted
 from tillroll.operators.joins import balanced_join, distinct_keys, unmatched_groups
-from tillroll.operators.name_matching import MAX_NAME_WORDS, with_leading_name
+from tillroll.operators.name_matching import MAX_NAME_WORDS, is_small_dictionary, with_leading_name
 from tillroll.operators.ranking import best_first, number_rows
 from tillroll.plans.cleansing.item_brands import counted_descriptions, dictionary_names
 from tillroll.sizing import fits_broadcast
@@ -122,8 +122,10 @@ def catalogue_additions(
     catalogued = distinct_keys(brands, "barcode").withColumn("catalogued", F.lit(True))
     products, names = items.where(is_real()), dictionary_names(dictionary)
     unknown = counted_descriptions(products, catalogued).where(F.isnull("catalogued"))
-    texts = products.select(cleaned("description").alias("text"))
-    votes = with_leading_name(unknown, "text", names, "name", max_words, keys_from=texts)
+    if not is_small_dictionary(names):
+        # The matching reads these counts three times, which must not count the items each time.
+        unknown = materialize(unknown.drop("catalogued"), "uncatalogued-descriptions")
+    votes = with_leading_name(unknown, "text", names, "name", max_words)
     winners = most_frequent(votes, "barcode", "name", "n_items").where(F.isnotnull("name"))
     return winners.selectExpr("barcode", "name", "n_votes", "n_rows AS n_items")
 
