@@ -2,14 +2,18 @@
 
 import pytest
 
-from tests.support import assert_rows, tables_read
+from tests import market
+from tests.support import assert_matches_statement, assert_rows, tables_read
+from tillroll.model import TABLES
 from tillroll.plans.cleansing.catalogue import catalogue_additions
 from tillroll.plans.cleansing.item_brands import dictionary_names
+from tillroll.plans.cleansing.remediation import remediate_warehouse
 from tillroll.session import session_settings
 from tillroll.sizing import estimated_bytes
 from tillroll.sources.warehouse import read_tables
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+REPAIR_INPUTS = (*(table.name for table in TABLES), "brand_dictionary")
 
 
 @pytest.fixture
@@ -57,3 +61,11 @@ def test_names_beyond_the_word_limit_and_an_empty_dictionary_match_nothing(spark
         short = catalogue_additions(items, brands, dictionary).select("barcode", "name")
         assert_rows(short, [("1", "old mill"), ("2", "old mill"), ("3", "old")])
         assert_rows(catalogue_additions(items, brands, dictionary.limit(0), max_words=None), [])
+
+
+def test_the_ledger_reads_no_table_that_an_audit_has_counted(spark, make_data):
+    data = make_data(**{name: market.TABLES[name] * 2 for name in REPAIR_INPUTS})
+    with tables_read(spark) as reads:
+        ledger = remediate_warehouse(spark, data)
+    assert_matches_statement(ledger, "remediate_warehouse", data)
+    assert "receipts_held" in reads[-1] and reads[-1].isdisjoint(table.name for table in TABLES)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.concurrency import run_together
 from tillroll.errors import DataError
 from tillroll.model import BRANDS, RECEIPT_ITEMS, RECEIPTS, TABLES, USERS, Table
-from tillroll.operators.checks import orphan_keys, require_unique, surplus_rows
+from tillroll.operators.checks import orphan_keys, require_unique
 from tillroll.operators.choosing import keep_greatest, keep_smallest
 from tillroll.operators.joins import mark_matches
 from tillroll.operators.reshaping import stack_frames
@@ -45,10 +45,10 @@ def remediate_warehouse(
     run_together(spark, lambda repair: repair(source, target), repairs)
     _verify(target)
     audited = {f"{target.root}/audit_before": source, f"{target.root}/audit_after": target}
-    run_together(spark, lambda to: quality_audit(spark, audited[to].root, output_dir=to), audited)
-
-    entries = {table.name: _ledger_entry(source, target, table) for table in TABLES}
-    return target.replace("remediation_ledger", stack_frames("table_name", entries))
+    before, after = run_together(
+        spark, lambda to: quality_audit(spark, audited[to].root, output_dir=to), audited
+    )
+    return target.replace("remediation_ledger", _ledger(target, before, after))
 
 
 def _repair_users(source: Warehouse, target: Warehouse) -> None:
@@ -106,18 +106,21 @@ def _verify(target: Warehouse) -> None:
             raise DataError(f"{child.name} has {key} {orphan[key]!r}, which {parent.name} lacks")
 
 
-def _ledger_entry(source: Warehouse, target: Warehouse, table: Table) -> DataFrame:
-    """Each figure is counted in the table that it describes, not derived from the others."""
-    before, n_rows = source.read(table.name), F.count("*").alias("n")
+def _ledger(target: Warehouse, audit_before: DataFrame, audit_after: DataFrame) -> DataFrame:
+    """Each figure is counted in the table that it describes, not derived from the others.
+
+    The audits have just counted every table's rows and surplus rows, so those come from there.
+    """
+    n_rows = F.count("*").alias("n")
+    held = {table.name: target.read(_held(table), table.schema).agg(n_rows) for table in TABLES}
+    counts_surplus = F.col("check_name").isin([f"duplicate_{key}" for key in UNIQUE_KEYS.values()])
     figures = {
-        "n_before": before.agg(n_rows),
-        "n_held": target.read(_held(table), table.schema).agg(n_rows),
-        "n_after": target.read(table.name).agg(n_rows),
+        "n_before": audit_before.selectExpr("table_name", "n_total AS n"),
+        "n_merged": audit_before.where(counts_surplus).selectExpr("table_name", "n_failed AS n"),
+        "n_held": stack_frames("table_name", held),
+        "n_added": stack_frames("table_name", {BRANDS.name: target.read(ADDITIONS).agg(n_rows)}),
+        "n_after": audit_after.selectExpr("table_name", "n_total AS n"),
     }
-    if table in UNIQUE_KEYS:
-        figures["n_merged"] = before.agg(surplus_rows(UNIQUE_KEYS[table]).alias("n"))
-    if table is BRANDS:
-        figures["n_added"] = target.read(ADDITIONS).agg(n_rows)
-    return stack_frames("figure", figures).selectExpr(
-        *(f"sum(if(figure = '{name}', n, 0)) AS {name}" for name in LEDGER_COLUMNS)
-    )
+    # All checks of a table repeat its total, and a figure that a table doesn't have is 0.
+    columns = (F.expr(f"max(if(figure = '{name}', n, 0)) AS {name}") for name in LEDGER_COLUMNS)
+    return stack_frames("figure", figures).groupBy("table_name").agg(*columns)
