@@ -1,16 +1,19 @@
 """The repair reuses what it has computed, and odd rows still come out right."""
 
+from unittest import mock
+
 import pytest
 
 from tests import market
 from tests.support import assert_matches_statement, assert_rows, tables_read
-from tillroll.model import TABLES
+from tillroll.model import STATUS, TABLES
 from tillroll.plans.cleansing.catalogue import catalogue_additions
 from tillroll.plans.cleansing.item_brands import dictionary_names
 from tillroll.plans.cleansing.remediation import remediate_warehouse
+from tillroll.plans.quality import audits
 from tillroll.session import session_settings
 from tillroll.sizing import estimated_bytes
-from tillroll.sources.warehouse import read_tables
+from tillroll.sources.warehouse import read_table, read_tables
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 REPAIR_INPUTS = (*(table.name for table in TABLES), "brand_dictionary")
@@ -69,3 +72,38 @@ def test_the_ledger_reads_no_table_that_an_audit_has_counted(spark, make_data):
         ledger = remediate_warehouse(spark, data)
     assert_matches_statement(ledger, "remediate_warehouse", data)
     assert "receipts_held" in reads[-1] and reads[-1].isdisjoint(table.name for table in TABLES)
+
+
+def test_the_repair_and_its_first_audit_share_their_findings(spark, awkward_dir, output_dir):
+    judging = mock.patch.object(audits, "receipt_findings", side_effect=audits.receipt_findings)
+    with judging as judge:
+        remediate_warehouse(spark, awkward_dir, output_dir=output_dir)
+    (call,) = judge.call_args_list
+    assert all(output_dir in file for file in call.args[0].inputFiles())
+    for when, audited in {"before": awkward_dir, "after": output_dir}.items():
+        stored = read_table(spark, f"{output_dir}/audit_{when}", "quality_audit")
+        assert_matches_statement(stored, "quality_audit", audited)
+
+
+def test_a_receipt_is_judged_by_its_newest_state_alone(spark, make_data, output_dir):
+    # Made-up receipts: a was put right, b went wrong, and c's states differ only in their status.
+    columns = ("receipt_id", "modify_date", "total_spent", "user_id", STATUS)
+    states = [
+        ("a", None, 9, None, "PENDING"),
+        ("a", "2024-05-02", 1, "u", "FINISHED"),
+        ("b", "2024-05-01", 1, "u", "PENDING"),
+        ("b", "2024-05-02", 9, "u", "FINISHED"),
+        ("c", None, None, "u", "FLAGGED"),
+        ("c", None, None, "u", "REJECTED"),
+        *[(None, None, 9, "u", None)] * 2,
+    ]
+    data = make_data(
+        users=[{"user_id": user_id} for user_id in ("u", "u", None)],
+        receipts=[dict(zip(columns, state)) for state in states],
+        receipt_items=[{"receipt_id": key, "final_price": 1} for key in ("a", "b", None)],
+    )
+    remediate_warehouse(spark, data, output_dir=output_dir)
+    staying, held = read_tables(spark, output_dir, "receipts", "receipts_held")
+    assert_rows(staying.select("receipt_id", STATUS), [("a", "FINISHED"), ("c", "REJECTED")])
+    reasons = [("b", "spend_mismatch"), *[(None, "no_receipt_id")] * 2]
+    assert_rows(held.select("receipt_id", "reason"), reasons)

@@ -42,12 +42,13 @@ def remediate_warehouse(
         raise ValueError("output_dir must differ from data_dir, whose tables stay unchanged")
 
     repairs = (_repair_users, _repair_brands, _repair_receipts)
-    run_together(spark, lambda repair: repair(source, target), repairs)
+    *_, findings = run_together(spark, lambda repair: repair(source, target), repairs)
     _verify(target)
-    audited = {f"{target.root}/audit_before": source, f"{target.root}/audit_after": target}
-    before, after = run_together(
-        spark, lambda to: quality_audit(spark, audited[to].root, output_dir=to), audited
-    )
+    audits = [
+        dict(data_dir=source.root, output_dir=f"{target.root}/audit_before", findings=findings),
+        dict(data_dir=target.root, output_dir=f"{target.root}/audit_after"),
+    ]
+    before, after = run_together(spark, lambda options: quality_audit(spark, **options), audits)
     return target.replace("remediation_ledger", _ledger(target, before, after))
 
 
@@ -64,19 +65,23 @@ def _repair_brands(source: Warehouse, target: Warehouse) -> None:
     target.replace(BRANDS.name, entries.unionByName(added, allowMissingColumns=True))
 
 
-def _repair_receipts(source: Warehouse, target: Warehouse) -> None:
+def _repair_receipts(source: Warehouse, target: Warehouse) -> DataFrame:
+    """Publish receipts and items, and return the findings on every input receipt for its audit."""
     users, receipts, items = (source.read(table.name) for table in (USERS, RECEIPTS, RECEIPT_ITEMS))
     judged = ["total_spent", "purchased_item_count", "user_id"]
     others = [column for column in RECEIPTS.columns[1:] if column not in judged]
+    findings = receipt_findings(receipts, items, users, others)
+    findings = materialize(findings.select(*RECEIPTS.columns, *RECEIPT_FAULTS), "receipt-findings")
+
     has_id = F.isnotnull("receipt_id")
-    newest = keep_greatest(receipts.where(has_id), "receipt_id", ["modify_date", *judged])
-    headers = materialize(newest.unionByName(receipts.where(~has_id)), "newest-receipts")
+    newest = keep_greatest(findings.where(has_id), "receipt_id", ["modify_date", *judged])
+    headers = newest.unionByName(findings.where(~has_id))
     faults = [F.when(~has_id, "no_receipt_id"), *(F.when(F.col(f), f) for f in RECEIPT_FAULTS)]
-    findings = receipt_findings(headers, items, users, others)
-    staying = _publish(target, RECEIPTS, findings, F.concat_ws(",", *faults))
+    staying = _publish(target, RECEIPTS, headers, F.concat_ws(",", *faults))
 
     marked = mark_matches(items, staying, "receipt_id", "stays")
     _publish(target, RECEIPT_ITEMS, marked, F.expr("if(stays, '', 'receipt_held_or_absent')"))
+    return findings
 
 
 def _hold_keyless(source: Warehouse, target: Warehouse, table: Table) -> DataFrame:

@@ -31,14 +31,18 @@ def quality_audit(
     output_dir: str | None = None,
     thresholds: Mapping[str, float] | None = None,
     default_threshold: float = DEFAULT_THRESHOLD,
+    findings: DataFrame | None = None,
 ) -> DataFrame:
     """The failure rates of thirteen checks on all four tables, each against its threshold.
 
     ``thresholds`` maps check names to the highest rate that passes. All results are stored as
     ``quality_audit`` and the failed ones as ``quality_alerts``; a failed check stops nothing.
+
+    From Python, a caller that already has the ``receipt_findings`` of all these receipts, with
+    their status, can pass them as ``findings`` to spare the joins with users and items.
     """
     tables = read_tables(spark, data_dir, "users", "brands", "receipts", "receipt_items")
-    audited = _audited_tables(*tables)
+    audited = _audited_tables(*tables, findings)
     limits = {name: default_threshold for _, checks in audited.values() for name in checks}
     if unknown := set(thresholds or ()) - set(limits):
         raise ValueError(f"no such checks: {sorted(unknown)}; the checks are {sorted(limits)}")
@@ -153,9 +157,15 @@ def receipt_review_queue(
 
 
 def _audited_tables(
-    users: DataFrame, brands: DataFrame, receipts: DataFrame, items: DataFrame
+    users: DataFrame,
+    brands: DataFrame,
+    receipts: DataFrame,
+    items: DataFrame,
+    findings: DataFrame | None,
 ) -> dict[str, tuple[DataFrame, dict[str, Column]]]:
     """Per table: rows that each stand for ``n_rows`` of it, and its checks as aggregates."""
+    if findings is None:
+        findings = receipt_findings(receipts, items, users, [STATUS])
     one_row = F.lit(1).alias("n_rows")
     lacks_totals = F.isnull("total_spent") | F.isnull("purchased_item_count")
     per_barcode = items.groupBy("barcode").agg(
@@ -179,7 +189,7 @@ def _audited_tables(
             },
         ),
         "receipts": (
-            receipt_findings(receipts, items, users, [STATUS]).select("*", one_row),
+            findings.select("*", one_row),
             {
                 "duplicate_receipt_id": surplus_rows("receipt_id"),
                 "missing_status": F.count_if(F.isnull(STATUS)),
